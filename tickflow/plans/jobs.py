@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow import DEFAULT_TOPIC
-from tickflow.operators import averages, series, ticks as tick_ops, trades as trade_ops, vendor as vendor_ops
+from tickflow.operators import analytics, averages, feed, indicators, models, reconcile, series, sketches
+from tickflow.operators import ticks as tick_ops, trades as trade_ops, vendor as vendor_ops
 from tickflow.plans import inputs
 from tickflow.sources.topics import replay_topic
 
@@ -192,3 +193,124 @@ def missing_minutes_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gap_fill_minute_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return vendor_ops.gap_fill_minute_bars(inputs.curated(spark, data_dir))
+
+
+# --- topic bars, reconciliation and feed health ------------------------------
+
+def bars_from_messages_upsert_job(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """One bar per (symbol, minute) from the topic, last arrival winning."""
+    return reconcile.bars_from_messages_upsert(inputs.bars(spark, data_dir, topic))
+
+
+def repeated_polls_report_job(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    return reconcile.repeated_polls_report(inputs.bars(spark, data_dir, topic))
+
+
+def feed_vs_vendor_reconcile_job(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    return reconcile.feed_vs_vendor_reconcile(bars_from_messages_upsert_job(spark, data_dir, topic),
+                                              inputs.curated(spark, data_dir))
+
+
+def bar_trade_reconcile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reconcile.bar_trade_reconcile(inputs.curated(spark, data_dir), inputs.minute_bars(spark, data_dir))
+
+
+def trades_asof_vendor_bar_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reconcile.trades_asof_vendor_bar(trade_ops.trades_dedup(inputs.trades(spark, data_dir)),
+                                            inputs.curated(spark, data_dir))
+
+
+def feed_latency_job(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    return feed.feed_latency(inputs.ticks(spark, data_dir, topic))
+
+
+def stale_symbols_job(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    return feed.stale_symbols(inputs.ticks(spark, data_dir, topic))
+
+
+def publish_minute_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minute bars from trades as keyed JSON messages (what the job appends to the topic)."""
+    return feed.publish_minute_bars(inputs.minute_bars(spark, data_dir))
+
+
+# --- sketches and samples ------------------------------------------------------
+
+def approx_distinct_symbols_daily_job(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    return sketches.approx_distinct_symbols_daily(inputs.ticks(spark, data_dir, topic))
+
+
+def approx_close_quantiles_job(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    return sketches.approx_close_quantiles(inputs.ticks(spark, data_dir, topic))
+
+
+def approx_heavy_symbols_job(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    return sketches.heavy_symbols(inputs.ticks(spark, data_dir, topic))
+
+
+def approx_trade_size_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_trade_size_quantiles(inputs.trades(spark, data_dir))
+
+
+def sampled_ticks_job(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC,
+                      fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    return sketches.sampled_ticks(inputs.ticks(spark, data_dir, topic), fraction, seed)
+
+
+# --- indicators -------------------------------------------------------------------
+
+def minute_returns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return indicators.minute_returns(inputs.minute_bars(spark, data_dir))
+
+
+def realized_volatility_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return indicators.realized_volatility_daily(minute_returns_job(spark, data_dir))
+
+
+def top_movers_daily_job(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    return indicators.top_movers_daily(daily_ohlcv_job(spark, data_dir), k)
+
+
+def bollinger_bands_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return indicators.bollinger_bands(inputs.minute_bars(spark, data_dir))
+
+
+def rsi_14_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return indicators.rsi(inputs.minute_bars(spark, data_dir), 14)
+
+
+def macd_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return indicators.macd(inputs.minute_bars(spark, data_dir))
+
+
+def return_zscore_anomalies_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return indicators.return_zscore_anomalies(minute_returns_job(spark, data_dir))
+
+
+def ewma_close_job(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC, alpha: float = 0.2) -> DataFrame:
+    return indicators.ewma_close(inputs.ticks(spark, data_dir, topic), alpha)
+
+
+# --- cross-symbol analytics and models ----------------------------------------------
+
+def symbol_correlation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.symbol_correlation(minute_returns_job(spark, data_dir), inputs.watchlist(spark, data_dir))
+
+
+def correlated_symbol_groups_job(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
+    return analytics.correlated_symbol_groups(minute_returns_job(spark, data_dir),
+                                              inputs.watchlist(spark, data_dir), threshold)
+
+
+def volume_trend_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.volume_trend_fit(daily_ohlcv_job(spark, data_dir))
+
+
+def kmeans_symbol_clusters_job(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    profiles = models.symbol_profiles(daily_ohlcv_job(spark, data_dir), realized_volatility_daily_job(spark, data_dir))
+    return models.kmeans_symbol_clusters(profiles, k)
+
+
+def next_minute_direction_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    bars = inputs.minute_bars(spark, data_dir)
+    features = models.direction_features(bars, indicators.minute_returns(bars))
+    return models.next_minute_direction_model(features)

@@ -54,3 +54,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the checkpoint root for one run of a job."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def ship_package_code() -> None:
+    """Send tickflow's own functions to Python workers by value.
+
+    Functions run inside ``mapInPandas``/``applyInPandas`` are pickled; by
+    default a function of an importable module is pickled as a reference,
+    which fails on workers where tickflow is not installed.  Registering the
+    package makes its code travel with the task.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules["tickflow"])
