@@ -39,6 +39,22 @@ CASES = [
     ("missing_minutes", jobs.missing_minutes_job, ref.MISSING_MINUTES_SQL, ["symbol", "minute_ts"]),
     ("gap_fill_minute_bars", jobs.gap_fill_minute_bars_job, ref.GAP_FILL_MINUTE_BARS_SQL, ["symbol", "ts"]),
     ("feed_status", jobs.feed_status_job, ref.FEED_STATUS_SQL, ["symbol"]),
+    ("bars_from_messages_upsert", jobs.bars_from_messages_upsert_job, ref.BARS_FROM_MESSAGES_UPSERT_SQL, ["symbol", "ts"]),
+    ("repeated_polls_report", jobs.repeated_polls_report_job, ref.REPEATED_POLLS_REPORT_SQL, ["symbol", "ts"]),
+    ("feed_vs_vendor_reconcile", jobs.feed_vs_vendor_reconcile_job, ref.FEED_VS_VENDOR_RECONCILE_SQL, ["symbol", "ts"]),
+    ("bar_trade_reconcile", jobs.bar_trade_reconcile_job, ref.BAR_TRADE_RECONCILE_SQL, ["symbol", "ts"]),
+    ("trades_asof_vendor_bar", jobs.trades_asof_vendor_bar_job, ref.TRADES_ASOF_VENDOR_BAR_SQL, ["trade_id"]),
+    ("feed_latency", jobs.feed_latency_job, ref.FEED_LATENCY_SQL, ["symbol", "day"]),
+    ("stale_symbols", jobs.stale_symbols_job, ref.STALE_SYMBOLS_SQL, ["symbol", "gap_start"]),
+    ("minute_returns", jobs.minute_returns_job, ref.MINUTE_RETURNS_SQL, ["symbol", "bar_ts"]),
+    ("realized_volatility_daily", jobs.realized_volatility_daily_job, ref.REALIZED_VOLATILITY_DAILY_SQL, ["symbol", "day"]),
+    ("top_movers_daily", jobs.top_movers_daily_job, ref.TOP_MOVERS_DAILY_SQL, ["day", "rank"]),
+    ("bollinger_bands", jobs.bollinger_bands_job, ref.BOLLINGER_BANDS_SQL, ["symbol", "bar_ts"]),
+    ("return_zscore_anomalies", jobs.return_zscore_anomalies_job, ref.RETURN_ZSCORE_ANOMALIES_SQL, ["symbol", "bar_ts"]),
+    ("volume_trend_fit", jobs.volume_trend_fit_job, ref.VOLUME_TREND_FIT_SQL, ["symbol"]),
+    ("symbol_correlation", jobs.symbol_correlation_job, ref.SYMBOL_CORRELATION_SQL, ["symbol_a", "symbol_b"]),
+    ("approx_distinct_symbols_daily", jobs.approx_distinct_symbols_daily_job, ref.APPROX_DISTINCT_SYMBOLS_DAILY_SQL, ["day"]),
+    ("approx_heavy_symbols", jobs.approx_heavy_symbols_job, ref.APPROX_HEAVY_SYMBOLS_SQL, ["symbol"]),
 ]
 
 
@@ -46,4 +62,4 @@ CASES = [
 def test_job_matches_reference_sql(spark, sf_small, name, job, sql, keys):
     expected = duckdb_result(sql, sf_small)
     actual = job(spark, sf_small).toPandas()
-    assert_same_rows(actual, expected, keys)
+    assert_same_rows(actual, expected, keys, rel=1e-9, abs_=1e-9)

@@ -346,3 +346,149 @@ SELECT w.symbol,
             THEN 'sent' ELSE 'error' END AS status
 FROM w LEFT JOIN newest n ON n.symbol = w.symbol
 """
+
+_UPSERT = """
+ups AS (
+  SELECT symbol, ts, open, high, low, close, volume, "partition", "offset"
+  FROM (SELECT *, row_number() OVER (PARTITION BY symbol, ts
+                                     ORDER BY arrived_at DESC, "partition" DESC, "offset" DESC) AS rn
+        FROM bars WHERE symbol IS NOT NULL AND ts IS NOT NULL AND close IS NOT NULL)
+  WHERE rn = 1
+)
+"""
+
+BARS_FROM_MESSAGES_UPSERT_SQL = "WITH " + _MESSAGES_CTE + "," + _UPSERT + "SELECT * FROM ups"
+
+REPEATED_POLLS_REPORT_SQL = "WITH " + _MESSAGES_CTE + """
+SELECT symbol, ts, count(*) AS messages,
+       count(DISTINCT struct_pack(o := open, h := high, l := low, c := close, v := volume)) AS versions,
+       min(arrived_at) AS first_arrived_at, max(arrived_at) AS last_arrived_at
+FROM bars WHERE symbol IS NOT NULL AND ts IS NOT NULL
+GROUP BY 1, 2 HAVING count(*) >= 2
+"""
+
+FEED_VS_VENDOR_RECONCILE_SQL = "WITH " + _MESSAGES_CTE + "," + _UPSERT + "," + _RECORDS_CTE + """
+SELECT coalesce(a.symbol, b.symbol) AS symbol, coalesce(a.ts, b.ts) AS ts,
+       CASE WHEN a.symbol IS NOT NULL AND b.symbol IS NOT NULL THEN 'both'
+            WHEN a.symbol IS NOT NULL THEN 'feed_only' ELSE 'vendor_only' END AS status,
+       a.close AS feed_close, b.close AS vendor_close, a.close - b.close AS close_diff
+FROM ups a FULL OUTER JOIN cur b ON a.symbol = b.symbol AND a.ts = b.ts
+"""
+
+BAR_TRADE_RECONCILE_SQL = "WITH " + _RECORDS_CTE + "," + _TRADES_CTE + "," + _MINUTE_BARS + """
+SELECT coalesce(v.symbol, m.symbol) AS symbol, coalesce(v.ts, m.bar_ts) AS ts,
+       CASE WHEN v.symbol IS NOT NULL AND m.symbol IS NOT NULL THEN 'both'
+            WHEN v.symbol IS NOT NULL THEN 'vendor_only' ELSE 'trades_only' END AS status,
+       v.close AS vendor_close, m.close AS trades_close, v.close - m.close AS close_diff,
+       v.volume AS vendor_volume, m.volume AS trades_volume, v.volume - m.volume AS volume_diff
+FROM cur v FULL OUTER JOIN mb m ON v.symbol = m.symbol AND v.ts = m.bar_ts
+"""
+
+TRADES_ASOF_VENDOR_BAR_SQL = "WITH " + _RECORDS_CTE + "," + _TRADES_CTE + """
+SELECT t.trade_id, t.symbol, t.ts, t.price, c.ts AS bar_ts, c.close AS bar_close,
+       t.price - c.close AS price_vs_bar
+FROM t ASOF LEFT JOIN cur c ON t.symbol = c.symbol AND t.ts >= c.ts
+"""
+
+FEED_LATENCY_SQL = "WITH " + _MESSAGES_CTE + """,
+lat AS (
+  SELECT symbol, CAST(ts AS DATE) AS day,
+         (epoch_us(arrived_at) - epoch_us(timezone('America/New_York', ts + INTERVAL 1 MINUTE))) / 1e6 AS l
+  FROM ticks WHERE symbol IS NOT NULL AND ts IS NOT NULL
+)
+SELECT symbol, day, count(*) AS ticks, avg(l) AS avg_latency_s, max(l) AS max_latency_s,
+       count(*) FILTER (WHERE l > 600) AS late_ticks
+FROM lat GROUP BY 1, 2
+"""
+
+STALE_SYMBOLS_SQL = "WITH " + _MESSAGES_CTE + """,
+d AS (
+  SELECT DISTINCT symbol, CAST(ts AS DATE) AS day, ts FROM ticks
+  WHERE symbol IS NOT NULL AND ts IS NOT NULL
+    AND CAST(ts AS TIME) >= TIME '09:30:00' AND CAST(ts AS TIME) < TIME '16:00:00'
+),
+g AS (SELECT symbol, ts AS gap_start, lead(ts) OVER (PARTITION BY symbol, day ORDER BY ts) AS gap_end FROM d)
+SELECT symbol, gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 60e6 AS gap_minutes
+FROM g WHERE gap_end IS NOT NULL AND (epoch_us(gap_end) - epoch_us(gap_start)) / 60e6 > 15
+"""
+
+_RETURNS = """
+rets AS (
+  SELECT symbol, bar_ts,
+         lag(bar_ts) OVER w AS prev_bar_ts,
+         CASE WHEN close > 0 AND lag(close) OVER w > 0 THEN ln(close / lag(close) OVER w) END AS log_return
+  FROM mb WINDOW w AS (PARTITION BY symbol, CAST(bar_ts AS DATE) ORDER BY bar_ts)
+)
+"""
+
+MINUTE_RETURNS_SQL = "WITH " + _TRADES_CTE + "," + _MINUTE_BARS + "," + _RETURNS + "SELECT * FROM rets"
+
+REALIZED_VOLATILITY_DAILY_SQL = "WITH " + _TRADES_CTE + "," + _MINUTE_BARS + "," + _RETURNS + """
+SELECT symbol, CAST(bar_ts AS DATE) AS day, count(log_return) AS returns,
+       CASE WHEN count(log_return) > 0 THEN sqrt(sum(log_return * log_return)) END AS realized_vol
+FROM rets GROUP BY 1, 2
+"""
+
+TOP_MOVERS_DAILY_SQL = "WITH " + _TRADES_CTE + """,
+d AS (
+  SELECT symbol, CAST(ts AS DATE) AS day, arg_min(price, (ts, trade_id)) AS open,
+         arg_max(price, (ts, trade_id)) AS close
+  FROM t WHERE price IS NOT NULL GROUP BY 1, 2
+),
+m AS (SELECT day, symbol, 100 * (close / open - 1) AS pct_change FROM d WHERE open > 0),
+r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY abs(pct_change) DESC, symbol ASC) AS rank FROM m)
+SELECT day, CAST(rank AS INTEGER) AS rank, symbol, pct_change FROM r WHERE rank <= 10
+"""
+
+BOLLINGER_BANDS_SQL = "WITH " + _TRADES_CTE + "," + _MINUTE_BARS + """,
+b AS (
+  SELECT symbol, bar_ts, count(*) OVER w AS n, avg(close) OVER w AS m, stddev_pop(close) OVER w AS sd
+  FROM mb WINDOW w AS (PARTITION BY symbol ORDER BY bar_ts ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+)
+SELECT symbol, bar_ts, CASE WHEN n >= 20 THEN m END AS mid,
+       CASE WHEN n >= 20 THEN m + 2 * sd END AS upper, CASE WHEN n >= 20 THEN m - 2 * sd END AS lower
+FROM b
+"""
+
+RETURN_ZSCORE_ANOMALIES_SQL = "WITH " + _TRADES_CTE + "," + _MINUTE_BARS + "," + _RETURNS + """,
+z AS (
+  SELECT symbol, bar_ts, log_return,
+         count(log_return) OVER w AS n, avg(log_return) OVER w AS m, stddev_samp(log_return) OVER w AS sd
+  FROM rets WHERE log_return IS NOT NULL
+  WINDOW w AS (PARTITION BY symbol ORDER BY bar_ts ROWS BETWEEN 60 PRECEDING AND 1 PRECEDING)
+)
+SELECT symbol, bar_ts, log_return, (log_return - m) / sd AS z
+FROM z WHERE n >= 30 AND sd > 0 AND abs((log_return - m) / sd) > 4
+"""
+
+VOLUME_TREND_FIT_SQL = "WITH " + _TRADES_CTE + """,
+d AS (
+  SELECT symbol, CAST(ts AS DATE) AS day, sum(size) AS volume FROM t WHERE price IS NOT NULL GROUP BY 1, 2
+),
+x AS (SELECT day, dense_rank() OVER (ORDER BY day) - 1 AS x FROM (SELECT DISTINCT day FROM d)),
+p AS (SELECT d.symbol, CAST(x.x AS DOUBLE) AS x, CAST(d.volume AS DOUBLE) AS y
+      FROM d JOIN x USING (day) WHERE d.volume IS NOT NULL)
+SELECT symbol, count(*) AS days, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept,
+       CASE WHEN var_pop(y) > 0 THEN regr_r2(y, x) END AS r2
+FROM p GROUP BY symbol HAVING count(DISTINCT x) >= 2
+"""
+
+SYMBOL_CORRELATION_SQL = "WITH " + _TRADES_CTE + "," + _MINUTE_BARS + "," + _RETURNS + """,
+w AS (SELECT DISTINCT symbol FROM watchlist),
+r AS (SELECT symbol, bar_ts, log_return FROM rets WHERE log_return IS NOT NULL AND symbol IN (SELECT symbol FROM w))
+SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, count(*) AS n,
+       CASE WHEN var_pop(a.log_return) > 0 AND var_pop(b.log_return) > 0
+            THEN corr(a.log_return, b.log_return) END AS corr
+FROM r a JOIN r b ON a.bar_ts = b.bar_ts AND a.symbol < b.symbol
+GROUP BY 1, 2 HAVING count(*) >= 30
+"""
+
+APPROX_DISTINCT_SYMBOLS_DAILY_SQL = "WITH " + _MESSAGES_CTE + """
+SELECT CAST(timezone('UTC', arrived_at) AS DATE) AS day, count(DISTINCT symbol) AS approx_symbols
+FROM ticks WHERE symbol IS NOT NULL GROUP BY 1
+"""
+
+APPROX_HEAVY_SYMBOLS_SQL = "WITH " + _MESSAGES_CTE + """,
+c AS (SELECT symbol, count(*) AS approx_ticks FROM ticks WHERE symbol IS NOT NULL GROUP BY 1)
+SELECT symbol, approx_ticks FROM c WHERE approx_ticks >= 0.01 * (SELECT sum(approx_ticks) FROM c)
+"""
