@@ -7,6 +7,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ["messages", "trades", "vendor_bars", "watchlist"]
@@ -35,6 +36,11 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
 
 
 def _equal(a, b, rel: float, abs_: float) -> bool:
+    if hasattr(a, "__len__") and hasattr(b, "__len__") and not isinstance(a, (str, bytes)) \
+            and not isinstance(b, (str, bytes)):
+        a, b = list(a), list(b)
+        return len(a) == len(b) and all(
+            _equal(None if _missing(x) else x, None if _missing(y) else y, rel, abs_) for x, y in zip(a, b))
     if a is None or b is None or (isinstance(a, float) and math.isnan(a)) or (isinstance(b, float) and math.isnan(b)):
         na = a is None or (isinstance(a, float) and math.isnan(a)) or a is pd.NaT
         nb = b is None or (isinstance(b, float) and math.isnan(b)) or b is pd.NaT
@@ -48,6 +54,10 @@ def _equal(a, b, rel: float, abs_: float) -> bool:
     return a == b
 
 
+def _missing(v) -> bool:
+    return v is None or v is pd.NaT or v is np.ma.masked or (isinstance(v, float) and math.isnan(v))
+
+
 def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, keys: list[str],
                      rel: float = 1e-9, abs_: float = 1e-9, columns: list[str] | None = None) -> None:
     columns = columns or list(expected.columns)

@@ -135,3 +135,21 @@ def session_vwap_running(trades: DataFrame) -> DataFrame:
         F.col("cum_size").cast("bigint").alias("cum_volume"),
         F.when(F.col("cum_size") != 0, F.col("cum_pv") / F.col("cum_size")).alias("running_vwap"),
     )
+
+
+def resample_bars(bars: DataFrame, interval_minutes: int = 15) -> DataFrame:
+    """Roll minute bars up into ``interval_minutes`` bars per symbol.
+
+    Intervals start at multiples of the interval from midnight (the interval
+    divides a day, so epoch-aligned windows start there too).  open and close
+    come from the earliest and latest minute bar; volume is NULL only when no
+    minute bar has one.
+    """
+    if (24 * 60) % interval_minutes:
+        raise ValueError("interval_minutes must divide a day")
+    return (
+        bars.groupBy("symbol", F.window("bar_ts", f"{interval_minutes} minutes").start.alias("bar_ts"))
+        .agg(F.min_by("open", "bar_ts").alias("open"), F.max("high").alias("high"),
+             F.min("low").alias("low"), F.max_by("close", "bar_ts").alias("close"),
+             F.sum("volume").alias("volume"), F.sum("trades").alias("trades"))
+    )

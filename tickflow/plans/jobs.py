@@ -119,6 +119,10 @@ def minute_bars_from_trades_job(spark: SparkSession, data_dir: str) -> DataFrame
     return trade_ops.minute_bars_from_trades(inputs.trades(spark, data_dir))
 
 
+def resample_bars_job(spark: SparkSession, data_dir: str, interval_minutes: int = 15) -> DataFrame:
+    return trade_ops.resample_bars(inputs.minute_bars(spark, data_dir), interval_minutes)
+
+
 def daily_ohlcv_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return trade_ops.daily_ohlcv(inputs.trades(spark, data_dir))
 

@@ -492,3 +492,33 @@ APPROX_HEAVY_SYMBOLS_SQL = "WITH " + _MESSAGES_CTE + """,
 c AS (SELECT symbol, count(*) AS approx_ticks FROM ticks WHERE symbol IS NOT NULL GROUP BY 1)
 SELECT symbol, approx_ticks FROM c WHERE approx_ticks >= 0.01 * (SELECT sum(approx_ticks) FROM c)
 """
+
+RESAMPLE_BARS_SQL = "WITH " + _TRADES_CTE + "," + _MINUTE_BARS + """
+SELECT symbol, time_bucket(INTERVAL 15 MINUTE, bar_ts) AS bar_ts,
+       arg_min(open, bar_ts) AS open, max(high) AS high, min(low) AS low, arg_max(close, bar_ts) AS close,
+       CAST(sum(volume) AS BIGINT) AS volume, CAST(sum(trades) AS BIGINT) AS trades
+FROM mb GROUP BY 1, 2
+"""
+
+SYMBOL_SERIES_ARRAYS_SQL = "WITH " + _MESSAGES_CTE + "," + _SERIES_MULTI + """
+SELECT symbol, list(time_label ORDER BY arrived_at, "partition", "offset") AS time_labels,
+       list(close ORDER BY arrived_at, "partition", "offset") AS prices
+FROM series GROUP BY symbol
+"""
+
+STREAM_APPROX_ACTIVE_SYMBOLS_SQL = "WITH " + _MESSAGES_CTE + """
+SELECT time_bucket(INTERVAL 1 HOUR, ts) AS window_start, count(DISTINCT symbol) AS approx_symbols
+FROM ticks WHERE symbol IS NOT NULL AND ts IS NOT NULL GROUP BY 1
+"""
+
+# A stream's final table equals its batch counterpart over the whole input.
+STREAM_WINDOW_AVG_SQL = WINDOW_AVG_CLOSE_SQL
+STREAM_SLIDING_WINDOW_AVG_SQL = SLIDING_WINDOW_AVG_SQL
+STREAM_FEED_LATENCY_SQL = FEED_LATENCY_SQL
+STREAM_VWAP_WINDOW_SQL = VWAP_WINDOW_SQL
+STREAM_MINUTE_BARS_SQL = MINUTE_BARS_FROM_TRADES_SQL
+STREAM_TRADES_DEDUP_SQL = TRADES_DEDUP_SQL
+STREAM_MESSAGE_QUARANTINE_SQL = MESSAGE_QUARANTINE_SQL
+STREAM_BARS_UPSERT_SQL = BARS_FROM_MESSAGES_UPSERT_SQL
+STREAM_VENDOR_BARS_CURATE_SQL = VENDOR_BARS_CURATE_SQL
+STREAM_LATE_TICKS_SQL = LATE_TICKS_SQL
