@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from itertools import combinations
-
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,42 +23,74 @@ def watched_symbols(watchlist: DataFrame, max_symbols: int = 500) -> list[str]:
     return sorted((r["symbol"] for r in rows), key=lambda s: s.encode("utf-8"))
 
 
+def _pair_moments(k: int):
+    """Per task, the moment matrices of pairwise-complete returns over its minutes."""
+
+    def moments(batches):
+        count = np.zeros((k, k))
+        sum_x = np.zeros((k, k))
+        sum_xx = np.zeros((k, k))
+        sum_xy = np.zeros((k, k))
+        cols = [f"c{i}" for i in range(k)]
+        for pdf in batches:
+            x = pdf[cols].to_numpy(dtype="float64")
+            present = (~np.isnan(x)).astype("float64")
+            x0 = np.nan_to_num(x)
+            count += present.T @ present          # n_ab: minutes where both have a return
+            sum_x += x0.T @ present               # sum of x_a over those minutes
+            sum_xx += (x0 * x0).T @ present       # sum of x_a^2 over those minutes
+            sum_xy += x0.T @ x0                   # sum of x_a * x_b
+        a, b = np.triu_indices(k, 1)
+        yield pd.DataFrame({
+            "a": a.astype("int32"), "b": b.astype("int32"), "n": count[a, b],
+            "sx": sum_x[a, b], "sy": sum_x[b, a], "sxx": sum_xx[a, b], "syy": sum_xx[b, a],
+            "sxy": sum_xy[a, b]})
+
+    return moments
+
+
 def symbol_correlation(returns: DataFrame, watchlist: DataFrame, min_common: int = 30) -> DataFrame:
     """Pearson correlation of minute log returns for each pair of watched symbols.
 
     Returns are pivoted to one row per minute with one column per watched
-    symbol; every pair's count and correlation is then one aggregate over
-    that table.  No pair rows are materialised, and the work is one shuffle
-    by minute plus one global aggregation with partial aggregation per task.
+    symbol (a shuffle by minute).  Each task then accumulates, with numpy,
+    the pairwise-complete moment matrices of its minutes, and a small
+    aggregate sums the per-task matrices.  No pair rows are materialised;
+    the per-task output is a fixed k x k summary however many minutes there
+    are.
     """
+    from tickflow.session import ship_package_code
+
+    ship_package_code()
     symbols = watched_symbols(watchlist)
-    usable = returns.where(F.col("log_return").isNotNull()).join(
-        bounded_broadcast(distinct_watchlist(watchlist)), "symbol", "left_semi")
+    spark = returns.sparkSession
+    empty = "symbol_a string, symbol_b string, n bigint, corr double"
     if len(symbols) < 2:
-        return returns.sparkSession.createDataFrame([], "symbol_a string, symbol_b string, n bigint, corr double")
+        return spark.createDataFrame([], empty)
+    k = len(symbols)
     # Pivot on each symbol's index in the list: column names are matched
     # without regard to case, so 'QZV' and 'qzv' cannot both be column names.
-    spark = returns.sparkSession
     index = spark.createDataFrame(list(enumerate(symbols)), "idx int, symbol string")
-    names = {s: f"c{i}" for i, s in enumerate(symbols)}
-    wide = (usable.join(F.broadcast(index), "symbol")
-            .groupBy("bar_ts").pivot("idx", list(range(len(symbols)))).agg(F.first("log_return"))
-            .select("bar_ts", *[F.col(str(i)).alias(names[s]) for i, s in enumerate(symbols)]))
-    pairs = list(combinations(symbols, 2))
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        x, y = F.col(names[a]), F.col(names[b])
-        both = x.isNotNull() & y.isNotNull()
-        aggs.append(F.count(F.when(both, True)).alias(f"n{i}"))
-        aggs.append(F.corr(F.when(both, x), F.when(both, y)).alias(f"r{i}"))
-    stats = wide.agg(*aggs)
-    rows = F.explode(F.array(*[
-        F.struct(F.lit(a).alias("symbol_a"), F.lit(b).alias("symbol_b"),
-                 F.col(f"n{i}").alias("n"), F.col(f"r{i}").alias("corr"))
-        for i, (a, b) in enumerate(pairs)]))
-    out = stats.select(rows.alias("p")).select("p.*")
-    return (out.where(F.col("n") >= min_common)
-            .withColumn("corr", F.when(~F.isnan("corr"), F.col("corr"))))
+    usable = returns.where(F.col("log_return").isNotNull()).join(F.broadcast(index), "symbol")
+    wide = (usable.groupBy("bar_ts").pivot("idx", list(range(k))).agg(F.first("log_return"))
+            .select(*[F.col(str(i)).cast("double").alias(f"c{i}") for i in range(k)]))
+    schema = "a int, b int, n double, sx double, sy double, sxx double, syy double, sxy double"
+    sums = (wide.mapInPandas(_pair_moments(k), schema)
+            .groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in ["n", "sx", "sy", "sxx", "syy", "sxy"]]))
+    n = F.col("n")
+    var_a = n * F.col("sxx") - F.col("sx") * F.col("sx")
+    var_b = n * F.col("syy") - F.col("sy") * F.col("sy")
+    cov = n * F.col("sxy") - F.col("sx") * F.col("sy")
+    # A variance that is zero up to rounding (a constant series) has no correlation.
+    flat_a = var_a <= F.lit(1e-12) * n * F.col("sxx")
+    flat_b = var_b <= F.lit(1e-12) * n * F.col("syy")
+    names = spark.createDataFrame(list(enumerate(symbols)), "i int, s string")
+    out = (sums.where(n >= min_common)
+           .join(F.broadcast(names.withColumnRenamed("i", "a").withColumnRenamed("s", "symbol_a")), "a")
+           .join(F.broadcast(names.withColumnRenamed("i", "b").withColumnRenamed("s", "symbol_b")), "b")
+           .select("symbol_a", "symbol_b", n.cast("bigint").alias("n"),
+                   F.when(~flat_a & ~flat_b, cov / F.sqrt(var_a * var_b)).alias("corr")))
+    return out
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
@@ -103,7 +135,12 @@ def correlated_symbol_groups(returns: DataFrame, watchlist: DataFrame, threshold
              .select(F.col("symbol_a").alias("src"), F.col("symbol_b").alias("dst"))
              .join(nodes.withColumnRenamed("symbol", "src"), "src", "left_semi")
              .join(nodes.withColumnRenamed("symbol", "dst"), "dst", "left_semi"))
-    components = connected_components(nodes.withColumnRenamed("symbol", "id"), links)
+    # The edge list is tiny (pairs of watched symbols); checkpoint it once so
+    # the label-propagation rounds do not recompute the correlations.
+    from tickflow.session import checkpoint_root
+
+    checkpoint_root(returns.sparkSession)
+    components = connected_components(nodes.withColumnRenamed("symbol", "id").checkpoint(), links.checkpoint())
     return components.select(F.col("id").alias("symbol"), F.col("label").alias("group_id"))
 
 

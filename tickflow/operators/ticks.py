@@ -46,8 +46,14 @@ def decode_messages(messages: DataFrame, topic: str | None = DEFAULT_TOPIC) -> D
 
 
 def _one_per_message(df: DataFrame, topic: str | None) -> DataFrame:
-    keys = MESSAGE_ID if topic is not None else ["topic", *MESSAGE_ID]
-    return df.dropDuplicates(keys)
+    """One row per message id.
+
+    Rows repeating (topic, partition, offset) are whole copies and parsing is
+    deterministic, so their parsed rows are equal too; a row-level distinct
+    keeps one per message as a hash aggregate (a keyed ``dropDuplicates``
+    would sort the whole topic to carry its string columns).
+    """
+    return df.distinct()
 
 
 def parse_ticks(messages: DataFrame, topic: str | None = DEFAULT_TOPIC) -> DataFrame:

@@ -20,8 +20,14 @@ TRADE_COLUMNS = ["trade_id", "symbol", "ts", "price", "size", "venue"]
 
 
 def trades_dedup(trades: DataFrame) -> DataFrame:
-    """One row per trade_id with the trade's columns unchanged (NULLs kept)."""
-    return trades.select(*TRADE_COLUMNS).dropDuplicates(["trade_id"])
+    """One row per trade_id with the trade's columns unchanged (NULLs kept).
+
+    Rows repeating a trade_id are whole copies, so dropping repeated rows
+    keeps exactly one per trade_id.  Grouping on every column keeps this a
+    hash aggregate; ``dropDuplicates(['trade_id'])`` would carry the string
+    columns in ``first()`` buffers and fall back to sorting all trades.
+    """
+    return trades.select(*TRADE_COLUMNS).distinct()
 
 
 def _ohlcv_aggs() -> list:

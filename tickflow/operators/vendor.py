@@ -54,7 +54,9 @@ def bar_records(vendor_bars: DataFrame, symbols: list[str] | None = None,
                 start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
     """Landed bars for chosen symbols and dates, typed, one row per distinct row_id."""
     chosen = select_bar_files(vendor_bars, symbols, start, end)
-    return type_bars(chosen.dropDuplicates(["row_id"]))
+    # Rows repeating a row_id are whole copies: a row-level distinct keeps one
+    # per row_id as a hash aggregate.
+    return type_bars(chosen.distinct())
 
 
 def quarantine_reason() -> F.Column:

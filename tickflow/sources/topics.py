@@ -48,11 +48,12 @@ def replay_topic(messages: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Every retained message of ``topic`` once, unchanged and unparsed.
 
     A message is identified by (topic, partition, offset); rows repeating that
-    identity are redeliveries of one message.  A batch read is a snapshot, so
+    identity are whole copies (redeliveries of one message), so dropping
+    repeated rows keeps one per message.  A batch read is a snapshot, so
     the replay stops at the end offsets seen when the scan starts.
     """
     return (
         messages.where(F.col("topic") == F.lit(topic))
         .select("topic", "partition", "offset", "timestamp", "key", "value")
-        .dropDuplicates(["topic", "partition", "offset"])
+        .distinct()
     )

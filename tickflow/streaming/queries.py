@@ -184,7 +184,7 @@ def start_vendor_bars_curate(vendor_bars: DataFrame, table: str, quarantine_tabl
     sink, rejected = curated_bar_table(table), BatchFolderSink(quarantine_table)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        typed = vendor.type_bars(batch.dropDuplicates(["row_id"])).persist()
+        typed = vendor.type_bars(batch.distinct()).persist()
         rejected.write(vendor.vendor_bar_quarantine(typed), batch_id)
         sink.write(vendor.vendor_bars_curate(typed), batch_id)
         typed.unpersist()
