@@ -48,3 +48,18 @@ def test_series_scans_never_sort_by_symbol_alone(spark, sf_small):
         if line.strip().startswith("+- Window") or line.strip().startswith("Window ["):
             if "symbol" in line and "_chunk" not in line:
                 raise AssertionError(line)
+
+
+def test_partitioned_bar_history_prunes_dates(spark, sf_small, tmp_path):
+    from tickflow.operators import vendor
+    from tickflow.sources.tables import read_vendor_bars, table_path
+
+    path = str(tmp_path / "bars")
+    vendor.write_bar_history(read_vendor_bars(spark, table_path(sf_small, "vendor_bars")), path)
+    landed = spark.read.parquet(path)
+    chosen = vendor.bar_records(landed, ["QZV"], dt.date(2025, 3, 10), dt.date(2025, 3, 11))
+    plan = _plan(chosen)
+    assert "PartitionFilters: [isnotnull(bar_date" in plan
+    full = vendor.bar_records(read_vendor_bars(spark, table_path(sf_small, "vendor_bars")),
+                              ["QZV"], dt.date(2025, 3, 10), dt.date(2025, 3, 11))
+    assert sorted(r.row_id for r in chosen.collect()) == sorted(r.row_id for r in full.collect())

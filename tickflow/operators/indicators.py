@@ -20,7 +20,7 @@ from tickflow.operators.order import (
     with_position_and_previous,
     with_tail_of_previous_chunks,
 )
-from tickflow.operators.recurrence import ewm_scan
+from tickflow.operators.recurrence import ewm_scan, ewm_scans
 
 
 def _day_chunk(ts_col: str) -> F.Column:
@@ -106,16 +106,18 @@ def ewma_close(ticks: DataFrame, alpha: float = 0.2) -> DataFrame:
     return scanned.select("partition", "offset", "symbol", "ewma")
 
 
-def _ema(df: DataFrame, value: str, n: int, out: str) -> DataFrame:
-    return ewm_scan(df, ["symbol"], ["bar_ts"], value, 2.0 / (n + 1), out, _day_chunk("bar_ts"))
-
-
 def macd(bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:
-    """EMA(fast) - EMA(slow) of close, its EMA(signal), and their difference."""
+    """EMA(fast) - EMA(slow) of close, its EMA(signal), and their difference.
+
+    Both EMAs of close come from one scan; the signal line needs the MACD
+    line first, so it is a second scan.
+    """
     base = bars.where(F.col("close").isNotNull()).select("symbol", "bar_ts", "close")
-    lines = _ema(_ema(base, "close", fast, "_fast"), "close", slow, "_slow")
+    lines = ewm_scans(base, ["symbol"], ["bar_ts"], _day_chunk("bar_ts"),
+                      [("close", 2.0 / (fast + 1), "_fast"), ("close", 2.0 / (slow + 1), "_slow")])
     lines = lines.withColumn("macd", F.col("_fast") - F.col("_slow"))
-    with_signal = _ema(lines, "macd", signal, "signal")
+    with_signal = ewm_scan(lines, ["symbol"], ["bar_ts"], "macd", 2.0 / (signal + 1), "signal",
+                           _day_chunk("bar_ts"))
     return with_signal.select("symbol", "bar_ts", "macd", "signal",
                               (F.col("macd") - F.col("signal")).alias("histogram"))
 
@@ -134,10 +136,9 @@ def rsi(bars: DataFrame, n: int = 14) -> DataFrame:
     tail = (seq.where(F.col("position") >= n)
             .join(seeds.where(F.col("_c") == n), "symbol", "inner"))
     alpha = 1.0 / n
-    scanned = ewm_scan(tail, ["symbol"], ["bar_ts"], "_gain", alpha, "_avg_gain",
-                       _day_chunk("bar_ts"), init=F.col("_g0"))
-    scanned = ewm_scan(scanned, ["symbol"], ["bar_ts"], "_loss", alpha, "_avg_loss",
-                       _day_chunk("bar_ts"), init=F.col("_l0"))
+    scanned = ewm_scans(tail, ["symbol"], ["bar_ts"], _day_chunk("bar_ts"),
+                        [("_gain", alpha, "_avg_gain"), ("_loss", alpha, "_avg_loss")],
+                        {"_avg_gain": F.col("_g0"), "_avg_loss": F.col("_l0")})
     g, l = F.col("_avg_gain"), F.col("_avg_loss")
     value = (F.when((l == 0) & (g == 0), F.lit(50.0))
              .when(l == 0, F.lit(100.0))

@@ -10,6 +10,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickflow.session import checkpoint_root
+
 PROFILE_FEATURES = ["mean_daily_return", "daily_return_sd", "mean_realized_vol"]
 
 
@@ -31,9 +33,13 @@ def kmeans_symbol_clusters(profiles: DataFrame, k: int = 3, seed: int = 7) -> Da
     Returns each symbol's features, its cluster and the distance to its
     cluster centre (in standardised units).
     """
+    # One row per symbol: checkpoint it so fitting and scoring do not
+    # recompute the profiles from the trade tape on every k-means pass.
+    checkpoint_root(profiles.sparkSession)
+    profiles = profiles.checkpoint()
     assembler = VectorAssembler(inputCols=PROFILE_FEATURES, outputCol="_raw")
     scaler = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True)
-    kmeans = KMeans(k=k, seed=seed, featuresCol="_features", predictionCol="cluster", maxIter=50)
+    kmeans = KMeans(k=k, seed=seed, featuresCol="_features", predictionCol="cluster", maxIter=20)
     model = Pipeline(stages=[assembler, scaler, kmeans]).fit(profiles)
     centres = model.stages[-1].clusterCenters()
     scored = model.transform(profiles)
@@ -76,6 +82,10 @@ def next_minute_direction_model(features: DataFrame, train_fraction: float = 0.8
     split, the true label, the predicted label and the probability of a rise.
     """
     cols = [c for c in features.columns if c.startswith("ret_")] + ["log_volume"]
+    # Training iterates over the features and scoring reads them again;
+    # checkpoint them once to the shared checkpoint folder.
+    checkpoint_root(features.sparkSession)
+    features = features.checkpoint()
     days = features.select(F.to_date("bar_ts").alias("day")).distinct()
     ranked = days.select("day", F.percent_rank().over(Window.orderBy("day")).alias("_q"))
     split = features.join(ranked, F.to_date(features["bar_ts"]) == ranked["day"]).withColumn(

@@ -50,105 +50,112 @@ def segmented_linear_scan(mult: np.ndarray, add: np.ndarray) -> np.ndarray:
     return b
 
 
-def _local_scan(keys: list[str], value: str, alpha: float):
-    decay = 1.0 - alpha
+def _local_scan(keys: list[str], specs: list[tuple[str, float, str]]):
+    """Scan every (key, chunk) segment of sorted batches from a zero state, for each spec."""
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         prev_group = None
-        prev_y = 0.0
+        prev_y = [0.0] * len(specs)
         prev_i = -1
+        group_cols = [*keys, CHUNK]
         for pdf in batches:
             if pdf.empty:
                 continue
             starts = np.zeros(len(pdf), dtype=bool)
             starts[0] = True
-            for col in (*keys, CHUNK):
+            for col in group_cols:
                 v = pdf[col].to_numpy()
                 starts[1:] |= v[1:] != v[:-1]
-            first_key = tuple(pdf[[*keys, CHUNK]].iloc[0])
-            continues = prev_group is not None and first_key == prev_group
-            x = pdf[value].to_numpy(dtype="float64")
-            mult = np.where(starts, 0.0, decay)
-            add = alpha * x
-            if continues:
-                add[0] += decay * prev_y
-            y = segmented_linear_scan(mult, add)
-            # Index of each row inside its (key, chunk) segment.
+            continues = prev_group is not None and tuple(pdf[group_cols].iloc[0]) == prev_group
             positions = np.arange(len(pdf))
             seg_start = np.maximum.accumulate(np.where(starts, positions, 0))
             idx = positions - seg_start
             if continues:
-                first_seg = seg_start == 0
-                idx = np.where(first_seg, idx + prev_i + 1, idx)
+                idx = np.where(seg_start == 0, idx + prev_i + 1, idx)
             out = pdf.copy()
             out["_i"] = idx.astype("int64")
-            out["_local"] = y
-            prev_group = tuple(pdf[[*keys, CHUNK]].iloc[-1])
-            prev_y = float(y[-1])
+            for n, (value, alpha, _) in enumerate(specs):
+                decay = 1.0 - alpha
+                x = pdf[value].to_numpy(dtype="float64")
+                mult = np.where(starts, 0.0, decay)
+                add = alpha * x
+                if continues:
+                    add[0] += decay * prev_y[n]
+                y = segmented_linear_scan(mult, add)
+                out[f"_local{n}"] = y
+                prev_y[n] = float(y[-1])
+            prev_group = tuple(pdf[group_cols].iloc[-1])
             prev_i = int(idx[-1])
             yield out
 
     return scan
 
 
-def _carry_scan(alpha: float):
-    decay = 1.0 - alpha
+def _carry_scan(specs: list[tuple[str, float, str]]):
+    """Per key, the true state entering each chunk, for each spec."""
 
     def carry(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(CHUNK, kind="mergesort").reset_index(drop=True)
         lengths = pdf["_len"].to_numpy(dtype="float64")
-        ends = pdf["_local_end"].to_numpy(dtype="float64")
-        # Entering the first chunk, pick the state that makes the first value
-        # equal the requested initial value: init = a * x0 + decay * E_in.
-        x0 = float(pdf["_x_first"].iat[0])
-        init = float(pdf["_init"].iat[0])
-        entry = (init - alpha * x0) / decay if decay > 0 else 0.0
-        # E_in(k+1) = end_k + decay^len_k * E_in(k): one more linear scan.
-        mult = np.concatenate([[0.0], np.power(decay, lengths[:-1])])
-        add = np.concatenate([[entry], ends[:-1]])
-        pdf["_carry_in"] = segmented_linear_scan(mult, add)
-        return pdf.drop(columns=["_len", "_local_end", "_x_first", "_init"])
+        for n, (_, alpha, _) in enumerate(specs):
+            decay = 1.0 - alpha
+            ends = pdf[f"_end{n}"].to_numpy(dtype="float64")
+            # Entering the first chunk, pick the state that makes the first value
+            # equal the requested initial value: init = a * x0 + decay * E_in.
+            x0, init = float(pdf[f"_x{n}"].iat[0]), float(pdf[f"_init{n}"].iat[0])
+            entry = (init - alpha * x0) / decay if decay > 0 else 0.0
+            # E_in(k+1) = end_k + decay^len_k * E_in(k): one more linear scan.
+            mult = np.concatenate([[0.0], np.power(decay, lengths[:-1])])
+            add = np.concatenate([[entry], ends[:-1]])
+            pdf[f"_carry{n}"] = segmented_linear_scan(mult, add)
+        return pdf[[c for c in pdf.columns if c.startswith("_carry") or c == CHUNK or not c.startswith("_")]]
 
     return carry
 
 
-def ewm_scan(df: DataFrame, keys: list[str], order_cols: list[str], value: str, alpha: float,
-             out: str, chunk: F.Column, init: F.Column | None = None) -> DataFrame:
-    """Add ``out``: the exponentially weighted scan of ``value`` per key in ``order_cols`` order.
+def ewm_scans(df: DataFrame, keys: list[str], order_cols: list[str], chunk: F.Column,
+              specs: list[tuple[str, float, str]], inits: dict[str, F.Column] | None = None) -> DataFrame:
+    """Add one exponentially weighted scan per spec ``(value, alpha, out)``, all in one pass.
 
-    The first row of each key takes ``init`` (default: its own value); later
-    rows follow e_t = alpha * x_t + (1 - alpha) * e_(t-1).  ``value`` must not
-    be NULL.  ``chunk`` is a column monotone in the order (such as the hour or
-    day of the order time) that bounds how many rows one task scans.
+    Per key in ``order_cols`` order, ``out`` starts at ``inits[out]`` (default:
+    the first value) and then follows e_t = alpha * x_t + (1 - alpha) * e_(t-1).
+    Values must not be NULL.  ``chunk`` is a column monotone in the order
+    (such as the hour or day of the order time) that bounds how many rows one
+    task scans.
     """
     ship_package_code()
+    inits = inits or {}
     staged = df.withColumn(CHUNK, chunk.cast("long"))
-    if init is not None:
-        staged = staged.withColumn("_init_row", init.cast("double"))
+    for n, (value, _, out) in enumerate(specs):
+        staged = staged.withColumn(f"_init_row{n}", (inits[out] if out in inits else F.col(value)).cast("double"))
     local_schema = T.StructType(
-        staged.schema.fields
-        + [T.StructField("_i", T.LongType()), T.StructField("_local", T.DoubleType())])
-    sorted_parts = (staged.repartition(*keys, CHUNK)
-                    .sortWithinPartitions(*keys, CHUNK, *order_cols))
-    local = sorted_parts.mapInPandas(_local_scan(keys, value, alpha), local_schema)
-
-    init_value = F.min_by(F.col("_init_row" if init is not None else value), F.col("_i"))
-    summaries = local.groupBy(*keys, CHUNK).agg(
-        F.count(F.lit(1)).alias("_len"),
-        F.max_by("_local", "_i").alias("_local_end"),
-        F.min_by(value, "_i").alias("_x_first"),
-        init_value.alias("_init"),
-    )
+        staged.schema.fields + [T.StructField("_i", T.LongType())]
+        + [T.StructField(f"_local{n}", T.DoubleType()) for n in range(len(specs))])
+    sorted_parts = staged.repartition(*keys, CHUNK).sortWithinPartitions(*keys, CHUNK, *order_cols)
+    local = sorted_parts.mapInPandas(_local_scan(keys, specs), local_schema)
+
+    summary_aggs = [F.count(F.lit(1)).alias("_len")]
+    for n, (value, _, _) in enumerate(specs):
+        summary_aggs += [F.max_by(f"_local{n}", "_i").alias(f"_end{n}"),
+                         F.min_by(value, "_i").alias(f"_x{n}"),
+                         F.min_by(f"_init_row{n}", "_i").alias(f"_init{n}")]
+    summaries = local.groupBy(*keys, CHUNK).agg(*summary_aggs)
     carry_schema = T.StructType(
         [f for f in summaries.schema.fields if f.name in (*keys, CHUNK)]
-        + [T.StructField("_carry_in", T.DoubleType())])
+        + [T.StructField(f"_carry{n}", T.DoubleType()) for n in range(len(specs))])
     grouped = summaries.groupBy(*keys) if keys else summaries.groupBy(F.lit(0).alias("_all"))
-    carries = grouped.applyInPandas(_carry_scan(alpha), carry_schema)
-
-    decay = 1.0 - alpha
-    result = local.join(carries, [*keys, CHUNK], "left").withColumn(
-        out, F.col("_local") + F.pow(F.lit(decay), F.col("_i") + 1) * F.col("_carry_in"))
-    drop = ["_i", "_local", "_carry_in", CHUNK]
-    if init is not None:
-        drop.append("_init_row")
+    carries = grouped.applyInPandas(_carry_scan(specs), carry_schema)
+
+    result = local.join(carries, [*keys, CHUNK], "left")
+    for n, (_, alpha, out) in enumerate(specs):
+        result = result.withColumn(
+            out, F.col(f"_local{n}") + F.pow(F.lit(1.0 - alpha), F.col("_i") + 1) * F.col(f"_carry{n}"))
+    drop = ["_i", CHUNK] + [c for n in range(len(specs)) for c in (f"_local{n}", f"_carry{n}", f"_init_row{n}")]
     return result.drop(*drop)
+
+
+def ewm_scan(df: DataFrame, keys: list[str], order_cols: list[str], value: str, alpha: float,
+             out: str, chunk: F.Column, init: F.Column | None = None) -> DataFrame:
+    """One exponentially weighted scan of ``value`` into ``out`` (see :func:`ewm_scans`)."""
+    return ewm_scans(df, keys, order_cols, chunk, [(value, alpha, out)],
+                     {out: init} if init is not None else None)

@@ -33,11 +33,15 @@ def decode_messages(messages: DataFrame, topic: str | None = DEFAULT_TOPIC) -> D
     """
     if topic is not None:
         messages = messages.where(F.col("topic") == F.lit(topic))
+    # The payload is parsed inside a generator (``inline`` of a one-element
+    # array).  Filters on parsed fields, such as the non-NULL time a window
+    # requires, then stay above the parse: pushed below a plain projection
+    # they would inline and repeat the JSON parse once per referenced field.
     staged = messages.select(
         "topic", "partition", "offset",
         F.col("timestamp").alias("arrived_at"),
         F.col("value").cast("string").alias("raw"),
-    ).withColumn("_payload", parse_payload(F.col("raw")))
+    ).select("*", F.inline(F.array(F.struct(parse_payload(F.col("raw")).alias("_payload")))))
     fields = payload_columns(F.col("raw"), F.col("_payload"))
     return staged.select(
         "topic", "partition", "offset", "arrived_at", "raw",

@@ -20,6 +20,20 @@ from tickflow.operators.keys import time_id_key
 BAR_RECORD_COLUMNS = ["row_id", "fetched_at", "symbol", "ts", "open", "high", "low", "close", "volume"]
 CURATED_COLUMNS = ["symbol", "ts", "open", "high", "low", "close", "volume", "source_row_id"]
 PRICE_FIELDS = ["open", "high", "low", "close"]
+VENDOR_COLUMNS = ["row_id", "fetched_at", "symbol", "ts", "open", "high", "low", "close", "volume"]
+
+
+BAR_DATE = "bar_date"
+
+
+def write_bar_history(vendor_bars: DataFrame, path: str) -> None:
+    """Land vendor rows partitioned by the date of their bar time (folder ``bar_date=...``).
+
+    Reading that layout with :func:`select_bar_files` prunes whole date
+    folders before any file is opened.
+    """
+    (vendor_bars.withColumn(BAR_DATE, F.to_date("ts"))
+     .repartition(BAR_DATE).write.mode("append").partitionBy(BAR_DATE).parquet(path))
 
 
 def select_bar_files(vendor_bars: DataFrame, symbols: list[str] | None = None,
@@ -27,11 +41,16 @@ def select_bar_files(vendor_bars: DataFrame, symbols: list[str] | None = None,
     """Restrict raw vendor rows to chosen symbols and an inclusive date range of bar time.
 
     The conditions compare the stored columns with literals, so they reach
-    the file scan as pushed filters (and prune partitions of a layout
-    partitioned by symbol or date).
+    the file scan as pushed filters; on a layout partitioned by ``bar_date``
+    the date range also prunes partitions.
     """
+    partitioned = BAR_DATE in vendor_bars.columns
     if symbols is not None:
         vendor_bars = vendor_bars.where(F.col("symbol").isin(list(symbols)))
+    if partitioned and start is not None:
+        vendor_bars = vendor_bars.where(F.col(BAR_DATE) >= F.lit(start))
+    if partitioned and end is not None:
+        vendor_bars = vendor_bars.where(F.col(BAR_DATE) <= F.lit(end))
     if start is not None:
         vendor_bars = vendor_bars.where(
             F.col("ts") >= F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp_ntz"))
@@ -53,7 +72,7 @@ def type_bars(vendor_bars: DataFrame) -> DataFrame:
 def bar_records(vendor_bars: DataFrame, symbols: list[str] | None = None,
                 start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
     """Landed bars for chosen symbols and dates, typed, one row per distinct row_id."""
-    chosen = select_bar_files(vendor_bars, symbols, start, end)
+    chosen = select_bar_files(vendor_bars, symbols, start, end).select(*VENDOR_COLUMNS)
     # Rows repeating a row_id are whole copies: a row-level distinct keeps one
     # per row_id as a hash aggregate.
     return type_bars(chosen.distinct())

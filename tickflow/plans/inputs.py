@@ -13,12 +13,14 @@ from tickflow.sources.tables import (
     read_trades,
     read_vendor_bars,
     read_watchlist,
+    spread_over_cores,
     table_path,
 )
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_messages(spark, table_path(data_dir, "messages"))
+    """The price topic dump; its JSON parse is the heaviest per-row work, so spread it over the cores."""
+    return spread_over_cores(read_messages(spark, table_path(data_dir, "messages")))
 
 
 def trades(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,9 @@ from tickflow import DEFAULT_TOPIC
 from tickflow.operators import analytics, averages, feed, indicators, models, reconcile, series, sketches
 from tickflow.operators import ticks as tick_ops, trades as trade_ops, vendor as vendor_ops
 from tickflow.plans import inputs
+from tickflow.session import scratch_path
+from tickflow.sources.publish import FileTopic, publish
+from tickflow.sources.tables import read_watchlist
 from tickflow.sources.topics import replay_topic
 
 
@@ -174,17 +178,34 @@ def feed_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return vendor_ops.feed_status(inputs.watchlist(spark, data_dir), inputs.vendor_bars(spark, data_dir))
 
 
-def feed_publish_cycle_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages of one feed cycle (what a cycle appends to the topic)."""
-    return vendor_ops.feed_cycle_messages(inputs.watchlist(spark, data_dir), inputs.vendor_bars(spark, data_dir))
+def feed_publish_cycle_job(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC,
+                           watchlist_path: str | None = None, topic_path: str | None = None) -> DataFrame:
+    """One feed cycle: publish each watched symbol's newest readable bar and record every outcome.
 
-
-def feed_publish_single_job(spark: SparkSession, data_dir: str, symbol: str | None = None) -> DataFrame:
+    The messages are appended to the file-backed topic at ``topic_path``
+    (default: a new folder below the checkpoint root) and the per-symbol
+    outcomes are written next to it as ``status``.  Returns the published
+    messages.
+    """
+    watchlist = (read_watchlist(spark, watchlist_path) if watchlist_path
+                 else inputs.watchlist(spark, data_dir))
+    bars = inputs.vendor_bars(spark, data_dir)
+    root = topic_path or scratch_path(spark, "feed_cycle")
+    messages = vendor_ops.feed_cycle_messages(watchlist, bars)
+    publish(messages, FileTopic(os.path.join(root, "topic"), topic))
+    vendor_ops.feed_status(watchlist, bars).write.mode("overwrite").parquet(os.path.join(root, "status"))
+    return messages
+
+
+def feed_publish_single_job(spark: SparkSession, data_dir: str, symbol: str | None = None,
+                            topic: str = DEFAULT_TOPIC, topic_path: str | None = None) -> DataFrame:
     """The single-symbol feed: default symbol is the watchlist entry at position 1."""
     watchlist = inputs.watchlist(spark, data_dir)
     chosen = (watchlist.where(F.col("position") == 1).select("symbol") if symbol is None
               else spark.createDataFrame([(symbol,)], "symbol string"))
-    return vendor_ops.feed_cycle_messages(chosen, inputs.vendor_bars(spark, data_dir))
+    messages = vendor_ops.feed_cycle_messages(chosen, inputs.vendor_bars(spark, data_dir))
+    publish(messages, FileTopic(os.path.join(topic_path or scratch_path(spark, "feed_single"), "topic"), topic))
+    return messages
 
 
 def daily_bars_from_vendor_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,9 +253,20 @@ def stale_symbols_job(spark: SparkSession, data_dir: str, topic: str = DEFAULT_T
     return feed.stale_symbols(inputs.ticks(spark, data_dir, topic))
 
 
-def publish_minute_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Minute bars from trades as keyed JSON messages (what the job appends to the topic)."""
-    return feed.publish_minute_bars(inputs.minute_bars(spark, data_dir))
+def publish_minute_bars_job(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC,
+                            topic_path: str | None = None) -> DataFrame:
+    """Minute bars from trades published as keyed JSON messages; returns the messages.
+
+    The bars are written once to the checkpoint folder, so publishing and
+    the returned result read the same rows without rebuilding them.
+    """
+    root = topic_path or scratch_path(spark, "minute_bar_messages")
+    messages = feed.publish_minute_bars(inputs.minute_bars(spark, data_dir))
+    staged = os.path.join(root, "staged")
+    messages.write.mode("overwrite").parquet(staged)
+    written = spark.read.parquet(staged)
+    publish(written.select("key", "value"), FileTopic(os.path.join(root, "topic"), topic))
+    return written
 
 
 # --- sketches and samples ------------------------------------------------------

@@ -78,3 +78,18 @@ def read_vendor_bars(spark: SparkSession, path: str, fmt: str = "parquet") -> Da
 def read_watchlist(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The symbols the feed polls."""
     return _read(spark, path, WATCHLIST_SCHEMA, fmt)
+
+
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Give a CPU-heavy scan at least one task per core.
+
+    A Parquet file is split by row groups, so a small table kept in one file
+    may scan as a single task.  When a batch scan has fewer partitions than
+    the cluster's default parallelism, its rows are spread round-robin before
+    the expensive work; a large table (many files or row groups) already has
+    more splits than cores and is returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
