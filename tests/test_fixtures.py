@@ -158,3 +158,26 @@ def test_stream_with_watermark_drops_late_tick(spark):
             for r in KeyedChangelog(table, ["symbol", "window_start"]).read(spark).collect()}
     assert rows[("AAPL", _day("09:30:00"))] == 100.5
     assert rows[("GOOGL", _day("15:55:00"))] == 140.5
+
+
+def test_small_series_helpers(spark):
+    ticks = tick_ops.parse_ticks(fixtures.tick_messages(spark))
+    assert series.filter_symbol(ticks, "GOOGL").count() == 2
+    assert series.filter_symbol(ticks, "googl").count() == 0
+    prices = {r.symbol: r.current_price for r in series.current_price(ticks).collect()}
+    assert prices == {"TSLA": 247.75, "AAPL": 98.0, "GOOGL": 141.0}
+    assert [r.symbol for r in series.distinct_symbols(ticks).collect()] == ["TSLA", "AAPL", "GOOGL"]
+    assert series.symbol_count(ticks).first()[0] == 3
+    first_batch = ticks.where(F.col("offset") < 3)
+    new = series.new_symbols(ticks, fixtures.BASE_ARRIVAL + dt.timedelta(seconds=3),
+                             fixtures.BASE_ARRIVAL + dt.timedelta(seconds=8))
+    assert [r.symbol for r in new.collect()] == ["GOOGL"]
+    assert series.append_series(first_batch, first_batch).count() == 6
+
+
+def test_latest_bar_and_watchlist_bars(spark):
+    records = vendor.bar_records(fixtures.vendor_bars(spark))
+    watched = vendor.watchlist_bars(records, fixtures.watchlist(spark))
+    assert {r.symbol for r in watched.collect()} == {"AAPL", "TSLA", "GOOGL"}
+    newest = {r.symbol: r.ts for r in vendor.latest_bar(watched).collect()}
+    assert newest["AAPL"] == _day("09:31:00")

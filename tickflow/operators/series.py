@@ -141,3 +141,32 @@ def price_move_alerts(series: DataFrame, threshold: float = 0.02) -> DataFrame:
 
 __all__ = ["live_series_multi", "live_series_single", "live_board_multi", "symbol_series_arrays",
            "new_symbols", "late_ticks", "price_move_alerts", "first_symbol", "CHUNK"]
+
+
+def filter_symbol(ticks: DataFrame, symbol: str) -> DataFrame:
+    """One symbol's ticks, matched exactly (case, spaces and Unicode matter)."""
+    return ticks.where(F.col("symbol") == F.lit(symbol))
+
+
+def current_price(ticks: DataFrame) -> DataFrame:
+    """Per symbol, the close of its last-arriving tick (NULL when that close is NULL)."""
+    return (ticks.where(F.col("symbol").isNotNull()).groupBy("symbol")
+            .agg(F.max(F.struct("arrived_at", "partition", "offset", "close"))["close"].alias("current_price")))
+
+
+def distinct_symbols(ticks: DataFrame) -> DataFrame:
+    """Symbols seen, with the arrival of their first tick, in order of first appearance."""
+    return (ticks.where(F.col("symbol").isNotNull()).groupBy("symbol")
+            .agg(F.min("arrived_at").alias("first_arrived_at"),
+                 F.min(F.struct("arrived_at", "partition", "offset")).alias("_first"))
+            .orderBy("_first").drop("_first"))
+
+
+def symbol_count(ticks: DataFrame) -> DataFrame:
+    """Number of distinct symbols seen so far (one row)."""
+    return ticks.select(F.count_distinct("symbol").alias("symbol_count"))
+
+
+def append_series(history: DataFrame, batch: DataFrame) -> DataFrame:
+    """History followed by a new batch of ticks, duplicates kept (UNION ALL by column name)."""
+    return history.unionByName(batch)

@@ -251,3 +251,19 @@ def gap_fill_minute_bars(curated: DataFrame) -> DataFrame:
         F.when(filled, F.lit(0).cast("bigint")).otherwise(F.col("volume")).alias("volume"),
         filled.alias("filled"),
     )
+
+
+def watchlist_bars(bars: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Bars of watched symbols only (exact match); the checked-small watchlist is broadcast."""
+    return bars.join(bounded_broadcast(distinct_watchlist(watchlist)), "symbol", "left_semi")
+
+
+def latest_bar(bars: DataFrame, order_id: str = "row_id") -> DataFrame:
+    """Each symbol's newest bar: greatest ts, ties broken by the greatest ``order_id``.
+
+    Written as a rank-1 filter, which Spark limits per symbol before the
+    shuffle, so only a few rows per task and symbol are exchanged.
+    """
+    newest_first = Window.partitionBy("symbol").orderBy(F.col("ts").desc(), F.col(order_id).desc())
+    return (bars.withColumn("_rn", F.row_number().over(newest_first))
+            .where(F.col("_rn") == 1).drop("_rn"))
