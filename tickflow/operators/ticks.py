@@ -104,6 +104,15 @@ def classify_messages(messages: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFr
     )
 
 
+def classify_messages_with_ticks(messages: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Each message once as a tick plus its quarantine reason (NULL when usable) and raw text of bad ones."""
+    decoded = decode_messages(messages, topic).withColumn("reason", quarantine_reason())
+    return _one_per_message(
+        decoded.select(*TICK_COLUMNS, "reason", F.when(F.col("reason").isNotNull(), F.col("raw")).alias("raw")),
+        topic,
+    )
+
+
 def message_quarantine(messages: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Messages that cannot give a usable tick, each with its first failing reason."""
     return (

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from tickflow.session import scratch_path
 from tickflow.sources.publish import FileTopic, publish
 from tickflow.sources.tables import read_watchlist
 from tickflow.sources.topics import replay_topic
+from tickflow.streaming.sinks import BatchFolderSink
 
 
 # --- price topic ---------------------------------------------------------
@@ -35,9 +37,26 @@ def parse_bars_job(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPI
     return inputs.bars(spark, data_dir, topic)
 
 
-def message_quarantine_job(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """Messages that cannot give a usable tick, with the first failing reason."""
-    return tick_ops.message_quarantine(inputs.messages(spark, data_dir), topic)
+def message_quarantine_job(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC,
+                           out_dir: str | None = None) -> DataFrame:
+    """Split the topic into a tick table of usable messages and a quarantine table of the rest.
+
+    Both tables are written below ``out_dir`` (default: a new folder below
+    the checkpoint root) from one classification pass over the messages;
+    returns the quarantine table.
+    """
+    root = out_dir or scratch_path(spark, "message_quarantine")
+    classified = tick_ops.classify_messages_with_ticks(inputs.messages(spark, data_dir), topic)
+    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        (classified.where(F.col("reason").isNull()).select(*tick_ops.TICK_COLUMNS)
+         .write.mode("overwrite").parquet(os.path.join(root, "ticks")))
+        (classified.where(F.col("reason").isNotNull())
+         .select("partition", "offset", "arrived_at", "reason", "raw")
+         .write.mode("overwrite").parquet(os.path.join(root, "quarantine")))
+    finally:
+        classified.unpersist()
+    return spark.read.parquet(os.path.join(root, "quarantine"))
 
 
 def message_quality_daily_job(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
@@ -115,8 +134,11 @@ def price_move_alerts_job(spark: SparkSession, data_dir: str, topic: str = DEFAU
 
 # --- trade tape -----------------------------------------------------------
 
-def trades_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trade_ops.trades_dedup(inputs.trades(spark, data_dir))
+def trades_dedup_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the trade tape with each trade_id once as a table; returns that table."""
+    path = os.path.join(out_dir or scratch_path(spark, "trades_dedup"), "trades")
+    trade_ops.trades_dedup(inputs.trades(spark, data_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def minute_bars_from_trades_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,12 +188,28 @@ def watchlist_missing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return vendor_ops.watchlist_missing(inputs.watchlist(spark, data_dir), inputs.vendor_bars(spark, data_dir))
 
 
-def vendor_bar_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return vendor_ops.vendor_bar_quarantine(inputs.records(spark, data_dir))
+def vendor_bar_quarantine_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write landed bars that fail validation to their own table; returns that table."""
+    path = os.path.join(out_dir or scratch_path(spark, "vendor_quarantine"), "quarantine")
+    vendor_ops.vendor_bar_quarantine(inputs.records(spark, data_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def vendor_bars_curate_job(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Upsert the landed vendor bars into the curated table at ``table`` and return its content.
 
+    Per (symbol, ts) the valid row with the greatest row_id wins, so running
+    again over the same or overlapping files leaves the content unchanged;
+    invalid rows are written to ``<table>_quarantine``.
+    """
+    from tickflow.streaming.queries import curated_bar_table
 
-def vendor_bars_curate_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inputs.curated(spark, data_dir)
+    target = table or os.path.join(scratch_path(spark, "curated"), "bars")
+    records = inputs.records(spark, data_dir)
+    BatchFolderSink(f"{target}_quarantine").append(vendor_ops.vendor_bar_quarantine(records))
+    curated = curated_bar_table(target)
+    curated.append(vendor_ops.vendor_bars_curate(records))
+    return curated.read(spark)
 
 
 def feed_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,9 +260,22 @@ def gap_fill_minute_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- topic bars, reconciliation and feed health ------------------------------
 
-def bars_from_messages_upsert_job(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """One bar per (symbol, minute) from the topic, last arrival winning."""
-    return reconcile.bars_from_messages_upsert(inputs.bars(spark, data_dir, topic))
+def bars_from_messages_upsert_job(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC,
+                                  table: str | None = None) -> DataFrame:
+    """Upsert the bars carried by the topic into the bar table at ``table``; returns its content.
+
+    Per (symbol, minute) the last-arriving usable message wins, so upserting
+    the same messages again leaves the table unchanged.
+    """
+    from tickflow.streaming.queries import topic_bar_table
+
+    target = topic_bar_table(table or os.path.join(scratch_path(spark, "topic_bars"), "bars"))
+    newest = reconcile.merge_topic_bars(
+        spark.createDataFrame([], "symbol string, ts timestamp_ntz, open double, high double, low double, "
+                                  "close double, volume bigint, partition int, offset bigint, arrived_at timestamp"),
+        inputs.bars(spark, data_dir, topic))
+    target.append(newest)
+    return target.read(spark).drop("arrived_at")
 
 
 def repeated_polls_report_job(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
@@ -232,8 +283,8 @@ def repeated_polls_report_job(spark: SparkSession, data_dir: str, topic: str = D
 
 
 def feed_vs_vendor_reconcile_job(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    return reconcile.feed_vs_vendor_reconcile(bars_from_messages_upsert_job(spark, data_dir, topic),
-                                              inputs.curated(spark, data_dir))
+    feed_bars = reconcile.bars_from_messages_upsert(inputs.bars(spark, data_dir, topic))
+    return reconcile.feed_vs_vendor_reconcile(feed_bars, inputs.curated(spark, data_dir))
 
 
 def bar_trade_reconcile_job(spark: SparkSession, data_dir: str) -> DataFrame:

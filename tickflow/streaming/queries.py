@@ -354,34 +354,43 @@ def read_symbol_board(spark: SparkSession, table: str) -> DataFrame:
 
 # --- the feed ----------------------------------------------------------------------------
 
-def start_latest_bar_feed(vendor_bars: DataFrame, watchlist: DataFrame, topic_path: str, checkpoint: str,
+def start_latest_bar_feed(vendor_bars: DataFrame, watchlist: DataFrame, topic, checkpoint: str,
                           every: str = "60 seconds", trigger=None, timeout_s=None):
     """On each trigger, publish every watched symbol's newest readable bar to the topic.
 
     The newest bar per symbol (greatest ts, then greatest row_id) is kept as
-    a complete-mode aggregate; each trigger appends one message per watched
-    symbol whose newest close is readable, changed or not.  An idle stream
-    runs no batch and publishes nothing.
+    a complete-mode aggregate; each trigger publishes one message per watched
+    symbol whose newest close is readable, changed or not, keyed by symbol.
+    ``topic`` is a :class:`~tickflow.sources.publish.KafkaTopic`, or a folder
+    path for a file-backed topic written one folder per trigger (replays
+    overwrite their own folder).  An idle stream runs no batch and publishes
+    nothing; a trigger with no readable bar publishes nothing either.
     """
+    from tickflow.sources.publish import publish
+
     watched = bounded_broadcast(distinct_watchlist(watchlist))
     rows = vendor_bars.join(watched, "symbol", "left_semi")
     order = time_id_key(F.col("ts"), F.col("row_id"))
     newest = rows.groupBy("symbol").agg(
         F.max("ts").alias("ts"), F.max_by("row_id", order).alias("row_id"),
         *[F.max_by(c, order).alias(c) for c in ["open", "high", "low", "close", "volume"]])
-    published = BatchFolderSink(topic_path)
+    folder = BatchFolderSink(topic) if isinstance(topic, str) else None
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
+    def publish_cycle(batch: DataFrame, batch_id: int) -> None:
         typed = vendor.type_bars(batch.withColumn("fetched_at", F.lit(None).cast("timestamp")))
         messages = (typed.where(F.col("close").isNotNull())
                     .select("symbol", "ts", "open", "high", "low", "close", "volume",
                             encode_key(F.col("symbol")).alias("key"),
                             encode_bar_json(F.col("symbol"), F.col("ts"), F.col("open"), F.col("high"),
-                                                   F.col("low"), F.col("close"), F.col("volume")).alias("value")))
-        if not messages.isEmpty():
-            published.write(messages, batch_id)
+                                            F.col("low"), F.col("close"), F.col("volume")).alias("value")))
+        if messages.isEmpty():
+            return
+        if folder is not None:
+            folder.write(messages, batch_id)
+        else:
+            publish(messages, topic)
 
-    writer = newest.writeStream.outputMode("complete").foreachBatch(publish)
+    writer = newest.writeStream.outputMode("complete").foreachBatch(publish_cycle)
     return run_query(writer, checkpoint, trigger or {"processingTime": every}, timeout_s)
 
 

@@ -32,12 +32,31 @@ class BatchFolderSink:
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(os.path.join(self.path, f"{BATCH_COLUMN}={batch_id}"))
 
-    def exists(self, spark: SparkSession) -> bool:
+    def _fs(self, spark: SparkSession):
         jvm = spark.sparkContext._jvm
         hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def exists(self, spark: SparkSession) -> bool:
+        hadoop_path, fs = self._fs(spark)
         return fs.exists(hadoop_path)
 
+    def next_batch_id(self, spark: SparkSession) -> int:
+        """One more than the greatest batch folder written so far (0 for a new table)."""
+        if not self.exists(spark):
+            return 0
+        hadoop_path, fs = self._fs(spark)
+        prefix = f"{BATCH_COLUMN}="
+        ids = [int(st.getPath().getName()[len(prefix):]) for st in fs.listStatus(hadoop_path)
+               if st.getPath().getName().startswith(prefix)]
+        return max(ids) + 1 if ids else 0
+
+    def append(self, df: DataFrame) -> int:
+        """Write ``df`` as the next batch of a batch job; returns its batch id."""
+        batch_id = self.next_batch_id(df.sparkSession)
+        self.write(df, batch_id)
+        return batch_id
+
     def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
         if not self.exists(spark):
             if schema is None:
@@ -47,6 +66,9 @@ class BatchFolderSink:
 
 
 class KeyedChangelog(BatchFolderSink):
+    # ``append`` (inherited) is the batch upsert: the rows become a new
+    # version and readers keep the winning version per key, so upserting the
+    # same rows again leaves the table's content unchanged.
     """A keyed table written as a log of micro-batches.
 
     ``winner`` orders the versions of one key; the greatest wins.  The
