@@ -39,6 +39,11 @@ def hour_chunk(instant: Column) -> Column:
     return F.floor(F.unix_micros(instant) / F.lit(HOUR_MICROS))
 
 
+def minute_chunk(instant: Column) -> Column:
+    """Minute number of a TIMESTAMP instant: the chunk of scans over a whole topic at once."""
+    return F.floor(F.unix_micros(instant) / F.lit(60_000_000))
+
+
 def _window(keys: list[str], *extra: str) -> Window:
     cols = [*keys, *extra]
     return Window.partitionBy(*cols) if cols else Window.partitionBy()
