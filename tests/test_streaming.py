@@ -151,3 +151,19 @@ def test_latest_bar_feed_publishes_cycle_of_whole_table(spark, sf_small):
                                           read_vendor_bars(spark, table_path(sf_small, "vendor_bars")))
     cols = ["symbol", "ts", "open", "high", "low", "close", "volume"]
     assert_same_rows(q.read_last_published(spark, topic).toPandas(), expected.toPandas(), ["symbol"], columns=cols)
+
+
+def test_live_series_resumes_after_stop_without_loss_or_repeat(spark, sf_small, messages_table):
+    run = _run_dir()
+    landing = os.path.join(run, "topic")
+    order = ["timestamp", "partition", "offset"]
+    path, state, checkpoint = os.path.join(run, "series"), os.path.join(run, "state"), os.path.join(run, "cp")
+    _land(messages_table, order, landing, start=0, stop=1)
+    q.start_live_series(topic_file_stream(spark, landing, max_files_per_trigger=1), path, state, checkpoint)
+    _land(messages_table, order, landing, start=1, stop=PARTS)
+    q.start_live_series(topic_file_stream(spark, landing, max_files_per_trigger=1), path, state, checkpoint)
+    actual = BatchFolderSink(path).read(spark).drop("_batch").toPandas()
+    assert not actual.duplicated(["partition", "offset"]).any()
+    expected = series.live_series_multi(
+        tick_ops.parse_ticks(read_messages(spark, table_path(sf_small, "messages")))).toPandas()
+    assert_same_rows(actual, expected, ["partition", "offset"])
