@@ -56,3 +56,52 @@ def publish_minute_bars(minute_bars: DataFrame) -> DataFrame:
         encode_bar_json(F.col("symbol"), F.col("bar_ts"), F.col("open"), F.col("high"), F.col("low"),
                         F.col("close"), F.col("volume")).alias("value"),
     )
+
+
+def daily_feed_digest(ticks: DataFrame) -> DataFrame:
+    """Per symbol and bar date: ticks, first and last arrival, last close, and its day-over-day change.
+
+    The last close is that of the day's last-arriving usable tick; the change
+    compares it with the symbol's previous day with ticks.  The day-over-day
+    step runs over the per-day table (one row per symbol and day).
+    """
+    usable = ticks.where(F.col("symbol").isNotNull() & F.col("ts").isNotNull() & F.col("close").isNotNull())
+    per_day = usable.groupBy("symbol", F.to_date("ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("ticks"),
+        F.min("arrived_at").alias("first_arrived_at"),
+        F.max("arrived_at").alias("last_arrived_at"),
+        F.max(F.struct("arrived_at", "partition", "offset", "close"))["close"].alias("last_close"),
+    )
+    previous = F.lag("last_close").over(Window.partitionBy("symbol").orderBy("day"))
+    return per_day.withColumn("change", F.col("last_close") - previous)
+
+
+def watchlist_coverage_daily(watchlist: DataFrame, ticks: DataFrame, curated: DataFrame,
+                             trade_bars: DataFrame) -> DataFrame:
+    """Per watched symbol and day: regular-session minutes covered by the topic, vendor bars and trades.
+
+    Each source is reduced to distinct (symbol, minute) pairs of the regular
+    session before the three daily counts are joined, so the join works on
+    one row per symbol and day.  A day appears when any source has a minute
+    for the symbol; a source without minutes that day counts 0.
+    """
+    from tickflow.functions.parsing import ntz_floor
+    from tickflow.operators.joins import bounded_broadcast, distinct_watchlist
+
+    watched = bounded_broadcast(distinct_watchlist(watchlist))
+
+    def minutes(df: DataFrame, ts_col: str, name: str) -> DataFrame:
+        return (df.where(F.col("symbol").isNotNull() & F.col(ts_col).isNotNull()
+                         & in_regular_session(F.col(ts_col)))
+                .join(watched, "symbol", "left_semi")
+                .select("symbol", ntz_floor(F.col(ts_col), 60).alias("_m"))
+                .distinct()
+                .groupBy("symbol", F.to_date("_m").alias("day"))
+                .agg(F.count(F.lit(1)).alias(name)))
+
+    usable_ticks = ticks.where(F.col("close").isNotNull())
+    counts = (minutes(usable_ticks, "ts", "topic_minutes")
+              .join(minutes(curated, "ts", "vendor_minutes"), ["symbol", "day"], "full_outer")
+              .join(minutes(trade_bars, "bar_ts", "trade_minutes"), ["symbol", "day"], "full_outer"))
+    return counts.select("symbol", "day", *[F.coalesce(F.col(c), F.lit(0)).alias(c)
+                                            for c in ["topic_minutes", "vendor_minutes", "trade_minutes"]])

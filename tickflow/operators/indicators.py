@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from tickflow.operators.order import (
     CARRIED,
     CHUNK,
-    arrival_key,
     hour_chunk,
     with_position_and_previous,
     with_tail_of_previous_chunks,
@@ -146,6 +145,3 @@ def rsi(bars: DataFrame, n: int = 14) -> DataFrame:
     scored = scanned.select("symbol", "bar_ts", value.alias("rsi"))
     return base.select("symbol", "bar_ts").join(scored, ["symbol", "bar_ts"], "left")
 
-
-__all__ = ["minute_returns", "realized_volatility_daily", "top_movers_daily", "bollinger_bands",
-           "return_zscore_anomalies", "ewma_close", "macd", "rsi", "arrival_key"]

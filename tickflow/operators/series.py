@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tickflow.functions.labels import change_color, change_label, price_title, time_label
 from tickflow.operators.order import (
-    CHUNK,
     arrival_key,
     minute_chunk,
     with_position_and_previous,
@@ -143,9 +142,6 @@ def price_move_alerts(series: DataFrame, threshold: float = 0.02) -> DataFrame:
     )
 
 
-__all__ = ["live_series_multi", "live_series_single", "live_board_multi", "symbol_series_arrays",
-           "new_symbols", "late_ticks", "price_move_alerts", "first_symbol", "CHUNK"]
-
 
 def filter_symbol(ticks: DataFrame, symbol: str) -> DataFrame:
     """One symbol's ticks, matched exactly (case, spaces and Unicode matter)."""

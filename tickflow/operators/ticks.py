@@ -15,7 +15,6 @@ from tickflow import DEFAULT_TOPIC
 from tickflow.functions.parsing import utc_date
 from tickflow.functions.payload import parse_payload, payload_columns
 
-MESSAGE_ID = ["partition", "offset"]
 TICK_COLUMNS = ["partition", "offset", "arrived_at", "symbol", "ts", "close"]
 BAR_COLUMNS = ["partition", "offset", "arrived_at", "symbol", "ts",
                "open", "high", "low", "close", "volume"]

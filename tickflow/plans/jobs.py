@@ -300,6 +300,17 @@ def feed_latency_job(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TO
     return feed.feed_latency(inputs.ticks(spark, data_dir, topic))
 
 
+def daily_feed_digest_job(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Per symbol and day: ticks, first and last arrival, last close and its change from the day before."""
+    return feed.daily_feed_digest(inputs.ticks(spark, data_dir, topic))
+
+
+def watchlist_coverage_daily_job(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Per watched symbol and day: session minutes covered by the topic, the vendor bars and the trades."""
+    return feed.watchlist_coverage_daily(inputs.watchlist(spark, data_dir), inputs.ticks(spark, data_dir, topic),
+                                         inputs.curated(spark, data_dir), inputs.minute_bars(spark, data_dir))
+
+
 def stale_symbols_job(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     return feed.stale_symbols(inputs.ticks(spark, data_dir, topic))
 

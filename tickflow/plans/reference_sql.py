@@ -522,3 +522,30 @@ STREAM_MESSAGE_QUARANTINE_SQL = MESSAGE_QUARANTINE_SQL
 STREAM_BARS_UPSERT_SQL = BARS_FROM_MESSAGES_UPSERT_SQL
 STREAM_VENDOR_BARS_CURATE_SQL = VENDOR_BARS_CURATE_SQL
 STREAM_LATE_TICKS_SQL = LATE_TICKS_SQL
+
+DAILY_FEED_DIGEST_SQL = "WITH " + _MESSAGES_CTE + """,
+d AS (
+  SELECT symbol, CAST(ts AS DATE) AS day, count(*) AS ticks, min(arrived_at) AS first_arrived_at,
+         max(arrived_at) AS last_arrived_at, last(close ORDER BY arrived_at, "partition", "offset") AS last_close
+  FROM ticks WHERE symbol IS NOT NULL AND ts IS NOT NULL AND close IS NOT NULL GROUP BY 1, 2
+)
+SELECT *, last_close - lag(last_close) OVER (PARTITION BY symbol ORDER BY day) AS change FROM d
+"""
+
+WATCHLIST_COVERAGE_DAILY_SQL = "WITH " + _MESSAGES_CTE + "," + _RECORDS_CTE + "," + _TRADES_CTE + "," + _MINUTE_BARS + """,
+w AS (SELECT DISTINCT symbol FROM watchlist),
+src AS (
+  SELECT 'topic' AS s, symbol, time_bucket(INTERVAL 1 MINUTE, ts) AS m FROM ticks WHERE close IS NOT NULL AND ts IS NOT NULL
+  UNION ALL SELECT 'vendor', symbol, ts FROM cur
+  UNION ALL SELECT 'trades', symbol, bar_ts FROM mb
+),
+sess AS (
+  SELECT DISTINCT s, symbol, m FROM src
+  WHERE symbol IN (SELECT symbol FROM w) AND CAST(m AS TIME) >= TIME '09:30:00' AND CAST(m AS TIME) < TIME '16:00:00'
+)
+SELECT symbol, CAST(m AS DATE) AS day,
+       count(*) FILTER (WHERE s = 'topic') AS topic_minutes,
+       count(*) FILTER (WHERE s = 'vendor') AS vendor_minutes,
+       count(*) FILTER (WHERE s = 'trades') AS trade_minutes
+FROM sess GROUP BY 1, 2
+"""

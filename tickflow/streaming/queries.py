@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tickflow import DEFAULT_TOPIC
 from tickflow.functions.labels import change_color, change_label
