@@ -1,7 +1,7 @@
 """Command-line runner: ``python -m tickflow <job> --data-dir DIR [--out PATH] [--set name=value ...]``.
 
 Runs one batch or streaming job over a data folder and writes its result as
-Parquet to ``--out`` (or prints the first rows).  ``--set`` passes job
+Parquet to ``--out``, which must not exist yet (or prints the first rows).  ``--set`` passes job
 parameters, such as ``--set topic=stock_prices`` or ``--set symbol=QZV``.
 ``python -m tickflow --list`` lists the jobs.
 """
@@ -52,7 +52,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(args.master, app_name=f"tickflow-{args.job}")
     result = registry[args.job](spark, args.data_dir, **{k: _value(v) for k, v in params.items()})
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(20, truncate=False)
     return 0

@@ -50,10 +50,10 @@ def message_quarantine_job(spark: SparkSession, data_dir: str, topic: str = DEFA
     classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         (classified.where(F.col("reason").isNull()).select(*tick_ops.TICK_COLUMNS)
-         .write.mode("overwrite").parquet(os.path.join(root, "ticks")))
+         .write.mode("errorifexists").parquet(os.path.join(root, "ticks")))
         (classified.where(F.col("reason").isNotNull())
          .select("partition", "offset", "arrived_at", "reason", "raw")
-         .write.mode("overwrite").parquet(os.path.join(root, "quarantine")))
+         .write.mode("errorifexists").parquet(os.path.join(root, "quarantine")))
     finally:
         classified.unpersist()
     return spark.read.parquet(os.path.join(root, "quarantine"))
@@ -137,7 +137,7 @@ def price_move_alerts_job(spark: SparkSession, data_dir: str, topic: str = DEFAU
 def trades_dedup_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the trade tape with each trade_id once as a table; returns that table."""
     path = os.path.join(out_dir or scratch_path(spark, "trades_dedup"), "trades")
-    trade_ops.trades_dedup(inputs.trades(spark, data_dir)).write.mode("overwrite").parquet(path)
+    trade_ops.trades_dedup(inputs.trades(spark, data_dir)).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -191,7 +191,7 @@ def watchlist_missing_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def vendor_bar_quarantine_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write landed bars that fail validation to their own table; returns that table."""
     path = os.path.join(out_dir or scratch_path(spark, "vendor_quarantine"), "quarantine")
-    vendor_ops.vendor_bar_quarantine(inputs.records(spark, data_dir)).write.mode("overwrite").parquet(path)
+    vendor_ops.vendor_bar_quarantine(inputs.records(spark, data_dir)).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -231,7 +231,7 @@ def feed_publish_cycle_job(spark: SparkSession, data_dir: str, topic: str = DEFA
     root = topic_path or scratch_path(spark, "feed_cycle")
     messages = vendor_ops.feed_cycle_messages(watchlist, bars)
     publish(messages, FileTopic(os.path.join(root, "topic"), topic))
-    vendor_ops.feed_status(watchlist, bars).write.mode("overwrite").parquet(os.path.join(root, "status"))
+    vendor_ops.feed_status(watchlist, bars).write.mode("errorifexists").parquet(os.path.join(root, "status"))
     return messages
 
 
@@ -325,7 +325,7 @@ def publish_minute_bars_job(spark: SparkSession, data_dir: str, topic: str = DEF
     root = topic_path or scratch_path(spark, "minute_bar_messages")
     messages = feed.publish_minute_bars(inputs.minute_bars(spark, data_dir))
     staged = os.path.join(root, "staged")
-    messages.write.mode("overwrite").parquet(staged)
+    messages.write.mode("errorifexists").parquet(staged)
     written = spark.read.parquet(staged)
     publish(written.select("key", "value"), FileTopic(os.path.join(root, "topic"), topic))
     return written

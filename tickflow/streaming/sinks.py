@@ -24,7 +24,11 @@ BATCH_COLUMN = "_batch"
 
 
 class BatchFolderSink:
-    """Rows of micro-batch ``n`` live in ``<path>/_batch=<n>``; replays overwrite the folder."""
+    """Rows of micro-batch ``n`` live in ``<path>/_batch=<n>``; replays overwrite the folder.
+
+    The sink only ever replaces a ``_batch=<n>`` folder it wrote itself for
+    that same batch number; nothing else under ``path`` is touched.
+    """
 
     def __init__(self, path: str):
         self.path = path
