@@ -167,3 +167,17 @@ def test_live_series_resumes_after_stop_without_loss_or_repeat(spark, sf_small,
     expected = series.live_series_multi(
         tick_ops.parse_ticks(read_messages(spark, table_path(sf_small, "messages")))).toPandas()
     assert_same_rows(actual, expected, ["partition", "offset"])
+
+
+def test_single_series_stream_equals_batch(spark, sf_small, messages_table):
+    run = _run_dir()
+    landing = _land(messages_table, ["timestamp", "partition", "offset"], os.path.join(run, "topic"))
+    path = os.path.join(run, "series")
+    q.start_live_series(topic_file_stream(spark, landing, max_files_per_trigger=1), path,
+                        os.path.join(run, "state"), os.path.join(run, "cp"), by_symbol=False)
+    actual = BatchFolderSink(path).read(spark).drop("_batch").toPandas()
+    expected = series.live_series_single(
+        tick_ops.parse_ticks(read_messages(spark, table_path(sf_small, "messages")))).toPandas()
+    cols = ["partition", "offset", "arrived_at", "ts", "close", "position", "time_label",
+            "price_change", "color", "change_label"]
+    assert_same_rows(actual, expected, ["partition", "offset"], columns=cols)
