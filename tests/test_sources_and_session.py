@@ -61,3 +61,17 @@ def test_console_sink_prints_changed_windows(spark, capfd):
     query.processAllAvailable()
     query.stop()
     assert query.lastProgress["numInputRows"] == len(fixtures.TICKS_SMALL)
+
+
+def test_changelog_compaction_keeps_content(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "t")
+    table = KeyedChangelog(path, ["k"], winner=lambda: F.col("v"))
+    table.append(spark.createDataFrame([(1, 5), (2, 1)], "k int, v int"))
+    table.append(spark.createDataFrame([(1, 3), (2, 4), (3, 0)], "k int, v int"))
+    before = sorted(map(tuple, table.read(spark).collect()))
+    snapshot = table.compact(spark)
+    assert snapshot == 2
+    assert sorted(map(tuple, table.read(spark).collect())) == before
+    table.append(spark.createDataFrame([(3, 9)], "k int, v int"))
+    assert sorted(map(tuple, table.read(spark).collect())) == [(1, 5), (2, 4), (3, 9)]
+    assert sorted(map(tuple, table.read(spark, before_batch=1).collect())) == [(1, 5), (2, 1)]

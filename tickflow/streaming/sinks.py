@@ -86,18 +86,58 @@ class KeyedChangelog(BatchFolderSink):
         self.keys = keys
         self.winner = winner or (lambda: F.col(BATCH_COLUMN))
 
+    SNAPSHOT_MARKER = "_snapshot"
+
+    def _snapshot_id(self, spark: SparkSession) -> int | None:
+        hadoop_path, fs = self._fs(spark)
+        marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(hadoop_path, self.SNAPSHOT_MARKER)
+        if not fs.exists(marker):
+            return None
+        stream = fs.open(marker)
+        try:
+            reader = spark.sparkContext._jvm.java.io.BufferedReader(
+                spark.sparkContext._jvm.java.io.InputStreamReader(stream))
+            return int(reader.readLine().strip())
+        finally:
+            stream.close()
+
     def read(self, spark: SparkSession, schema: str | None = None,
              before_batch: int | None = None) -> DataFrame:
-        """Current rows; with ``before_batch``, as they stood before that micro-batch."""
+        """Current rows; with ``before_batch``, as they stood before that micro-batch.
+
+        Reading starts at the latest snapshot written by :meth:`compact`.
+        """
         log = super().read(spark, schema)
         if BATCH_COLUMN not in log.columns:
             log = log.withColumn(BATCH_COLUMN, F.lit(0))
+        snapshot = self._snapshot_id(spark) if self.exists(spark) else None
+        if snapshot is not None and (before_batch is None or snapshot < before_batch):
+            log = log.where(F.col(BATCH_COLUMN) >= snapshot)
         if before_batch is not None:
             log = log.where(F.col(BATCH_COLUMN) < before_batch)
         newest_first = Window.partitionBy(*self.keys).orderBy(self.winner().desc(), F.col(BATCH_COLUMN).desc())
         return (log.withColumn("_rank", F.row_number().over(newest_first))
                 .where(F.col("_rank") == 1).drop("_rank", BATCH_COLUMN))
 
+    def compact(self, spark: SparkSession) -> int:
+        """Fold the log into one snapshot batch so later reads skip the older batches.
+
+        The snapshot holds the current winner of every key as a new batch;
+        a marker file records its number.  Run it between micro-batches (or
+        from the same ``foreachBatch``), not concurrently with a writer.
+        Older batch folders stay in place until an operator removes them.
+        """
+        current = self.read(spark)
+        snapshot = self.append(current)
+        hadoop_path, fs = self._fs(spark)
+        marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(hadoop_path, self.SNAPSHOT_MARKER)
+        out = fs.create(marker, True)
+        try:
+            out.write(bytearray(f"{snapshot}\n".encode()))
+        finally:
+            out.close()
+        return snapshot
+
 
 def run_query(writer, checkpoint: str, trigger: dict | None = None, timeout_s: float | None = None):
     """Start a configured ``DataStreamWriter`` and wait for it to finish.
