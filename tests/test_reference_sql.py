@@ -1,7 +1,13 @@
-"""Each batch job against its reference SQL on the sf0.01 tables."""
+"""Each batch job against its reference SQL on the sf0.01 tables and on the odd tables.
+
+The odd tables are a small copy with extra nulls, repeated rows and repeated
+keys, so every job also meets its edge cases there.
+"""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from tickflow.plans import jobs
@@ -65,3 +71,18 @@ def test_job_matches_reference_sql(spark, sf_small, name, job, sql, keys):
     expected = duckdb_result(sql, sf_small)
     actual = job(spark, sf_small).toPandas()
     assert_same_rows(actual, expected, keys, rel=1e-9, abs_=1e-9)
+
+
+@pytest.fixture(scope="session")
+def odd_dir(data_root) -> str:
+    path = os.path.join(data_root, "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables beside the scale folders")
+    return path
+
+
+@pytest.mark.parametrize("name,job,sql,keys", CASES, ids=[c[0] for c in CASES])
+def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name, job, sql, keys):
+    expected = duckdb_result(sql, odd_dir)
+    actual = job(spark, odd_dir).toPandas()
+    assert_same_rows(actual, expected, keys, rel=1e-9, abs_=1e-9)
