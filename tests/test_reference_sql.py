@@ -53,6 +53,7 @@ CASES = [
     ("feed_latency", jobs.feed_latency_job, ref.FEED_LATENCY_SQL, ["symbol", "day"]),
     ("daily_feed_digest", jobs.daily_feed_digest_job, ref.DAILY_FEED_DIGEST_SQL, ["symbol", "day"]),
     ("watchlist_coverage_daily", jobs.watchlist_coverage_daily_job, ref.WATCHLIST_COVERAGE_DAILY_SQL, ["symbol", "day"]),
+    ("feed_gap_alerts", jobs.feed_gap_alerts_job, ref.FEED_GAP_ALERTS_SQL, ["symbol", "gap_start"]),
     ("stale_symbols", jobs.stale_symbols_job, ref.STALE_SYMBOLS_SQL, ["symbol", "gap_start"]),
     ("minute_returns", jobs.minute_returns_job, ref.MINUTE_RETURNS_SQL, ["symbol", "bar_ts"]),
     ("realized_volatility_daily", jobs.realized_volatility_daily_job, ref.REALIZED_VOLATILITY_DAILY_SQL, ["symbol", "day"]),

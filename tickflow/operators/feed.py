@@ -105,3 +105,52 @@ def watchlist_coverage_daily(watchlist: DataFrame, ticks: DataFrame, curated: Da
               .join(minutes(trade_bars, "bar_ts", "trade_minutes"), ["symbol", "day"], "full_outer"))
     return counts.select("symbol", "day", *[F.coalesce(F.col(c), F.lit(0)).alias(c)
                                             for c in ["topic_minutes", "vendor_minutes", "trade_minutes"]])
+
+
+def feed_gap_alerts(watchlist: DataFrame, ticks: DataFrame, trades: DataFrame,
+                    min_missed_minutes: int = 5) -> DataFrame:
+    """Runs of regular-session minutes in which a watched symbol traded but the topic sent no bar.
+
+    A minute is covered by the trades when the symbol has a priced trade in
+    it, and by the topic when a usable tick (symbol, bar time and close
+    present) has a bar time in it.  Taking the trade-covered minutes of a
+    symbol and day in time order, a run is a maximal stretch of them that the
+    topic misses; runs of more than ``min_missed_minutes`` minutes become
+    alert rows (gap_start is the first missed minute, gap_end the end of the
+    last one).
+
+    Each source is first reduced to distinct (symbol, minute) pairs with
+    partial aggregation; the run window then works per (symbol, day), which
+    holds at most one session's 390 minutes however skewed the symbols are.
+    """
+    from tickflow.functions.parsing import ntz_floor
+    from tickflow.operators.joins import bounded_broadcast, distinct_watchlist
+
+    watched = bounded_broadcast(distinct_watchlist(watchlist))
+
+    def minutes(df: DataFrame, ts_col: str, traded: int) -> DataFrame:
+        return (df.where(F.col("symbol").isNotNull() & F.col(ts_col).isNotNull()
+                         & in_regular_session(F.col(ts_col)))
+                .join(watched, "symbol", "left_semi")
+                .select("symbol", ntz_floor(F.col(ts_col), 60).alias("minute_ts"),
+                        F.lit(traded).alias("_traded"), F.lit(1 - traded).alias("_sent")))
+
+    covered = (minutes(trades.where(F.col("price").isNotNull()), "ts", 1)
+               .unionByName(minutes(ticks.where(F.col("close").isNotNull()), "ts", 0))
+               .groupBy("symbol", "minute_ts")
+               .agg(F.max("_traded").alias("_traded"), F.max("_sent").alias("_sent"))
+               .where(F.col("_traded") == 1)
+               .withColumn("day", F.to_date("minute_ts")))
+    sent_so_far = F.sum("_sent").over(
+        Window.partitionBy("symbol", "day").orderBy("minute_ts")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    runs = (covered.withColumn("_run", sent_so_far)
+            .where(F.col("_sent") == 0)
+            .groupBy("symbol", "day", "_run")
+            .agg(F.min("minute_ts").alias("gap_start"),
+                 F.max("minute_ts").alias("_last"),
+                 F.count(F.lit(1)).alias("missed_minutes")))
+    return (runs.where(F.col("missed_minutes") > min_missed_minutes)
+            .select("symbol", "day", "gap_start",
+                    (F.col("_last") + F.expr("INTERVAL 60 SECONDS")).alias("gap_end"),
+                    "missed_minutes"))

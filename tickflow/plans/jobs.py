@@ -311,6 +311,12 @@ def watchlist_coverage_daily_job(spark: SparkSession, data_dir: str, topic: str
                                          inputs.curated(spark, data_dir), inputs.minute_bars(spark, data_dir))
 
 
+def feed_gap_alerts_job(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Alert rows for runs of more than five traded session minutes that the topic missed."""
+    return feed.feed_gap_alerts(inputs.watchlist(spark, data_dir), inputs.ticks(spark, data_dir, topic),
+                                inputs.trades(spark, data_dir))
+
+
 def stale_symbols_job(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     return feed.stale_symbols(inputs.ticks(spark, data_dir, topic))
 

@@ -549,3 +549,31 @@ SELECT symbol, CAST(m AS DATE) AS day,
        count(*) FILTER (WHERE s = 'trades') AS trade_minutes
 FROM sess GROUP BY 1, 2
 """
+
+FEED_GAP_ALERTS_SQL = "WITH " + _MESSAGES_CTE + """,
+w AS (SELECT DISTINCT symbol FROM watchlist WHERE symbol IS NOT NULL),
+src AS (
+  SELECT symbol, time_bucket(INTERVAL 1 MINUTE, ts) AS m, 1 AS traded, 0 AS sent
+  FROM trades WHERE price IS NOT NULL AND ts IS NOT NULL
+  UNION ALL
+  SELECT symbol, time_bucket(INTERVAL 1 MINUTE, ts), 0, 1
+  FROM ticks WHERE close IS NOT NULL AND ts IS NOT NULL
+),
+cov AS (
+  SELECT symbol, m, max(traded) AS traded, max(sent) AS sent FROM src
+  WHERE symbol IN (SELECT symbol FROM w)
+    AND CAST(m AS TIME) >= TIME '09:30:00' AND CAST(m AS TIME) < TIME '16:00:00'
+  GROUP BY 1, 2
+),
+seq AS (
+  SELECT symbol, CAST(m AS DATE) AS day, m, sent,
+         row_number() OVER (PARTITION BY symbol, CAST(m AS DATE) ORDER BY m) AS i
+  FROM cov WHERE traded = 1
+),
+missed AS (
+  SELECT *, i - row_number() OVER (PARTITION BY symbol, day ORDER BY m) AS island
+  FROM seq WHERE sent = 0
+)
+SELECT symbol, day, min(m) AS gap_start, max(m) + INTERVAL 1 MINUTE AS gap_end, count(*) AS missed_minutes
+FROM missed GROUP BY symbol, day, island HAVING count(*) > 5
+"""
