@@ -20,6 +20,7 @@ from tickflow.operators.order import (
     with_tail_of_previous_chunks,
 )
 from tickflow.operators.recurrence import ewm_scan, ewm_scans
+from tickflow.session import checkpoint_root
 
 
 def _day_chunk(ts_col: str) -> F.Column:
@@ -124,7 +125,11 @@ def macd(bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> Da
 def rsi(bars: DataFrame, n: int = 14) -> DataFrame:
     """Wilder's relative strength index over ``n`` changes of close; NULL for the first ``n`` bars."""
     base = bars.select("symbol", "bar_ts", "close")
-    seq = with_position_and_previous(base, ["symbol"], "bar_ts", ["close"], _day_chunk("bar_ts")).drop(CHUNK)
+    # Seeds, the smoothed tail and the output rows all read the positioned
+    # bars; checkpoint them once instead of repeating the ordered scan.
+    checkpoint_root(bars.sparkSession)
+    seq = with_position_and_previous(base, ["symbol"], "bar_ts", ["close"],
+                                     _day_chunk("bar_ts")).drop(CHUNK).checkpoint()
     change = F.col("close") - F.col("prev_close")
     seq = (seq.withColumn("_gain", F.greatest(change, F.lit(0.0)))
            .withColumn("_loss", F.greatest(-change, F.lit(0.0))))
@@ -143,5 +148,5 @@ def rsi(bars: DataFrame, n: int = 14) -> DataFrame:
              .when(l == 0, F.lit(100.0))
              .otherwise(F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + g / l)))
     scored = scanned.select("symbol", "bar_ts", value.alias("rsi"))
-    return base.select("symbol", "bar_ts").join(scored, ["symbol", "bar_ts"], "left")
+    return seq.select("symbol", "bar_ts").join(scored, ["symbol", "bar_ts"], "left")
 

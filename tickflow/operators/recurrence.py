@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickflow.operators.order import CHUNK
-from tickflow.session import ship_package_code
+from tickflow.session import checkpoint_root, ship_package_code
 
 
 def segmented_linear_scan(mult: np.ndarray, add: np.ndarray) -> np.ndarray:
@@ -121,7 +121,8 @@ def ewm_scans(df: DataFrame, keys: list[str], order_cols: list[str], chunk: F.Co
     the first value) and then follows e_t = alpha * x_t + (1 - alpha) * e_(t-1).
     Values must not be NULL.  ``chunk`` is a column monotone in the order
     (such as the hour or day of the order time) that bounds how many rows one
-    task scans.
+    task scans.  The locally scanned rows are checkpointed (an eager write to
+    ``spark.checkpoint.dir``).
     """
     ship_package_code()
     inits = inits or {}
@@ -132,7 +133,11 @@ def ewm_scans(df: DataFrame, keys: list[str], order_cols: list[str], chunk: F.Co
         staged.schema.fields + [T.StructField("_i", T.LongType())]
         + [T.StructField(f"_local{n}", T.DoubleType()) for n in range(len(specs))])
     sorted_parts = staged.repartition(*keys, CHUNK).sortWithinPartitions(*keys, CHUNK, *order_cols)
-    local = sorted_parts.mapInPandas(_local_scan(keys, specs), local_schema)
+    # The local scans feed both the per-chunk summaries and the final rows;
+    # checkpointing them to the shared folder runs the Python scan once and
+    # survives the loss of an executor.
+    checkpoint_root(df.sparkSession)
+    local = sorted_parts.mapInPandas(_local_scan(keys, specs), local_schema).checkpoint()
 
     summary_aggs = [F.count(F.lit(1)).alias("_len")]
     for n, (value, _, _) in enumerate(specs):
