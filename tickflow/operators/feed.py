@@ -151,6 +151,6 @@ def feed_gap_alerts(watchlist: DataFrame, ticks: DataFrame, trades: DataFrame,
                  F.max("minute_ts").alias("_last"),
                  F.count(F.lit(1)).alias("missed_minutes")))
     return (runs.where(F.col("missed_minutes") > min_missed_minutes)
-            .select("symbol", "day", "gap_start",
+            .select("symbol", "gap_start",
                     (F.col("_last") + F.expr("INTERVAL 60 SECONDS")).alias("gap_end"),
-                    "missed_minutes"))
+                    "day", "missed_minutes"))

@@ -574,6 +574,6 @@ missed AS (
   SELECT *, i - row_number() OVER (PARTITION BY symbol, day ORDER BY m) AS island
   FROM seq WHERE sent = 0
 )
-SELECT symbol, day, min(m) AS gap_start, max(m) + INTERVAL 1 MINUTE AS gap_end, count(*) AS missed_minutes
+SELECT symbol, min(m) AS gap_start, max(m) + INTERVAL 1 MINUTE AS gap_end, day, count(*) AS missed_minutes
 FROM missed GROUP BY symbol, day, island HAVING count(*) > 5
 """
