@@ -63,3 +63,15 @@ def test_partitioned_bar_history_prunes_dates(spark, sf_small, tmp_path):
     full = vendor.bar_records(read_vendor_bars(spark, table_path(sf_small, "vendor_bars")),
                               ["QZV"], dt.date(2025, 3, 10), dt.date(2025, 3, 11))
     assert sorted(r.row_id for r in chosen.collect()) == sorted(r.row_id for r in full.collect())
+
+
+def test_feed_gap_alerts_prunes_scans_and_broadcasts_only_the_watchlist(spark, sf_small):
+    plan = _plan(jobs.feed_gap_alerts_job(spark, sf_small))
+    assert "ReadSchema: struct<symbol:string,ts:timestamp_ntz,price:double>" in plan
+    assert "PushedFilters: [IsNotNull(price), IsNotNull(symbol), IsNotNull(ts)]" in plan
+    assert "SortAggregate" not in plan and "Python" not in plan
+    # The only broadcast sides are the deduplicated watchlist (one per source).
+    assert plan.count("BroadcastExchange") == 2
+    for line in plan.splitlines():
+        if line.strip().startswith("+- Window") or line.strip().startswith("Window ["):
+            assert "symbol" in line and "day" in line, line
