@@ -115,9 +115,9 @@ def feed_gap_alerts(watchlist: DataFrame, ticks: DataFrame, trades: DataFrame,
     it, and by the topic when a usable tick (symbol, bar time and close
     present) has a bar time in it.  Taking the trade-covered minutes of a
     symbol and day in time order, a run is a maximal stretch of them that the
-    topic misses; runs of more than ``min_missed_minutes`` minutes become
-    alert rows (gap_start is the first missed minute, gap_end the end of the
-    last one).
+    topic misses (minutes without trades neither count nor break a run); runs
+    of more than ``min_missed_minutes`` minutes become alert rows (gap_start
+    is the first missed minute, gap_end the end of the last one).
 
     Each source is first reduced to distinct (symbol, minute) pairs with
     partial aggregation; the run window then works per (symbol, day), which
