@@ -77,13 +77,15 @@ def daily_feed_digest(ticks: DataFrame) -> DataFrame:
 
 
 def watchlist_coverage_daily(watchlist: DataFrame, ticks: DataFrame, curated: DataFrame,
-                             trade_bars: DataFrame) -> DataFrame:
+                             trades: DataFrame) -> DataFrame:
     """Per watched symbol and day: regular-session minutes covered by the topic, vendor bars and trades.
 
     Each source is reduced to distinct (symbol, minute) pairs of the regular
     session before the three daily counts are joined, so the join works on
     one row per symbol and day.  A day appears when any source has a minute
-    for the symbol; a source without minutes that day counts 0.
+    for the symbol; a source without minutes that day counts 0.  A trade
+    minute is one with a priced trade (the minutes of the trade bars); it is
+    taken from the tape directly, as repeated trade rows cannot change it.
     """
     from tickflow.functions.parsing import ntz_floor
     from tickflow.operators.joins import bounded_broadcast, distinct_watchlist
@@ -102,7 +104,8 @@ def watchlist_coverage_daily(watchlist: DataFrame, ticks: DataFrame, curated: Da
     usable_ticks = ticks.where(F.col("close").isNotNull())
     counts = (minutes(usable_ticks, "ts", "topic_minutes")
               .join(minutes(curated, "ts", "vendor_minutes"), ["symbol", "day"], "full_outer")
-              .join(minutes(trade_bars, "bar_ts", "trade_minutes"), ["symbol", "day"], "full_outer"))
+              .join(minutes(trades.where(F.col("price").isNotNull()), "ts", "trade_minutes"),
+                    ["symbol", "day"], "full_outer"))
     return counts.select("symbol", "day", *[F.coalesce(F.col(c), F.lit(0)).alias(c)
                                             for c in ["topic_minutes", "vendor_minutes", "trade_minutes"]])
 

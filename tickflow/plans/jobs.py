@@ -308,7 +308,7 @@ def daily_feed_digest_job(spark: SparkSession, data_dir: str, topic: str = DEFAU
 def watchlist_coverage_daily_job(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Per watched symbol and day: session minutes covered by the topic, the vendor bars and the trades."""
     return feed.watchlist_coverage_daily(inputs.watchlist(spark, data_dir), inputs.ticks(spark, data_dir, topic),
-                                         inputs.curated(spark, data_dir), inputs.minute_bars(spark, data_dir))
+                                         inputs.curated(spark, data_dir), inputs.trades(spark, data_dir))
 
 
 def feed_gap_alerts_job(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
