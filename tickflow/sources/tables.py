@@ -80,16 +80,19 @@ def read_watchlist(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
     return _read(spark, path, WATCHLIST_SCHEMA, fmt)
 
 
+# Scans of at most this many splits may be spread: a split holds at most 128 MB by default.
+FEW_SPLITS = 4
+
+
 def spread_over_cores(df: DataFrame) -> DataFrame:
-    """Give a CPU-heavy scan at least one task per core.
+    """Give a CPU-heavy scan of a small table at least one task per core.
 
     A Parquet file is split by row groups, so a small table kept in one file
-    may scan as a single task.  When a batch scan has fewer partitions than
-    the cluster's default parallelism, its rows are spread round-robin before
-    the expensive work; a large table (many files or row groups) already has
-    more splits than cores and is returned unchanged.
+    may scan as a single task.  Such a scan of a few splits is spread round-robin
+    before the expensive work.  Anything larger is returned unchanged, however many
+    cores there are, so this never shuffles more than some hundred megabytes.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    splits = df.rdd.getNumPartitions()
+    if splits <= FEW_SPLITS and splits < df.sparkSession.sparkContext.defaultParallelism:
+        return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
     return df
