@@ -89,7 +89,8 @@ def test_kmeans_assignments_are_a_fixed_point(spark, sf_small):
 def test_direction_model_beats_chance_on_held_out_days(spark, sf_small):
     got = jobs.next_minute_direction_model_job(spark, sf_small).toPandas()
     assert set(got.split) == {"train", "test"}
-    test = got[got.split == "test"]
+    assert got.label.isna().any(), "the newest bars are scored too"
+    test = got[(got.split == "test") & got.label.notna()]
     assert set(test.prediction.unique()) <= {0, 1}
     assert ((got.p_up >= 0) & (got.p_up <= 1)).all()
     accuracy = (test.prediction == test.label).mean()

@@ -56,8 +56,9 @@ def direction_features(bars: DataFrame, returns: DataFrame, lags: int = 3) -> Da
     """Per minute bar: the last ``lags`` log returns, log volume and the next return's sign.
 
     Features look back within the same (symbol, day); the label is whether
-    the next bar's return is positive.  A (symbol, day) holds at most 1,440
-    bars, so these windows are bounded.
+    the next bar's return is positive, and null for the newest bar of a day, whose
+    next return is what a user wants predicted.  A (symbol, day) holds at most
+    1,440 bars, so these windows are bounded.
     """
     w = Window.partitionBy("symbol", F.to_date("bar_ts")).orderBy("bar_ts")
     joined = returns.join(bars.select("symbol", "bar_ts", "volume"), ["symbol", "bar_ts"], "inner")
@@ -68,8 +69,7 @@ def direction_features(bars: DataFrame, returns: DataFrame, lags: int = 3) -> Da
         F.lead("log_return", 1).over(w).alias("_next"),
     )
     cols = [f"ret_{i}" for i in range(lags)]
-    return (feats.where(F.col("_next").isNotNull() & F.col("_next").__ne__(0))
-            .dropna(subset=cols)
+    return (feats.dropna(subset=cols)
             .withColumn("label", (F.col("_next") > 0).cast("double"))
             .drop("_next"))
 
@@ -92,7 +92,7 @@ def next_minute_direction_model(features: DataFrame, train_fraction: float = 0.8
         "split", F.when(F.col("_q") <= train_fraction, F.lit("train")).otherwise(F.lit("test")))
     assembler = VectorAssembler(inputCols=cols, outputCol="_features")
     lr = LogisticRegression(featuresCol="_features", labelCol="label", maxIter=50, regParam=0.01)
-    model = Pipeline(stages=[assembler, lr]).fit(split.where(F.col("split") == "train"))
+    model = Pipeline(stages=[assembler, lr]).fit(split.where("split = 'train' AND label IS NOT NULL"))
     scored = model.transform(split)
     return scored.select("symbol", "bar_ts", "split", F.col("label").cast("int").alias("label"),
                          F.col("prediction").cast("int").alias("prediction"),

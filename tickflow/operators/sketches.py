@@ -14,9 +14,9 @@ from tickflow.operators.trades import trades_dedup
 
 # Rank accuracy of the quantile summaries: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
-# HLL sketch size (log2 of buckets): about 1.6 percent standard error, exact
+# HLL sketch size (log2 of buckets): about 0.6 percent standard error, exact
 # for small counts, where the sketch still lists the hashed items themselves.
-HLL_LG_K = 12
+HLL_LG_K = 15
 
 
 def approx_distinct_symbols_daily(ticks: DataFrame) -> DataFrame:

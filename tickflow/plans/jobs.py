@@ -200,13 +200,13 @@ def vendor_bars_curate_job(spark: SparkSession, data_dir: str, table: str | None
 
     Per (symbol, ts) the valid row with the greatest row_id wins, so running
     again over the same or overlapping files leaves the content unchanged;
-    invalid rows are written to ``<table>_quarantine``.
+    invalid rows are upserted into ``<table>_quarantine`` by row_id.
     """
-    from tickflow.streaming.queries import curated_bar_table
+    from tickflow.streaming.queries import curated_bar_table, rejected_bar_table
 
     target = table or os.path.join(scratch_path(spark, "curated"), "bars")
     records = inputs.records(spark, data_dir)
-    BatchFolderSink(f"{target}_quarantine").append(vendor_ops.vendor_bar_quarantine(records))
+    rejected_bar_table(f"{target}_quarantine").append(vendor_ops.vendor_bar_quarantine(records))
     curated = curated_bar_table(target)
     curated.append(vendor_ops.vendor_bars_curate(records))
     return curated.read(spark)
@@ -216,22 +216,29 @@ def feed_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return vendor_ops.feed_status(inputs.watchlist(spark, data_dir), inputs.vendor_bars(spark, data_dir))
 
 
+def _staged(messages: DataFrame, name: str) -> DataFrame:
+    """``messages`` written once to a new scratch folder: what is published is what the job returns."""
+    path = scratch_path(messages.sparkSession, name)
+    messages.write.parquet(path)
+    return messages.sparkSession.read.parquet(path)
+
+
 def feed_publish_cycle_job(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC,
                            watchlist_path: str | None = None, topic_path: str | None = None) -> DataFrame:
     """One feed cycle: publish each watched symbol's newest readable bar and record every outcome.
 
     The messages are appended to the file-backed topic at ``topic_path``
     (default: a new folder below the checkpoint root) and the per-symbol
-    outcomes are written next to it as ``status``.  Returns the published
-    messages.
+    outcomes of this cycle to ``status`` next to it, so the job can run again and
+    again on one topic.  Returns the published messages.
     """
     watchlist = (read_watchlist(spark, watchlist_path) if watchlist_path
                  else inputs.watchlist(spark, data_dir))
     bars = inputs.vendor_bars(spark, data_dir)
     root = topic_path or scratch_path(spark, "feed_cycle")
-    messages = vendor_ops.feed_cycle_messages(watchlist, bars)
+    messages = _staged(vendor_ops.feed_cycle_messages(watchlist, bars), "feed_messages")
     publish(messages, FileTopic(os.path.join(root, "topic"), topic))
-    vendor_ops.feed_status(watchlist, bars).write.mode("errorifexists").parquet(os.path.join(root, "status"))
+    BatchFolderSink(os.path.join(root, "status")).append(vendor_ops.feed_status(watchlist, bars))
     return messages
 
 
@@ -241,7 +248,7 @@ def feed_publish_single_job(spark: SparkSession, data_dir: str, symbol: str | No
     watchlist = inputs.watchlist(spark, data_dir)
     chosen = (watchlist.where(F.col("position") == 1).select("symbol") if symbol is None
               else spark.createDataFrame([(symbol,)], "symbol string"))
-    messages = vendor_ops.feed_cycle_messages(chosen, inputs.vendor_bars(spark, data_dir))
+    messages = _staged(vendor_ops.feed_cycle_messages(chosen, inputs.vendor_bars(spark, data_dir)), "feed_messages")
     publish(messages, FileTopic(os.path.join(topic_path or scratch_path(spark, "feed_single"), "topic"), topic))
     return messages
 
@@ -329,10 +336,7 @@ def publish_minute_bars_job(spark: SparkSession, data_dir: str, topic: str = DEF
     the returned result read the same rows without rebuilding them.
     """
     root = topic_path or scratch_path(spark, "minute_bar_messages")
-    messages = feed.publish_minute_bars(inputs.minute_bars(spark, data_dir))
-    staged = os.path.join(root, "staged")
-    messages.write.mode("errorifexists").parquet(staged)
-    written = spark.read.parquet(staged)
+    written = _staged(feed.publish_minute_bars(inputs.minute_bars(spark, data_dir)), "staged_minute_bars")
     publish(written.select("key", "value"), FileTopic(os.path.join(root, "topic"), topic))
     return written
 

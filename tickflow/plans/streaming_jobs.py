@@ -21,9 +21,6 @@ from tickflow.streaming import queries as q
 from tickflow.streaming.sinks import BatchFolderSink, KeyedChangelog
 from tickflow.streaming.sources import topic_file_stream, trade_file_stream, vendor_bar_file_stream
 
-# Streams in these jobs wait at most this long for their input to be consumed.
-RUN_TIMEOUT_S = 3600
-
 
 def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
     root = scratch_path(spark, name)
@@ -36,7 +33,7 @@ def _messages(spark: SparkSession, data_dir: str, max_files: int | None = None)
 
 def stream_window_avg_job(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     table, checkpoint = _folders(spark, "stream_window_avg")
-    q.start_window_avg(_messages(spark, data_dir), table, checkpoint, topic, timeout_s=RUN_TIMEOUT_S)
+    q.start_window_avg(_messages(spark, data_dir), table, checkpoint, topic)
     return KeyedChangelog(table, ["symbol", "window_start"]).read(
         spark, "symbol string, window_start timestamp_ntz, window_end timestamp_ntz, moving_avg_close double")
 
@@ -44,64 +41,59 @@ def stream_window_avg_job(spark: SparkSession, data_dir: str, topic: str = DEFAU
 def stream_window_avg_watermark_job(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC,
                                     watermark: str = "10 minutes") -> DataFrame:
     table, checkpoint = _folders(spark, "stream_window_avg_watermark")
-    q.start_window_avg(_messages(spark, data_dir), table, checkpoint, topic, watermark=watermark,
-                       timeout_s=RUN_TIMEOUT_S)
+    q.start_window_avg(_messages(spark, data_dir), table, checkpoint, topic, watermark=watermark)
     return KeyedChangelog(table, ["symbol", "window_start"]).read(
         spark, "symbol string, window_start timestamp_ntz, window_end timestamp_ntz, moving_avg_close double")
 
 
 def stream_sliding_window_avg_job(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     table, checkpoint = _folders(spark, "stream_sliding_window_avg")
-    q.start_sliding_window_avg(_messages(spark, data_dir), table, checkpoint, topic, timeout_s=RUN_TIMEOUT_S)
+    q.start_sliding_window_avg(_messages(spark, data_dir), table, checkpoint, topic)
     return KeyedChangelog(table, ["symbol", "window_start"]).read(
         spark, "symbol string, window_start timestamp_ntz, window_end timestamp_ntz, avg_close double")
 
 
 def stream_feed_latency_job(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     table, checkpoint = _folders(spark, "stream_feed_latency")
-    q.start_feed_latency(_messages(spark, data_dir), table, checkpoint, topic, timeout_s=RUN_TIMEOUT_S)
+    q.start_feed_latency(_messages(spark, data_dir), table, checkpoint, topic)
     return KeyedChangelog(table, ["symbol", "day"]).read(spark)
 
 
 def stream_approx_active_symbols_job(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     table, checkpoint = _folders(spark, "stream_approx_active_symbols")
-    q.start_approx_active_symbols(_messages(spark, data_dir), table, checkpoint, topic, timeout_s=RUN_TIMEOUT_S)
+    q.start_approx_active_symbols(_messages(spark, data_dir), table, checkpoint, topic)
     return KeyedChangelog(table, ["window_start"]).read(spark)
 
 
 def stream_vwap_window_job(spark: SparkSession, data_dir: str) -> DataFrame:
     table, checkpoint = _folders(spark, "stream_vwap_window")
-    q.start_vwap_window(trade_file_stream(spark, table_path(data_dir, "trades")), table, checkpoint,
-                        timeout_s=RUN_TIMEOUT_S)
+    q.start_vwap_window(trade_file_stream(spark, table_path(data_dir, "trades")), table, checkpoint)
     return KeyedChangelog(table, ["symbol", "window_start"]).read(spark)
 
 
 def stream_minute_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
     table, checkpoint = _folders(spark, "stream_minute_bars")
-    q.start_minute_bars(trade_file_stream(spark, table_path(data_dir, "trades")), table, checkpoint,
-                        timeout_s=RUN_TIMEOUT_S)
+    q.start_minute_bars(trade_file_stream(spark, table_path(data_dir, "trades")), table, checkpoint)
     return KeyedChangelog(table, ["symbol", "bar_ts"]).read(spark)
 
 
 def stream_trades_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     path, checkpoint = _folders(spark, "stream_trades_dedup")
-    q.start_trades_dedup(trade_file_stream(spark, table_path(data_dir, "trades")), path, checkpoint,
-                         timeout_s=RUN_TIMEOUT_S)
+    q.start_trades_dedup(trade_file_stream(spark, table_path(data_dir, "trades")), path, checkpoint)
     return spark.read.parquet(path)
 
 
 def stream_message_quarantine_job(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     root = scratch_path(spark, "stream_message_quarantine")
     ticks, bad = os.path.join(root, "ticks"), os.path.join(root, "quarantine")
-    q.start_message_quarantine(_messages(spark, data_dir), ticks, bad, os.path.join(root, "checkpoint"), topic,
-                               timeout_s=RUN_TIMEOUT_S)
+    q.start_message_quarantine(_messages(spark, data_dir), ticks, bad, os.path.join(root, "checkpoint"), topic)
     return BatchFolderSink(bad).read(
         spark, "partition int, offset bigint, arrived_at timestamp, reason string, raw string").drop("_batch")
 
 
 def stream_bars_upsert_job(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     table, checkpoint = _folders(spark, "stream_bars_upsert")
-    q.start_bars_upsert(_messages(spark, data_dir), table, checkpoint, topic, timeout_s=RUN_TIMEOUT_S)
+    q.start_bars_upsert(_messages(spark, data_dir), table, checkpoint, topic)
     return q.topic_bar_table(table).read(spark).drop("arrived_at")
 
 
@@ -109,8 +101,7 @@ def stream_vendor_bars_curate_job(spark: SparkSession, data_dir: str) -> DataFra
     root = scratch_path(spark, "stream_vendor_bars_curate")
     table = os.path.join(root, "curated")
     q.start_vendor_bars_curate(vendor_bar_file_stream(spark, table_path(data_dir, "vendor_bars")), table,
-                               os.path.join(root, "quarantine"), os.path.join(root, "checkpoint"),
-                               timeout_s=RUN_TIMEOUT_S)
+                               os.path.join(root, "quarantine"), os.path.join(root, "checkpoint"))
     return q.curated_bar_table(table).read(spark)
 
 
@@ -118,7 +109,7 @@ def stream_late_ticks_job(spark: SparkSession, data_dir: str, topic: str = DEFAU
     root = scratch_path(spark, "stream_late_ticks")
     path = os.path.join(root, "late")
     q.start_late_ticks(_messages(spark, data_dir), path, os.path.join(root, "state"),
-                       os.path.join(root, "checkpoint"), topic, timeout_s=RUN_TIMEOUT_S)
+                       os.path.join(root, "checkpoint"), topic)
     return BatchFolderSink(path).read(
         spark, "partition int, offset bigint, symbol string, ts timestamp_ntz, max_prior_ts timestamp_ntz, "
                "lateness_seconds bigint").drop("_batch")
@@ -128,7 +119,7 @@ def stream_latest_bar_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     path, checkpoint = _folders(spark, "stream_latest_bar_feed")
     q.start_latest_bar_feed(vendor_bar_file_stream(spark, table_path(data_dir, "vendor_bars")),
                             inputs.watchlist(spark, data_dir), path, checkpoint,
-                            trigger={"availableNow": True}, timeout_s=RUN_TIMEOUT_S)
+                            trigger={"availableNow": True})
     return q.read_last_published(spark, path)
 
 
@@ -138,13 +129,13 @@ def live_series_stream_job(spark: SparkSession, data_dir: str, topic: str = DEFA
     root = scratch_path(spark, "live_series")
     path = os.path.join(root, "series")
     q.start_live_series(_messages(spark, data_dir), path, os.path.join(root, "state"),
-                        os.path.join(root, "checkpoint"), topic, by_symbol, timeout_s=RUN_TIMEOUT_S)
+                        os.path.join(root, "checkpoint"), topic, by_symbol)
     return BatchFolderSink(path).read(spark).drop("_batch")
 
 
 def live_board_stream_job(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     table, checkpoint = _folders(spark, "live_board")
-    q.start_symbol_board(_messages(spark, data_dir), table, checkpoint, topic, timeout_s=RUN_TIMEOUT_S)
+    q.start_symbol_board(_messages(spark, data_dir), table, checkpoint, topic)
     return q.read_symbol_board(spark, table)
 
 
@@ -152,5 +143,5 @@ def price_move_alerts_stream_job(spark: SparkSession, data_dir: str, topic: str
     root = scratch_path(spark, "price_move_alerts")
     path = os.path.join(root, "alerts")
     q.start_price_move_alerts(_messages(spark, data_dir), path, os.path.join(root, "state"),
-                              os.path.join(root, "checkpoint"), topic, timeout_s=RUN_TIMEOUT_S)
+                              os.path.join(root, "checkpoint"), topic)
     return BatchFolderSink(path).read(spark).drop("_batch")

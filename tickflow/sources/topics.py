@@ -27,7 +27,6 @@ def kafka_stream_reader_options(servers: str, topic: str = DEFAULT_TOPIC,
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,
         "startingOffsets": starting_offsets,
-        "failOnDataLoss": "false",
     }
     if max_offsets_per_trigger:
         options["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)

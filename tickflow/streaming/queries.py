@@ -177,10 +177,15 @@ def curated_bar_table(path: str) -> KeyedChangelog:
     return KeyedChangelog(path, ["symbol", "ts"], winner=lambda: F.col("source_row_id"))
 
 
+def rejected_bar_table(path: str) -> KeyedChangelog:
+    """The quarantine of vendor bars: one row per row_id, however often its file is landed or read."""
+    return KeyedChangelog(path, ["row_id"])
+
+
 def start_vendor_bars_curate(vendor_bars: DataFrame, table: str, quarantine_table: str, checkpoint: str,
                              trigger=None, timeout_s=None):
     """Merge landed vendor bar files into the curated table; invalid rows go to quarantine."""
-    sink, rejected = curated_bar_table(table), BatchFolderSink(quarantine_table)
+    sink, rejected = curated_bar_table(table), rejected_bar_table(quarantine_table)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         typed = vendor.type_bars(batch.distinct()).persist()

@@ -1,10 +1,12 @@
 """Idempotent streaming sinks.
 
 ``KeyedChangelog`` is a keyed table kept as an append-only log of
-micro-batch files plus a rule for which version of a key wins.  Each
-micro-batch is written to its own folder, overwritten if the batch is
+versions plus a rule for which version of a key wins.  Each
+micro-batch is written to a version folder of its own, overwritten if the batch is
 replayed, so a retried or resumed batch never duplicates rows; readers
-reduce the log to one row per key.  ``compact`` folds the log into a
+reduce the log to one row per key.  Versions are numbered in the table, not
+by the stream: batch jobs, snapshots and streams with new checkpoints can
+write to one table without touching each other's versions.  ``compact`` folds the log into a
 snapshot so reads stay cheap as batches accumulate.
 
 ``BatchFolderSink`` appends each micro-batch's rows to their own folder
@@ -24,17 +26,41 @@ BATCH_COLUMN = "_batch"
 
 
 class BatchFolderSink:
-    """Rows of micro-batch ``n`` live in ``<path>/_batch=<n>``; replays overwrite the folder.
+    """Each write lives in a version folder ``<path>/_batch=<version>``; replays overwrite theirs.
 
-    The sink only ever replaces a ``_batch=<n>`` folder it wrote itself for
-    that same batch number; nothing else under ``path`` is touched.
+    A small marker below ``<path>/_versions`` records which version a stream's
+    micro-batch has, before its rows are written.  The sink only ever replaces the
+    version of that same micro-batch; nothing else under ``path`` is touched.
     """
 
     def __init__(self, path: str):
         self.path = path
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(os.path.join(self.path, f"{BATCH_COLUMN}={batch_id}"))
+        """Write micro-batch ``batch_id`` of the running stream, or replace it if it was written before."""
+        self._write_version(df, self._version_of(df.sparkSession, batch_id, claim=True))
+
+    def _write_version(self, df: DataFrame, version: int) -> None:
+        df.write.mode("overwrite").parquet(os.path.join(self.path, f"{BATCH_COLUMN}={version}"))
+
+    def _version_of(self, spark: SparkSession, batch_id: int, claim: bool = False) -> int:
+        """Version of the running stream's micro-batch: the one it has, or else the next free one.
+
+        Outside a stream the number is the version itself.
+        """
+        path, fs = self._fs(spark)
+        stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if stream is None:
+            return batch_id
+        prefix = f"{stream}.{batch_id}."
+        new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        known = fs.globStatus(new_path(path, f"_versions/{prefix}*"))
+        if known:
+            return int(known[0].getPath().getName()[len(prefix):])
+        version = self.next_batch_id(spark)
+        if claim:
+            fs.create(new_path(path, f"_versions/{prefix}{version}"), False).close()
+        return version
 
     def _fs(self, spark: SparkSession):
         jvm = spark.sparkContext._jvm
@@ -46,7 +72,7 @@ class BatchFolderSink:
         return fs.exists(hadoop_path)
 
     def next_batch_id(self, spark: SparkSession) -> int:
-        """One more than the greatest batch folder written so far (0 for a new table)."""
+        """One more than the greatest version written so far (0 for a new table)."""
         if not self.exists(spark):
             return 0
         hadoop_path, fs = self._fs(spark)
@@ -56,13 +82,13 @@ class BatchFolderSink:
         return max(ids) + 1 if ids else 0
 
     def append(self, df: DataFrame) -> int:
-        """Write ``df`` as the next batch of a batch job; returns its batch id."""
+        """Write ``df`` as the next version, for batch jobs; returns its number."""
         batch_id = self.next_batch_id(df.sparkSession)
-        self.write(df, batch_id)
+        self._write_version(df, batch_id)
         return batch_id
 
     def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
-        if not self.exists(spark):
+        if self.next_batch_id(spark) == 0:
             if schema is None:
                 raise FileNotFoundError(self.path)
             return spark.createDataFrame([], schema)
@@ -76,7 +102,7 @@ class KeyedChangelog(BatchFolderSink):
     """A keyed table written as a log of micro-batches.
 
     ``winner`` orders the versions of one key; the greatest wins.  The
-    default is the micro-batch number, which suits the changed rows of an
+    default is the version number, which suits the changed rows of an
     update-mode aggregation; a data column (a row id, an arrival order)
     makes the result independent of how the input was cut into batches.
     """
@@ -103,10 +129,12 @@ class KeyedChangelog(BatchFolderSink):
 
     def read(self, spark: SparkSession, schema: str | None = None,
              before_batch: int | None = None) -> DataFrame:
-        """Current rows; with ``before_batch``, as they stood before that micro-batch.
+        """Current rows; with ``before_batch``, as they stood before that micro-batch of the running stream.
 
         Reading starts at the latest snapshot written by :meth:`compact`.
         """
+        if before_batch is not None:
+            before_batch = self._version_of(spark, before_batch)
         log = super().read(spark, schema)
         if BATCH_COLUMN not in log.columns:
             log = log.withColumn(BATCH_COLUMN, F.lit(0))
@@ -144,6 +172,8 @@ def run_query(writer, checkpoint: str, trigger: dict | None = None, timeout_s: f
 
     ``trigger`` defaults to ``availableNow``: process what has landed, then
     stop.  Pass ``{'processingTime': '60 seconds'}`` for a continuous run.
+    There is no time limit unless the caller sets ``timeout_s``; a query that is not
+    done by then is stopped and raises TimeoutError, as its output is incomplete.
     """
     query = writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
     if trigger and "processingTime" in trigger and timeout_s is None:
@@ -151,6 +181,7 @@ def run_query(writer, checkpoint: str, trigger: dict | None = None, timeout_s: f
     finished = query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination()
     if finished is False:
         query.stop()
+        raise TimeoutError(f"streaming query did not finish within {timeout_s} seconds")
     exc = query.exception()
     if exc is not None:
         raise RuntimeError(f"streaming query failed: {exc}")
