@@ -14,9 +14,9 @@ that links reach.
   of times is one row afterwards.
 * Candidates are confirmed on full sets in three passes over the buckets: each
   document against the bucket head it meets most often, against all heads of
-  its buckets, and finally against all it meets there.  Pairs already known to
-  be in one class are left out of the later passes, so a large group of
-  near copies never turns into all its pairs, and no link between classes is lost.
+  its buckets, and finally, where a bucket still holds several classes, against all
+  it meets there, in blocks.  A large group of near copies never turns into rows for
+  all its pairs, and no link between classes is lost.
 """
 
 from __future__ import annotations
@@ -31,11 +31,15 @@ from pyspark.sql import functions as F
 
 from tickflow.llm.tables import map_batches, settled, small_side
 from tickflow.llm.words import mixed, shingles, text_slices, word_hashes
+from tickflow.session import ship_package_code
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 BAND = 3
 TABLES = 14
+# Documents on each side of a comparison in blocks, and shingles held in one matrix of it.
+BLOCK = 256
+MATRIX_COLUMNS = 4096
 
 _rng = np.random.default_rng(5)
 _FLIP = _rng.integers(0, 2**63, (2 * TABLES * BAND, 1), dtype=np.uint64)
@@ -152,14 +156,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = settled(links.union(_confirmed(_apart(to_heads.select("a", "b"), roots), sets)))
 
     roots = connected_classes(links, max_steps=3)
-    classed = buckets.join(roots, "doc", "left").select("bucket", "doc", F.coalesce("root", "doc").alias("root"))
-    mixed_buckets = classed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where(
-        "low < high").select("bucket")
-    open_rows = settled(classed.join(mixed_buckets, "bucket"))
-    rest = open_rows.select("bucket", F.col("doc").alias("a"), F.col("root").alias("root_a")).join(
-        open_rows.select("bucket", F.col("doc").alias("b"), F.col("root").alias("root_b")), "bucket").where(
-        "a < b AND root_a != root_b").select("a", "b").distinct()
-    links = settled(links.union(_confirmed(rest, sets)))
+    links = settled(links.union(_links_between_classes(buckets, roots, sets)))
 
     classes = heads.join(connected_classes(links), "doc", "left").select(
         "set_id", F.coalesce("root", "doc").alias("component_id"))
@@ -168,6 +165,50 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.coalesce(F.coalesce("component_id", "doc") == F.col("doc"), F.lit(True)).alias("kept"))
 
 
+def _links_between_classes(buckets: DataFrame, roots: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) between documents that share a bucket and have different roots; one for each two roots suffices.
+
+    Documents that share a bucket share its smallest id, the head.  Heads that meet in turn join under the
+    smallest one they meet, so a document is in few groups.  Groups are compared in blocks of ``BLOCK``
+    documents each way: no group is ever in one task, and its pairs never become rows.
+    """
+    classed = buckets.join(roots, "doc", "left").select("bucket", "doc", F.coalesce("root", "doc").alias("root"))
+    several = classed.groupBy("bucket").agg(F.min("doc").alias("head"), F.min("root").alias("low"),
+                                            F.max("root").alias("high")).where("low < high").select("bucket", "head")
+    under = settled(classed.join(several, "bucket").select("head", "doc", "root").distinct())
+    leaders = under.groupBy(F.col("doc").alias("head")).agg(F.min("head").alias("leader"))
+    members = settled(under.join(leaders, "head").select("leader", "doc", "root").distinct())
+    sizes = members.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    block = F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int")
+    cells = members.join(sizes, "leader").withColumn("block", block).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "leader", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), "doc", "root")
+    ship_package_code()
+    return cells.join(sets, "doc").groupBy("leader", "one", "two").applyInArrow(_compare_cell, "a long, b long")
+
+
+def _compare_cell(cell: pa.Table) -> pa.Table:
+    """Similar pairs of different roots among the documents of ``cell``, at most one for each two roots."""
+    docs, roots = cell["doc"].to_numpy(), cell["root"].to_numpy()
+    shingle_lists = cell["shingles"].combine_chunks()
+    sizes = np.diff(shingle_lists.offsets.to_numpy())
+    _, column, holders = np.unique(shingle_lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    shared = holders[column] > 1
+    row, column = np.repeat(np.arange(len(docs)), sizes)[shared], (np.cumsum(holders > 1) - 1)[column[shared]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    common = np.zeros((len(docs), len(docs)), np.float32)
+    for first in range(0, int(column.max(initial=-1)) + 1, MATRIX_COLUMNS):
+        own = slice(*np.searchsorted(column, (first, first + MATRIX_COLUMNS)))
+        holds = np.zeros((len(docs), MATRIX_COLUMNS), np.float32)
+        holds[row[own], column[own] - first] = 1
+        common += holds @ holds.T
+    alike = 100 * common >= SIMILAR_PERCENT * (sizes[:, None] + sizes - common)
+    a, b = np.nonzero(alike & (roots[:, None] < roots))
+    _, first = np.unique(np.stack((roots[a], roots[b])), axis=1, return_index=True)
+    return pa.table([docs[a[first]], docs[b[first]]], ["a", "b"])
+
+
 def _apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
     """The pairs that ``roots`` does not show to be in one class."""
     a = roots.select(F.col("doc").alias("a"), F.col("root").alias("root_a"))
