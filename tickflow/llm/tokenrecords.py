@@ -15,6 +15,7 @@ import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -71,7 +72,7 @@ def _library_encoder(tokenizer_file: str) -> tuple[WordwiseEncoder, int]:
     def encode(strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = [x.ids for x in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
         counts = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter((i for ids in found for i in ids), np.int32, counts.sum()), counts
+        return np.fromiter(chain.from_iterable(found), np.int32, counts.sum()), counts
 
     return WordwiseEncoder(encode), tokenizer.get_vocab_size()
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 
 SLICE_CHARS = 1 << 20
 # Words remembered by a task before it starts anew: a bound on memory, without effect on results.
-MAX_WORDS = 400_000
+MAX_WORDS = 800_000
 
 
 class Numbers(dict):
