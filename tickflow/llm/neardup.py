@@ -38,7 +38,7 @@ SIMILAR_PERCENT = 75
 BAND = 3
 TABLES = 14
 # Documents on each side of a comparison in blocks, and shingles held in one matrix of it.
-BLOCK = 256
+BLOCK = 1024
 MATRIX_COLUMNS = 4096
 
 _rng = np.random.default_rng(5)
@@ -152,10 +152,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     to_heads = settled(buckets.join(first, "bucket").where("a < doc").groupBy("a", F.col("doc").alias("b")).count())
     links = settled(_confirmed(to_heads.groupBy("b").agg(F.max_by("a", "count").alias("a")), sets))
 
-    roots = connected_classes(links, max_steps=2)
+    roots = connected_classes(links, max_steps=1)
     links = settled(links.union(_confirmed(_apart(to_heads.select("a", "b"), roots), sets)))
 
-    roots = connected_classes(links, max_steps=3)
+    roots = connected_classes(links, max_steps=2)
     links = settled(links.union(_links_between_classes(buckets, roots, sets)))
 
     classes = heads.join(connected_classes(links), "doc", "left").select(
@@ -198,9 +198,10 @@ def _compare_cell(cell: pa.Table) -> pa.Table:
     order = np.argsort(column, kind="stable")
     row, column = row[order], column[order]
     common = np.zeros((len(docs), len(docs)), np.float32)
-    for first in range(0, int(column.max(initial=-1)) + 1, MATRIX_COLUMNS):
+    width = int(column.max(initial=-1)) + 1
+    for first in range(0, width, MATRIX_COLUMNS):
         own = slice(*np.searchsorted(column, (first, first + MATRIX_COLUMNS)))
-        holds = np.zeros((len(docs), MATRIX_COLUMNS), np.float32)
+        holds = np.zeros((len(docs), min(MATRIX_COLUMNS, width - first)), np.float32)
         holds[row[own], column[own] - first] = 1
         common += holds @ holds.T
     alike = 100 * common >= SIMILAR_PERCENT * (sizes[:, None] + sizes - common)
