@@ -17,6 +17,7 @@ import pytest
 
 from tickflow.operators import averages, reconcile, series, trades as trade_ops, vendor
 from tickflow.operators import ticks as tick_ops
+from tickflow.plans import jobs, streaming_jobs
 from tickflow.sources.tables import read_messages, read_trades, read_vendor_bars, read_watchlist, table_path
 from tickflow.streaming import queries as q
 from tickflow.streaming.sinks import BatchFolderSink, KeyedChangelog
@@ -181,3 +182,34 @@ def test_single_series_stream_equals_batch(spark, sf_small, messages_table):
     cols = ["partition", "offset", "arrived_at", "ts", "close", "position", "time_label",
             "price_change", "color", "change_label"]
     assert_same_rows(actual, expected, ["partition", "offset"], columns=cols)
+
+
+def test_single_series_is_labelled_with_the_first_symbol(spark, sf_small):
+    actual = streaming_jobs.live_series_single_job(spark, sf_small)
+    expected = jobs.live_series_single_job(spark, sf_small)
+    assert actual.columns == expected.columns
+    assert_same_rows(actual.toPandas(), expected.toPandas(), ["partition", "offset"])
+
+
+def test_board_and_alert_streams_equal_batch_across_a_restart(spark, sf_small, messages_table):
+    run = _run_dir()
+    landing, order = os.path.join(run, "topic"), ["timestamp", "partition", "offset"]
+    for start, stop in ((0, 2), (2, PARTS)):
+        _land(messages_table, order, landing, start=start, stop=stop)
+        q.start_symbol_board(topic_file_stream(spark, landing, max_files_per_trigger=1),
+                             os.path.join(run, "board"), os.path.join(run, "board_cp"))
+        q.start_price_move_alerts(topic_file_stream(spark, landing, max_files_per_trigger=1), os.path.join(run, "alerts"),
+                                  os.path.join(run, "state"), os.path.join(run, "alerts_cp"))
+    assert_same_rows(q.read_symbol_board(spark, os.path.join(run, "board")).toPandas(),
+                     jobs.live_board_multi_job(spark, sf_small).toPandas(), ["symbol"])
+    assert_same_rows(BatchFolderSink(os.path.join(run, "alerts")).read(spark).drop("_batch").toPandas(),
+                     jobs.price_move_alerts_job(spark, sf_small).toPandas(), ["partition", "offset"])
+
+
+def test_watermarked_average_forgets_old_message_ids(spark, messages_table):
+    run = _run_dir()
+    landing = _land(messages_table, ["timestamp", "partition", "offset"], os.path.join(run, "topic"))
+    query = q.start_window_avg(topic_file_stream(spark, landing, max_files_per_trigger=1), os.path.join(run, "table"),
+                               os.path.join(run, "cp"), watermark="10 minutes")
+    kept = [sum(op["numRowsTotal"] for op in progress["stateOperators"]) for progress in query.recentProgress]
+    assert kept[-1] < max(kept)

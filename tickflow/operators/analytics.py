@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,21 +12,21 @@ from pyspark.sql import functions as F
 from tickflow.operators.joins import BROADCAST_ROW_LIMIT, bounded_broadcast, distinct_watchlist
 
 
-def watched_symbols(watchlist: DataFrame, max_symbols: int = 500) -> list[str]:
-    """The distinct watched symbols as a list, after checking the watchlist is small.
+# Symbols whose returns are correlated at once: bounds the columns of a pivot and a task's matrices.
+SYMBOL_BLOCK = 250
 
-    The watchlist is configuration; its size is checked before it is read to
-    the driver, and a list beyond ``max_symbols`` is refused.
-    """
-    symbols = distinct_watchlist(watchlist)
-    rows = symbols.limit(max_symbols + 1).collect()
-    if len(rows) > max_symbols:
-        raise ValueError(f"watchlist has more than {max_symbols} symbols")
+
+def watched_symbols(watchlist: DataFrame) -> list[str]:
+    """The distinct watched symbols in byte order; the watchlist is configuration and does not grow with the data."""
+    rows = distinct_watchlist(watchlist).collect()
     return sorted((r["symbol"] for r in rows), key=lambda s: s.encode("utf-8"))
 
 
-def _pair_moments(k: int):
-    """Per task, the moment matrices of pairwise-complete returns over its minutes."""
+def _pair_moments(k: int, split: int):
+    """Per task, the moment matrices of pairwise-complete returns over its minutes.
+
+    Pairs are those of a column before ``split`` and one from it on, or all pairs if ``split`` is ``k``.
+    """
 
     def moments(batches):
         count = np.zeros((k, k))
@@ -41,6 +43,8 @@ def _pair_moments(k: int):
             sum_xx += (x0 * x0).T @ present       # sum of x_a^2 over those minutes
             sum_xy += x0.T @ x0                   # sum of x_a * x_b
         a, b = np.triu_indices(k, 1)
+        if split < k:
+            a, b = np.repeat(np.arange(split), k - split), np.tile(np.arange(split, k), split)
         yield pd.DataFrame({
             "a": a.astype("int32"), "b": b.astype("int32"), "n": count[a, b],
             "sx": sum_x[a, b], "sy": sum_x[b, a], "sxx": sum_xx[a, b], "syy": sum_xx[b, a],
@@ -57,16 +61,25 @@ def symbol_correlation(returns: DataFrame, watchlist: DataFrame, min_common: int
     the pairwise-complete moment matrices of its minutes, and a small
     aggregate sums the per-task matrices.  No pair rows are materialised;
     the per-task output is a fixed k x k summary however many minutes there
-    are.
+    are.  A long watchlist is cut into blocks of ``SYMBOL_BLOCK`` symbols and
+    every two blocks are correlated in turn.
     """
     from tickflow.session import ship_package_code
 
     ship_package_code()
     symbols = watched_symbols(watchlist)
-    spark = returns.sparkSession
-    empty = "symbol_a string, symbol_b string, n bigint, corr double"
     if len(symbols) < 2:
-        return spark.createDataFrame([], empty)
+        return returns.sparkSession.createDataFrame([], "symbol_a string, symbol_b string, n bigint, corr double")
+    blocks = [symbols[at:at + SYMBOL_BLOCK] for at in range(0, len(symbols), SYMBOL_BLOCK)]
+    parts = [_block_correlation(returns, block, other, min_common)
+             for i, block in enumerate(blocks) for other in [[], *blocks[i + 1:]]]
+    return reduce(DataFrame.unionAll, parts)
+
+
+def _block_correlation(returns: DataFrame, block: list[str], other: list[str], min_common: int) -> DataFrame:
+    """Correlation of the pairs within ``block``, or between it and ``other`` if that has symbols."""
+    spark = returns.sparkSession
+    symbols = block + other
     k = len(symbols)
     # Pivot on each symbol's index in the list: column names are matched
     # without regard to case, so 'QZV' and 'qzv' cannot both be column names.
@@ -75,7 +88,7 @@ def symbol_correlation(returns: DataFrame, watchlist: DataFrame, min_common: int
     wide = (usable.groupBy("bar_ts").pivot("idx", list(range(k))).agg(F.first("log_return"))
             .select(*[F.col(str(i)).cast("double").alias(f"c{i}") for i in range(k)]))
     schema = "a int, b int, n double, sx double, sy double, sxx double, syy double, sxy double"
-    sums = (wide.mapInPandas(_pair_moments(k), schema)
+    sums = (wide.mapInPandas(_pair_moments(k, len(block)), schema)
             .groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in ["n", "sx", "sy", "sxx", "syy", "sxy"]]))
     n = F.col("n")
     var_a = n * F.col("sxx") - F.col("sx") * F.col("sx")

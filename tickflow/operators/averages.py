@@ -45,7 +45,7 @@ def rolling_avg_last_n(ticks: DataFrame, n: int = 5) -> DataFrame:
 
     The frame is bounded (``n`` rows), but a window partitioned by symbol
     still sorts one symbol's ticks in one task.  To keep a hot symbol from
-    landing in one task the ticks are cut into hourly chunks of arrival time;
+    landing in one task the ticks are cut into chunks in order of arrival;
     each chunk also sees the last ``n - 1`` ticks of its symbol's earlier
     chunks, which are copied in before the window runs.
     """

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from tickflow.operators.order import (
     CARRIED,
     CHUNK,
-    hour_chunk,
     with_position_and_previous,
     with_tail_of_previous_chunks,
+    with_volume_chunks,
 )
 from tickflow.operators.recurrence import ewm_scan, ewm_scans
 from tickflow.session import checkpoint_root
@@ -101,8 +101,9 @@ def ewma_close(ticks: DataFrame, alpha: float = 0.2) -> DataFrame:
     """Per tick, the exponentially weighted average of the symbol's closes in arrival order."""
     usable = ticks.where(F.col("symbol").isNotNull() & F.col("close").isNotNull()).select(
         "partition", "offset", "arrived_at", "symbol", "close")
-    scanned = ewm_scan(usable, ["symbol"], ["arrived_at", "partition", "offset"], "close", alpha,
-                       "ewma", hour_chunk(F.col("arrived_at")))
+    chunked = with_volume_chunks(usable, ["symbol"], F.unix_seconds("arrived_at"))
+    scanned = ewm_scan(chunked, ["symbol"], ["arrived_at", "partition", "offset"], "close", alpha,
+                       "ewma", F.col(CHUNK))
     return scanned.select("partition", "offset", "symbol", "ewma")
 
 

@@ -4,17 +4,19 @@ Many operators need "the previous tick of the same symbol", "the position of
 a tick in its symbol's series" or "the greatest time seen so far".  Written as
 a window partitioned by symbol, Spark sorts each symbol's whole history in a
 single task, and one hot symbol can hold a third of all rows.  The helpers
-here cut each key's sequence into *chunks* of a monotone chunk column
-(default: the hour of arrival), run the window inside each (key, chunk) and
-carry what crosses a chunk boundary through a small per-chunk table:
+here cut each key's sequence into *chunks* of about ``CHUNK_ROWS`` rows,
+however crowded a stretch of time is, run the window inside each (key, chunk)
+and carry what crosses a chunk boundary through a small per-chunk table:
 
 * prefix aggregates (counts, sums, maxima) of earlier chunks come from a
   window over the per-chunk table, which has one row per key and chunk;
 * bounded frames (the last ``n`` rows) get the last ``n`` rows of earlier
   chunks copied in ("halo" rows) and drop them again after the window.
 
-The per-chunk table grows with keys x chunks, not with rows, and is joined
+The per-chunk table has one row per key and ``CHUNK_ROWS`` rows, and is joined
 back on (key, chunk), the partitioning the chunk window already produced.
+Sequences that are short by nature, such as minute bars, may pass a chunk
+column of their own (the day).
 """
 
 from __future__ import annotations
@@ -25,8 +27,9 @@ from pyspark.sql import functions as F
 CHUNK = "_chunk"
 CARRIED = "_carried"
 
-# Default chunk length: one hour of the order column's time.
-HOUR_MICROS = 3_600_000_000
+# Rows of one key that a single task puts in order; a second's rows are never split.
+CHUNK_ROWS = 1_000_000
+_SECOND = "_second"
 
 
 def arrival_key() -> Column:
@@ -34,26 +37,34 @@ def arrival_key() -> Column:
     return F.struct("arrived_at", "partition", "offset")
 
 
-def hour_chunk(instant: Column) -> Column:
-    """Hour number of a TIMESTAMP instant, used as the chunk of arrival-ordered scans."""
-    return F.floor(F.unix_micros(instant) / F.lit(HOUR_MICROS))
-
-
-def minute_chunk(instant: Column) -> Column:
-    """Minute number of a TIMESTAMP instant: the chunk of scans over a whole topic at once."""
-    return F.floor(F.unix_micros(instant) / F.lit(60_000_000))
-
-
 def _window(keys: list[str], *extra: str) -> Window:
     cols = [*keys, *extra]
     return Window.partitionBy(*cols) if cols else Window.partitionBy()
 
 
-def with_chunk(df: DataFrame, chunk: Column | None = None) -> DataFrame:
-    """Add the chunk column (default: the hour of ``arrived_at``)."""
+def with_volume_chunks(df: DataFrame, keys: list[str], second: Column) -> DataFrame:
+    """Add the chunk column: each key's rows in order of ``second``, cut every ``CHUNK_ROWS`` rows.
+
+    Rows are counted per key and second, and the running count gives the
+    chunk.  Only seconds after a key's first chunk are joined back, so
+    the join is empty (and dropped at run time) while all keys are short.
+    """
+    timed = df.withColumn(_SECOND, second)
+    up_to = _window(keys).orderBy(_SECOND).rowsBetween(Window.unboundedPreceding, 0)
+    later = (timed.groupBy(*keys, _SECOND).agg(F.count(F.lit(1)).alias("_rows"))
+             .withColumn(CHUNK, F.floor((F.sum("_rows").over(up_to) - F.col("_rows")) / F.lit(CHUNK_ROWS)))
+             .where(F.col(CHUNK) > 0).drop("_rows"))
+    return (timed.join(later, [*keys, _SECOND], "left")
+            .withColumn(CHUNK, F.coalesce(F.col(CHUNK), F.lit(0))).drop(_SECOND))
+
+
+def with_chunk(df: DataFrame, keys: list[str], chunk: Column | None = None) -> DataFrame:
+    """Add the chunk column if ``df`` has none: ``chunk``, or else by volume in order of ``arrived_at``."""
     if CHUNK in df.columns:
         return df
-    return df.withColumn(CHUNK, chunk if chunk is not None else hour_chunk(F.col("arrived_at")))
+    if chunk is not None:
+        return df.withColumn(CHUNK, chunk)
+    return with_volume_chunks(df, keys, F.unix_seconds("arrived_at"))
 
 
 def prefix_over_chunks(per_chunk: DataFrame, keys: list[str],
@@ -85,7 +96,7 @@ def with_tail_of_previous_chunks(df: DataFrame, keys: list[str], order: str, tai
     what it would see over the whole sequence.  Each copy is made at most
     ``tail`` times, so the extra volume is bounded by tail^2 per chunk.
     """
-    df = with_chunk(df, chunk).withColumn(CARRIED, F.lit(False))
+    df = with_chunk(df, keys, chunk).withColumn(CARRIED, F.lit(False))
     if tail <= 0:
         return df
     last_first = _window(keys, CHUNK).orderBy(F.col(order).desc())
@@ -134,7 +145,7 @@ def with_position_and_previous(df: DataFrame, keys: list[str], order: str,
 def with_running_max_before(df: DataFrame, keys: list[str], order: str, value: str,
                             chunk: Column | None = None) -> DataFrame:
     """Add ``max_prior_<value>``: the greatest ``value`` among the key's earlier rows."""
-    staged = with_chunk(df, chunk)
+    staged = with_chunk(df, keys, chunk)
     w = _window(keys, CHUNK).orderBy(order)
     local = (
         staged.withColumn("_local_max", F.max(value).over(w.rowsBetween(Window.unboundedPreceding, -1)))
@@ -153,7 +164,7 @@ def with_running_max_before(df: DataFrame, keys: list[str], order: str, value: s
 def with_running_sums(df: DataFrame, keys: list[str], order: str, values: list[str],
                       chunk: Column | None = None) -> DataFrame:
     """Add ``cum_<value>``: the sum of ``value`` over the key's rows up to and including each row."""
-    staged = with_chunk(df, chunk)
+    staged = with_chunk(df, keys, chunk)
     w = _window(keys, CHUNK).orderBy(order)
     running = w.rowsBetween(Window.unboundedPreceding, 0)
     local = staged

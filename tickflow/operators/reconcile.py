@@ -90,13 +90,13 @@ def trades_asof_vendor_bar(trades: DataFrame, curated: DataFrame) -> DataFrame:
     """Attach to each trade the latest curated bar of its symbol starting at or before it.
 
     Trades and bars are merged into one time-ordered event list per symbol,
-    cut into hourly chunks.  Inside a chunk the last bar seen is a running
+    cut into chunks of bounded size.  Inside a chunk the last bar seen is a running
     ``last``; across chunks the latest bar of all earlier chunks comes from a
     small per-chunk table.  No symbol's history is ever sorted in one task and
     there is no limit on how far back the bar may lie.
     """
     from tickflow.functions.parsing import ntz_micros
-    from tickflow.operators.order import CHUNK, HOUR_MICROS, prefix_over_chunks
+    from tickflow.operators.order import CHUNK, prefix_over_chunks, with_volume_chunks
 
     bars = curated.select(
         "symbol", F.col("ts").alias("_t"), F.lit(0).alias("_kind"),
@@ -106,14 +106,13 @@ def trades_asof_vendor_bar(trades: DataFrame, curated: DataFrame) -> DataFrame:
     trade_rows = trades.select(
         "symbol", F.col("ts").alias("_t"), F.lit(1).alias("_kind"), "trade_id", "ts", "price",
         F.lit(None).cast("struct<bar_ts:timestamp_ntz,bar_close:double>").alias("_bar"))
-    # Hourly chunks: one task sorts at most one symbol-hour of trades.
-    events = bars.unionByName(trade_rows).withColumn(
-        CHUNK, F.floor(ntz_micros(F.col("_t")) / F.lit(HOUR_MICROS)))
+    events = with_volume_chunks(bars.unionByName(trade_rows), ["symbol"],
+                                F.floor(ntz_micros(F.col("_t")) / F.lit(1_000_000)))
     # Bars sort before trades at the same time: a bar starting at the trade's time counts.
     order = Window.partitionBy("symbol", CHUNK).orderBy("_t", "_kind", "trade_id")
     local = events.withColumn(
         "_local_bar", F.last("_bar", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    # One row per (symbol, hour) with events: the hour's last bar, if any.
+    # One row per (symbol, chunk): the chunk's last bar, if any.
     # Separate max/max_by on plain columns keep this a hash aggregate.
     bar_time = F.when(F.col("_kind") == 0, F.col("_t"))
     per_chunk = (

@@ -120,7 +120,7 @@ def ewm_scans(df: DataFrame, keys: list[str], order_cols: list[str], chunk: F.Co
     Per key in ``order_cols`` order, ``out`` starts at ``inits[out]`` (default:
     the first value) and then follows e_t = alpha * x_t + (1 - alpha) * e_(t-1).
     Values must not be NULL.  ``chunk`` is a column monotone in the order
-    (such as the hour or day of the order time) that bounds how many rows one
+    (such as the day, or a chunk by volume) that bounds how many rows one
     task scans.  The locally scanned rows are checkpointed (an eager write to
     ``spark.checkpoint.dir``).
     """

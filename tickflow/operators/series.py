@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from tickflow.functions.labels import change_color, change_label, price_title, time_label
 from tickflow.operators.order import (
     arrival_key,
-    minute_chunk,
     with_position_and_previous,
     with_running_max_before,
 )
@@ -53,14 +52,11 @@ def first_symbol(ticks: DataFrame) -> Column:
 def live_series_single(ticks: DataFrame) -> DataFrame:
     """One series over the whole topic ignoring symbol, labelled with the first symbol received.
 
-    The global order is scanned in minute chunks; only the per-minute table
-    (one row per minute of arrivals) is ordered in a single task.
+    The global order is scanned in chunks; only the table of row counts
+    (one row per second of arrivals) is ordered in a single task.
     """
     keyed = ticks.withColumn("_k", arrival_key())
-    # Without a key the whole topic is one sequence: minute chunks keep each
-    # task to one minute of the topic; the per-minute table is what is
-    # ordered in a single task.
-    scanned = with_position_and_previous(keyed, [], "_k", ["close"], minute_chunk(F.col("arrived_at")))
+    scanned = with_position_and_previous(keyed, [], "_k", ["close"])
     return _with_change(scanned).select(
         "partition", "offset", "arrived_at", "ts", "close", "position", "time_label",
         "price_change", "color", "change_label", first_symbol(ticks).alias("series_label"))

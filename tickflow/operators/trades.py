@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tickflow.functions.parsing import in_regular_session, ntz_floor, ntz_micros
 from tickflow.operators.keys import time_id_key
-from tickflow.operators.order import CHUNK, HOUR_MICROS, with_running_sums
+from tickflow.operators.order import with_running_sums, with_volume_chunks
 
 TRADE_COLUMNS = ["trade_id", "symbol", "ts", "price", "size", "venue"]
 
@@ -25,8 +25,11 @@ def trades_dedup(trades: DataFrame) -> DataFrame:
     Rows repeating a trade_id are whole copies, so dropping repeated rows
     keeps exactly one per trade_id.  Grouping on every column keeps this a
     hash aggregate; ``dropDuplicates(['trade_id'])`` would carry the string
-    columns in ``first()`` buffers and fall back to sorting all trades.
+    columns in ``first()`` buffers and fall back to sorting all trades.  A
+    stream remembers only the trade_id of each trade it has seen.
     """
+    if trades.isStreaming:
+        return trades.select(*TRADE_COLUMNS).dropDuplicates(["trade_id"])
     return trades.select(*TRADE_COLUMNS).distinct()
 
 
@@ -122,7 +125,7 @@ def session_open_close(trades: DataFrame) -> DataFrame:
 def session_vwap_running(trades: DataFrame) -> DataFrame:
     """Running regular-session VWAP per symbol and day, trade by trade in (ts, trade_id) order.
 
-    The running sums are chunked by hour of trade time, so a symbol's whole
+    The running sums are taken in chunks of bounded size, so a busy symbol's
     session is never sorted in a single task.
     """
     priced = (
@@ -133,9 +136,9 @@ def session_vwap_running(trades: DataFrame) -> DataFrame:
                 time_id_key(F.col("ts"), F.col("trade_id")).alias("_order"),
                 F.col("size"),
                 (F.col("price") * F.col("size")).alias("pv"))
-        .withColumn(CHUNK, F.floor(ntz_micros(F.col("ts")) / F.lit(HOUR_MICROS)))
     )
-    running = with_running_sums(priced, ["symbol", "day"], "_order", ["size", "pv"])
+    chunked = with_volume_chunks(priced, ["symbol", "day"], F.floor(ntz_micros(F.col("ts")) / F.lit(1_000_000)))
+    running = with_running_sums(chunked, ["symbol", "day"], "_order", ["size", "pv"])
     return running.select(
         "trade_id", "symbol", "ts",
         F.col("cum_size").cast("bigint").alias("cum_volume"),

@@ -105,6 +105,37 @@ def stream_vendor_bars_curate_job(spark: SparkSession, data_dir: str) -> DataFra
     return q.curated_bar_table(table).read(spark)
 
 
+def live_series_multi_job(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Each symbol's live series, appended to as messages land."""
+    table, checkpoint = _folders(spark, "live_series_multi")
+    q.start_live_series(_messages(spark, data_dir), table, f"{table}_state", checkpoint, topic)
+    return q.read_live_series(spark, table)
+
+
+def live_series_single_job(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """One live series over the whole topic, labelled with the first symbol received."""
+    table, checkpoint = _folders(spark, "live_series_single")
+    q.start_live_series(_messages(spark, data_dir), table, f"{table}_state", checkpoint, topic, by_symbol=False)
+    return q.read_live_series(spark, table, by_symbol=False)
+
+
+def live_board_multi_job(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """The board of symbols, brought up to date by every micro-batch."""
+    table, checkpoint = _folders(spark, "live_board_multi")
+    q.start_symbol_board(_messages(spark, data_dir), table, checkpoint, topic)
+    return q.read_symbol_board(spark, table)
+
+
+def price_move_alerts_job(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC,
+                          threshold: float = 0.02) -> DataFrame:
+    """Alerts on ticks that moved ``threshold`` or more, appended as ticks arrive."""
+    table, checkpoint = _folders(spark, "price_move_alerts")
+    q.start_price_move_alerts(_messages(spark, data_dir), table, f"{table}_state", checkpoint, topic, threshold)
+    return BatchFolderSink(table).read(
+        spark, "partition int, offset bigint, symbol string, ts timestamp_ntz, close double, move double, "
+               "direction string").drop("_batch")
+
+
 def stream_late_ticks_job(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     root = scratch_path(spark, "stream_late_ticks")
     path = os.path.join(root, "late")

@@ -54,20 +54,21 @@ def start_window_avg(messages: DataFrame, table: str, checkpoint: str, topic: st
 
     Without ``watermark`` a tick however late revises its window and no
     window state is evicted.  With one, ticks whose bar time is older than
-    the watermark are dropped and finished windows leave the state.
+    the watermark are dropped, and finished windows and the message ids of
+    old ticks leave the state.
     """
-    ticks = stream_ticks(messages, topic)
     if watermark:
-        ticks = (ticks.withColumn("_event_time", F.col("ts").cast("timestamp"))
-                 .withWatermark("_event_time", watermark)
-                 .where(F.col("ts").isNotNull())
-                 .groupBy("symbol", F.window("_event_time", duration).alias("w"))
-                 .agg(F.avg("close").alias("moving_avg_close"))
-                 .select("symbol", F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-                         F.col("w.end").cast("timestamp_ntz").alias("window_end"), "moving_avg_close"))
-        agg = ticks
+        agg = (stream_ticks(messages, topic, dedup=False)
+               .where(F.col("ts").isNotNull())
+               .withColumn("_event_time", F.col("ts").cast("timestamp"))
+               .withWatermark("_event_time", watermark)
+               .dropDuplicatesWithinWatermark(["partition", "offset"])
+               .groupBy("symbol", F.window("_event_time", duration).alias("w"))
+               .agg(F.avg("close").alias("moving_avg_close"))
+               .select("symbol", F.col("w.start").cast("timestamp_ntz").alias("window_start"),
+                       F.col("w.end").cast("timestamp_ntz").alias("window_end"), "moving_avg_close"))
     else:
-        agg = window_avg_close(ticks, duration)
+        agg = window_avg_close(stream_ticks(messages, topic), duration)
     sink = KeyedChangelog(table, ["symbol", "window_start"])
     return _update_to_changelog(agg, sink, checkpoint, trigger, timeout_s)
 
@@ -279,6 +280,17 @@ def start_live_series(messages: DataFrame, path: str, state_path: str, checkpoin
     return run_query(writer, checkpoint, trigger, timeout_s)
 
 
+def read_live_series(spark: SparkSession, path: str, by_symbol: bool = True) -> DataFrame:
+    """The series rows written so far; a single series carries the first symbol received as its label."""
+    from tickflow.operators.series import SERIES_COLUMNS, first_symbol
+
+    rows = BatchFolderSink(path).read(
+        spark, "partition int, offset bigint, arrived_at timestamp, symbol string, ts timestamp_ntz, close double, "
+               "position bigint, time_label string, price_change double, color string, change_label string"
+    ).select(*SERIES_COLUMNS)
+    return rows if by_symbol else rows.withColumn("series_label", first_symbol(rows)).drop("symbol")
+
+
 def start_price_move_alerts(messages: DataFrame, path: str, state_path: str, checkpoint: str,
                             topic: str = DEFAULT_TOPIC, threshold: float = 0.02, trigger=None, timeout_s=None):
     """Append an alert for each tick that moved ``threshold`` or more from the symbol's previous tick."""
@@ -348,7 +360,9 @@ def read_symbol_board(spark: SparkSession, table: str) -> DataFrame:
     from tickflow.functions.labels import price_title
     from pyspark.sql import Window
 
-    per_symbol = KeyedChangelog(table, ["symbol"]).read(spark)
+    per_symbol = KeyedChangelog(table, ["symbol"]).read(
+        spark, "symbol string, first_key struct<arrived_at:timestamp,partition:int,offset:bigint>, "
+               "last_key struct<arrived_at:timestamp,partition:int,offset:bigint,close:double>")
     return per_symbol.select(
         "symbol", F.col("first_key.arrived_at").alias("first_arrived_at"),
         F.row_number().over(Window.orderBy("first_key")).cast("bigint").alias("symbol_rank"),
