@@ -31,6 +31,8 @@ from tickflow.session import scratch_path
 
 MASK = 0xA282EAD8
 NO_ID = -(2**63)
+# Words handed to the tokenizer as one string: most of a call's cost does not depend on its length.
+WORDS_A_CALL = 64
 
 INDEX_SCHEMA = ("doc_id long, part int, path string, offset long, bytes long, place long, tokens_before long, "
                 "id_bytes int")
@@ -74,7 +76,15 @@ def _library_encoder(tokenizer_file: str) -> tuple[WordwiseEncoder, int]:
         counts = np.fromiter(map(len, found), np.int64, len(found))
         return np.fromiter(chain.from_iterable(found), np.int32, counts.sum()), counts
 
-    return WordwiseEncoder(encode), tokenizer.get_vocab_size()
+    # Byte-level vocabularies write a space as this letter; only a word's first token starts with one.
+    opens_word = np.zeros(tokenizer.get_vocab_size(), bool)
+    opens_word[[number for token, number in tokenizer.get_vocab().items() if token.startswith("\u0120")]] = True
+
+    def encode_words(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids, _ = encode(["".join(words[at:at + WORDS_A_CALL]) for at in range(0, len(words), WORDS_A_CALL)])
+        return ids, np.diff(np.append(np.flatnonzero(opens_word[ids]), len(ids)))
+
+    return WordwiseEncoder(encode, encode_words), tokenizer.get_vocab_size()
 
 
 def write_token_records(docs: DataFrame, path: str, end_id: int = 2, id_col: str = "doc_id", text_col: str = "text",

@@ -33,10 +33,16 @@ def ragged(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nd
 
 
 class WordwiseEncoder:
-    """Encodes texts with ``encode``, which turns a list of strings into all their ids and each one's count."""
+    """Encodes texts with ``encode``, which turns a list of strings into all their ids and each one's count.
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
+    ``encode_words`` may do the same faster for strings that hold one space, at their start, and then
+    something else than white space.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
+                 encode_words: Callable[[list[str]], tuple[np.ndarray, np.ndarray]] | None = None):
         self.encode = encode
+        self.encode_words = encode_words or encode
         self._forget()
 
     def _forget(self) -> None:
@@ -47,12 +53,17 @@ class WordwiseEncoder:
         self.glued = np.zeros(0, bool)
 
     def _learn(self, words: list[str]) -> None:
-        """``words`` each follow a space; one that starts with white space belongs to the word before it."""
-        ids, lengths = self.encode([" " + w for w in words])
+        """``words`` each follow a space; one that starts with white space belongs to the word before it.
+
+        Texts with such a word are encoded whole, so it needs no ids of its own.
+        """
+        glued = np.array([not w or w[0].isspace() for w in words], bool)
+        lengths = np.zeros(len(words), np.int64)
+        ids, lengths[~glued] = self.encode_words([" " + w for w, part in zip(words, glued) if not part])
         self.starts = np.concatenate((self.starts, len(self.ids) + np.cumsum(lengths) - lengths))
         self.lengths = np.concatenate((self.lengths, lengths))
         self.ids = np.concatenate((self.ids, ids))
-        self.glued = np.concatenate((self.glued, np.array([not w or w[0].isspace() for w in words], bool)))
+        self.glued = np.concatenate((self.glued, glued))
         self.known += len(words)
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
