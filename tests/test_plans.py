@@ -44,9 +44,10 @@ def test_series_scans_never_sort_by_symbol_alone(spark, sf_small):
     plan = _plan(jobs.live_series_multi_job(spark, sf_small))
     assert "Python" not in plan
     # Every window over ticks is partitioned by the chunk as well as the symbol.
+    # The one window per symbol runs over row counts per second, from which the chunks are cut.
     for line in plan.splitlines():
         if line.strip().startswith("+- Window") or line.strip().startswith("Window ["):
-            if "symbol" in line and "_chunk" not in line:
+            if "symbol" in line and "_chunk" not in line and "Window [sum(_rows#" not in line:
                 raise AssertionError(line)
 
 
