@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from tickflow.plans import jobs
+from tickflow.plans import jobs, streaming_jobs
 from tickflow.plans import reference_sql as ref
 from tests.support import assert_same_rows, duckdb_result
 
@@ -63,6 +63,13 @@ CASES = [
     ("volume_trend_fit", jobs.volume_trend_fit_job, ref.VOLUME_TREND_FIT_SQL, ["symbol"]),
     ("symbol_correlation", jobs.symbol_correlation_job, ref.SYMBOL_CORRELATION_SQL, ["symbol_a", "symbol_b"]),
     ("approx_distinct_symbols_daily", jobs.approx_distinct_symbols_daily_job, ref.APPROX_DISTINCT_SYMBOLS_DAILY_SQL, ["day"]),
+    ("payload_fields", jobs.payload_fields_job, ref.PAYLOAD_FIELDS_SQL, ["field", "json_type"]),
+    ("consolidated_minute_bars", jobs.consolidated_minute_bars_job, ref.CONSOLIDATED_MINUTE_BARS_SQL, ["symbol", "ts"]),
+    ("vendor_bar_versions", jobs.vendor_bar_versions_job, ref.VENDOR_BAR_VERSIONS_SQL, ["symbol", "ts", "version"]),
+    ("ma_crossover_backtest", jobs.ma_crossover_backtest_job, ref.MA_CROSSOVER_BACKTEST_SQL, ["symbol"]),
+    ("watchlist_index", jobs.watchlist_index_job, ref.WATCHLIST_INDEX_SQL, ["minute_ts"]),
+    ("feed_backfill", jobs.feed_backfill_job, ref.FEED_BACKFILL_BARS_SQL, ["symbol", "ts"]),
+    ("stream_topic_clean", streaming_jobs.stream_topic_clean_job, ref.TOPIC_CLEAN_BARS_SQL, ["partition", "offset"]),
     ("approx_heavy_symbols", jobs.approx_heavy_symbols_job, ref.APPROX_HEAVY_SYMBOLS_SQL, ["symbol"]),
 ]
 

@@ -3,6 +3,8 @@
 Runs one batch or streaming job over a data folder and writes its result as
 Parquet to ``--out``, which must not exist yet (or prints the first rows).  ``--set`` passes job
 parameters, such as ``--set topic=stock_prices`` or ``--set symbol=QZV``.
+Jobs on the price topic read and write it on Kafka with ``--set servers=broker:9092``;
+those that need no other table then do without ``--data-dir``.
 ``python -m tickflow --list`` lists the jobs.
 """
 
@@ -44,9 +46,9 @@ def main(argv: list[str] | None = None) -> int:
     if args.list or not args.job:
         print("\n".join(sorted(registry)))
         return 0
-    if args.job not in registry or not args.data_dir:
-        parser.error("give a job from --list and --data-dir")
     params = dict(item.split("=", 1) for item in args.set)
+    if args.job not in registry or not (args.data_dir or "servers" in params):
+        parser.error("give a job from --list, and --data-dir or --set servers=HOST:PORT")
     from tickflow.session import build_session
 
     spark = build_session(args.master, app_name=f"tickflow-{args.job}")

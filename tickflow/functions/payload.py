@@ -11,6 +11,10 @@ NULL.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -83,6 +87,41 @@ def payload_columns(raw: Column, parsed: Column) -> dict[str, Column]:
     }
 
 
+class _JsonObject(list):
+    """A parsed object as its (name, value) pairs, so that repeated names stay."""
+
+
+def _json_type(value) -> str:
+    if isinstance(value, bool):
+        return "boolean"
+    if value is None:
+        return "null"
+    if isinstance(value, str):
+        return "string"
+    if isinstance(value, _JsonObject):
+        return "object"
+    return "array" if isinstance(value, list) else "number"
+
+
+@F.pandas_udf(T.ArrayType(T.StructType().add("field", "string").add("json_type", "string")))
+def payload_field_types(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """Distinct (name, JSON type) pairs of the top-level fields of valid JSON objects; NULL gives NULL.
+
+    Spark's own JSON functions either read "1" and 1 alike or refuse objects with repeated names.
+    """
+    decoder = json.JSONDecoder(object_pairs_hook=_JsonObject, parse_int=float)
+
+    def fields(text):
+        if text is None:
+            return None
+        pairs = {(name.encode("utf-8", "replace").decode(), _json_type(value))
+                 for name, value in decoder.decode(text.strip())}
+        return [{"field": name, "json_type": kind} for name, kind in sorted(pairs)]
+
+    for texts in batches:
+        yield texts.map(fields)
+
+
 def encode_bar_json(symbol: Column, ts: Column, open_: Column, high: Column, low: Column,
                     close: Column, volume: Column) -> Column:
     """Encode one bar as the UTF-8 JSON message value; NULL fields are written as null."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickflow.functions.parsing import in_regular_session, ntz_micros
 from tickflow.functions.payload import encode_bar_json, encode_key
+from tickflow.operators.reconcile import usable_topic_bars
 
 EXCHANGE_ZONE = "America/New_York"
 
@@ -58,6 +59,18 @@ def publish_minute_bars(minute_bars: DataFrame) -> DataFrame:
     )
 
 
+def feed_backfill(watched_bars: DataFrame, carried: DataFrame) -> DataFrame:
+    """Messages for the bars of watched symbols that no usable message in ``carried`` brings yet.
+
+    ``carried`` are the parsed bars of every topic that may bring them.
+    """
+    brought = usable_topic_bars(carried).select("symbol", "ts")
+    return (watched_bars.join(brought, ["symbol", "ts"], "left_anti")
+            .select("symbol", "ts", "open", "high", "low", "close", "volume",
+                    encode_key(F.col("symbol")).alias("key"),
+                    encode_bar_json(*map(F.col, ["symbol", "ts", "open", "high", "low", "close", "volume"])).alias("value")))
+
+
 def daily_feed_digest(ticks: DataFrame) -> DataFrame:
     """Per symbol and bar date: ticks, first and last arrival, last close, and its day-over-day change.
 

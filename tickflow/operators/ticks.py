@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tickflow import DEFAULT_TOPIC
 from tickflow.functions.parsing import utc_date
-from tickflow.functions.payload import parse_payload, payload_columns
+from tickflow.functions.payload import parse_payload, payload_columns, payload_field_types
+from tickflow.session import ship_package_code
 
 TICK_COLUMNS = ["partition", "offset", "arrived_at", "symbol", "ts", "close"]
 BAR_COLUMNS = ["partition", "offset", "arrived_at", "symbol", "ts",
@@ -127,6 +128,19 @@ def good_ticks(messages: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
         F.col("symbol").isNotNull() & F.col("ts").isNotNull() & F.col("close").isNotNull())
 
 
+def payload_fields(messages: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Top-level fields of the topic's valid messages by JSON type: in how many messages, and from when to when."""
+    ship_package_code()
+    valid = F.when(F.col("valid_json"), F.col("raw"))     # a filter could run after the Python function
+    found = decode_messages(messages, topic).select(
+        "partition", "offset", "arrived_at", payload_field_types(valid).alias("_fields"))
+    return (_one_per_message(found, topic)
+            .select("arrived_at", F.inline("_fields"))
+            .groupBy("field", "json_type")
+            .agg(F.count(F.lit(1)).alias("messages"), F.min("arrived_at").alias("first_arrived_at"),
+                 F.max("arrived_at").alias("last_arrived_at")))
+
+
 def message_quality_daily(messages: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Messages per UTC day of arrival and parse outcome ('ok' or a quarantine reason)."""
     return (

@@ -16,10 +16,16 @@ from tickflow.sources.tables import (
     spread_over_cores,
     table_path,
 )
+from tickflow.sources.topics import topic_kafka_batch
 
 
-def messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price topic dump; its JSON parse is the heaviest per-row work, so spread it over the cores."""
+def messages(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC, servers: str | None = None) -> DataFrame:
+    """The price topic dump, or ``topic`` itself from the brokers at ``servers``.
+
+    The JSON parse is the heaviest per-row work, so a small dump is spread over the cores.
+    """
+    if servers:
+        return topic_kafka_batch(spark, servers, topic)
     return spread_over_cores(read_messages(spark, table_path(data_dir, "messages")))
 
 
@@ -39,8 +45,8 @@ def ticks(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> Dat
     return tick_ops.parse_ticks(messages(spark, data_dir), topic)
 
 
-def bars(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    return tick_ops.parse_bars(messages(spark, data_dir), topic)
+def bars(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC, servers: str | None = None) -> DataFrame:
+    return tick_ops.parse_bars(messages(spark, data_dir, topic, servers), topic)
 
 
 def records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,26 +5,26 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow import DEFAULT_TOPIC
-from tickflow.operators import analytics, averages, feed, indicators, models, reconcile, series, sketches
+from tickflow.operators import analytics, averages, feed, history, indicators, models, reconcile, series, sketches, studies
 from tickflow.operators import ticks as tick_ops, trades as trade_ops, vendor as vendor_ops
 from tickflow.plans import inputs
 from tickflow.session import scratch_path
-from tickflow.sources.publish import FileTopic, publish
-from tickflow.sources.tables import read_watchlist
+from tickflow.sources.publish import FileTopic, KafkaTopic, publish
+from tickflow.sources.tables import read_messages, read_watchlist
 from tickflow.sources.topics import replay_topic
-from tickflow.streaming.sinks import BatchFolderSink
+from tickflow.streaming.sinks import BatchFolderSink, KeyedChangelog
 
 
 # --- price topic ---------------------------------------------------------
 
-def topic_replay_job(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+def topic_replay_job(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC,
+                     servers: str | None = None) -> DataFrame:
     """Every retained message of the topic once, from the earliest offset to the end seen at start."""
-    return replay_topic(inputs.messages(spark, data_dir), topic)
+    return replay_topic(inputs.messages(spark, data_dir, topic, servers), topic)
 
 
 def parse_ticks_job(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
@@ -41,22 +41,21 @@ def message_quarantine_job(spark: SparkSession, data_dir: str, topic: str = DEFA
                            out_dir: str | None = None) -> DataFrame:
     """Split the topic into a tick table of usable messages and a quarantine table of the rest.
 
-    Both tables are written below ``out_dir`` (default: a new folder below
-    the checkpoint root) from one classification pass over the messages;
-    returns the quarantine table.
+    Both tables are written in one pass over the messages, as ``usable=true``
+    and ``usable=false`` below ``out_dir`` (default: a new folder below the checkpoint
+    root); returns the quarantine table.
     """
     root = out_dir or scratch_path(spark, "message_quarantine")
     classified = tick_ops.classify_messages_with_ticks(inputs.messages(spark, data_dir), topic)
-    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        (classified.where(F.col("reason").isNull()).select(*tick_ops.TICK_COLUMNS)
-         .write.mode("errorifexists").parquet(os.path.join(root, "ticks")))
-        (classified.where(F.col("reason").isNotNull())
-         .select("partition", "offset", "arrived_at", "reason", "raw")
-         .write.mode("errorifexists").parquet(os.path.join(root, "quarantine")))
-    finally:
-        classified.unpersist()
-    return spark.read.parquet(os.path.join(root, "quarantine"))
+    (classified.withColumn("usable", F.col("reason").isNull())
+     .write.mode("errorifexists").partitionBy("usable").parquet(root))
+    return (spark.read.schema(classified.schema.add("usable", "boolean")).parquet(root).where("NOT usable")
+            .select("partition", "offset", "arrived_at", "reason", "raw"))
+
+
+def payload_fields_job(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Which fields the topic's messages carry, with which JSON types and since when."""
+    return tick_ops.payload_fields(inputs.messages(spark, data_dir), topic)
 
 
 def message_quality_daily_job(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
@@ -223,33 +222,40 @@ def _staged(messages: DataFrame, name: str) -> DataFrame:
     return messages.sparkSession.read.parquet(path)
 
 
+def _target(topic: str, root: str, servers: str | None) -> KafkaTopic | FileTopic:
+    """Where to publish: the topic on the brokers at ``servers``, or else files below ``root``."""
+    return KafkaTopic(servers, topic) if servers else FileTopic(os.path.join(root, "topic"), topic)
+
+
 def feed_publish_cycle_job(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC,
-                           watchlist_path: str | None = None, topic_path: str | None = None) -> DataFrame:
+                           watchlist_path: str | None = None, topic_path: str | None = None,
+                           servers: str | None = None) -> DataFrame:
     """One feed cycle: publish each watched symbol's newest readable bar and record every outcome.
 
-    The messages are appended to the file-backed topic at ``topic_path``
-    (default: a new folder below the checkpoint root) and the per-symbol
-    outcomes of this cycle to ``status`` next to it, so the job can run again and
-    again on one topic.  Returns the published messages.
+    The messages go to ``topic`` on the brokers at ``servers``, or else to the
+    file-backed topic at ``topic_path`` (default: a new folder below the checkpoint
+    root); the per-symbol outcomes of this cycle are appended to ``status`` at that path.
+    The job can run again and again on one topic.  Returns the published messages.
     """
     watchlist = (read_watchlist(spark, watchlist_path) if watchlist_path
                  else inputs.watchlist(spark, data_dir))
     bars = inputs.vendor_bars(spark, data_dir)
     root = topic_path or scratch_path(spark, "feed_cycle")
     messages = _staged(vendor_ops.feed_cycle_messages(watchlist, bars), "feed_messages")
-    publish(messages, FileTopic(os.path.join(root, "topic"), topic))
+    publish(messages, _target(topic, root, servers))
     BatchFolderSink(os.path.join(root, "status")).append(vendor_ops.feed_status(watchlist, bars))
     return messages
 
 
 def feed_publish_single_job(spark: SparkSession, data_dir: str, symbol: str | None = None,
-                            topic: str = DEFAULT_TOPIC, topic_path: str | None = None) -> DataFrame:
+                            topic: str = DEFAULT_TOPIC, topic_path: str | None = None,
+                            servers: str | None = None) -> DataFrame:
     """The single-symbol feed: default symbol is the watchlist entry at position 1."""
     watchlist = inputs.watchlist(spark, data_dir)
     chosen = (watchlist.where(F.col("position") == 1).select("symbol") if symbol is None
               else spark.createDataFrame([(symbol,)], "symbol string"))
     messages = _staged(vendor_ops.feed_cycle_messages(chosen, inputs.vendor_bars(spark, data_dir)), "feed_messages")
-    publish(messages, FileTopic(os.path.join(topic_path or scratch_path(spark, "feed_single"), "topic"), topic))
+    publish(messages, _target(topic, topic_path or scratch_path(spark, "feed_single"), servers))
     return messages
 
 
@@ -329,7 +335,7 @@ def stale_symbols_job(spark: SparkSession, data_dir: str, topic: str = DEFAULT_T
 
 
 def publish_minute_bars_job(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC,
-                            topic_path: str | None = None) -> DataFrame:
+                            topic_path: str | None = None, servers: str | None = None) -> DataFrame:
     """Minute bars from trades published as keyed JSON messages; returns the messages.
 
     The bars are written once to the checkpoint folder, so publishing and
@@ -337,10 +343,65 @@ def publish_minute_bars_job(spark: SparkSession, data_dir: str, topic: str = DEF
     """
     root = topic_path or scratch_path(spark, "minute_bar_messages")
     written = _staged(feed.publish_minute_bars(inputs.minute_bars(spark, data_dir)), "staged_minute_bars")
-    publish(written.select("key", "value"), FileTopic(os.path.join(root, "topic"), topic))
+    publish(written.select("key", "value"), _target(topic, root, servers))
     return written
 
 
+def feed_backfill_job(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC,
+                      target_topic: str = f"{DEFAULT_TOPIC}_backfill", topic_path: str | None = None,
+                      servers: str | None = None) -> DataFrame:
+    """Publish the curated bars of watched symbols that neither topic carries yet; returns those messages.
+
+    The target is a topic of its own, since charts take a topic's last arrival as the
+    current price.  With ``servers`` both topics are Kafka topics, which must exist; without, the
+    source is the topic dump and the target a file-backed topic at ``topic_path``.
+    A second run finds its own messages on the target and publishes none again.
+    """
+    carried = inputs.bars(spark, data_dir, topic, servers).unionByName(
+        inputs.bars(spark, data_dir, target_topic, servers))
+    target = _target(target_topic, topic_path or scratch_path(spark, "feed_backfill"), servers)
+    if isinstance(target, FileTopic) and target.exists(spark):
+        carried = carried.unionByName(tick_ops.parse_bars(read_messages(spark, target.path), target_topic))
+    wanted = vendor_ops.watchlist_bars(inputs.vendor_bars(spark, data_dir), inputs.watchlist(spark, data_dir))
+    curated = vendor_ops.vendor_bars_curate(vendor_ops.bar_records(wanted))
+    messages = _staged(feed.feed_backfill(curated, carried), "backfill_messages")
+    publish(messages, target)
+    return messages
+
+
+# --- bar history ---------------------------------------------------------------
+
+def consolidated_minute_bars_job(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC,
+                                 table: str | None = None) -> DataFrame:
+    """Upsert the best bar of every symbol and minute into the history at ``table``; returns its content.
+
+    A bar of a preferred source replaces one of another source, never the reverse.
+    """
+    bars = history.consolidated_minute_bars(
+        inputs.curated(spark, data_dir), reconcile.bars_from_messages_upsert(inputs.bars(spark, data_dir, topic)),
+        inputs.minute_bars(spark, data_dir))
+    target = KeyedChangelog(table or os.path.join(scratch_path(spark, "consolidated"), "bars"), ["symbol", "ts"],
+                            winner=lambda: -history.source_rank(F.col("source")))
+    target.append(bars)
+    return target.read(spark)
+
+
+def vendor_bar_versions_job(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Upsert all versions of the landed vendor bars into the table at ``table``; returns its content.
+
+    Valid rows are kept in ``<table>_rows``, so that files may land in any order and
+    more than once.  Only the bars that this run's files touch are numbered again; more
+    rows never give a bar fewer versions, so every old number is replaced.
+    """
+    path = table or os.path.join(scratch_path(spark, "bar_versions"), "versions")
+    landed = KeyedChangelog(f"{path}_rows", ["row_id"])
+    run = landed.append(vendor_ops.valid_bars(inputs.records(spark, data_dir)))
+    touched = BatchFolderSink(landed.path).read(spark).where(F.col("_batch") == run).select("symbol", "ts")
+    versions = KeyedChangelog(path, ["symbol", "ts", "version"])
+    versions.append(history.vendor_bar_versions(landed.read(spark).join(touched, ["symbol", "ts"], "left_semi")))
+    return versions.read(spark)
+
+
 # --- sketches and samples ------------------------------------------------------
 
 def approx_distinct_symbols_daily_job(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
@@ -409,6 +470,17 @@ def correlated_symbol_groups_job(spark: SparkSession, data_dir: str, threshold:
                                               inputs.watchlist(spark, data_dir), threshold)
 
 
+def ma_crossover_backtest_job(spark: SparkSession, data_dir: str, fast: int = 5, slow: int = 20) -> DataFrame:
+    """Growth from trading moving-average crossovers against simply holding, per symbol."""
+    return studies.ma_crossover_backtest(inputs.minute_bars(spark, data_dir), fast, slow)
+
+
+def watchlist_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The watchlist as one equal-weight index, minute by minute."""
+    watched = vendor_ops.watchlist_bars(inputs.trades(spark, data_dir), inputs.watchlist(spark, data_dir))
+    return studies.watchlist_index(trade_ops.minute_bars_from_trades(watched))
+
+
 def volume_trend_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.volume_trend_fit(daily_ohlcv_job(spark, data_dir))
 

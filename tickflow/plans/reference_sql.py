@@ -577,3 +577,85 @@ missed AS (
 SELECT symbol, min(m) AS gap_start, max(m) + INTERVAL 1 MINUTE AS gap_end, day, count(*) AS missed_minutes
 FROM missed GROUP BY symbol, day, island HAVING count(*) > 5
 """
+
+PAYLOAD_FIELDS_SQL = "WITH " + _MESSAGES_CTE + """
+SELECT e.key AS field,
+       CASE e.type WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+                   WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END AS json_type,
+       count(DISTINCT ("partition", "offset")) AS messages,
+       min(arrived_at) AS first_arrived_at, max(arrived_at) AS last_arrived_at
+FROM good, json_each(good.j) e GROUP BY 1, 2
+"""
+
+CONSOLIDATED_MINUTE_BARS_SQL = "WITH " + _MESSAGES_CTE + "," + _UPSERT + "," + _RECORDS_CTE + "," + _TRADES_CTE + "," + _MINUTE_BARS + """,
+every_bar AS (
+  SELECT symbol, ts, 'vendor' AS source, 1 AS place, open, high, low, close, volume FROM cur
+  UNION ALL SELECT symbol, ts, 'feed', 2, open, high, low, close, volume FROM ups
+  UNION ALL SELECT symbol, bar_ts, 'trades', 3, open, high, low, close, volume FROM mb
+)
+SELECT * EXCLUDE (place) FROM every_bar
+QUALIFY row_number() OVER (PARTITION BY symbol, ts ORDER BY place) = 1
+"""
+
+VENDOR_BAR_VERSIONS_SQL = "WITH " + _RECORDS_CTE + """,
+v AS (
+  SELECT *, (open, high, low, close, volume) IS DISTINCT FROM lag((open, high, low, close, volume)) OVER w AS opens
+  FROM qr WHERE reason IS NULL WINDOW w AS (PARTITION BY symbol, ts ORDER BY row_id)
+)
+SELECT symbol, ts, row_number() OVER w AS version, fetched_at AS valid_from, lead(fetched_at) OVER w AS valid_to,
+       open, high, low, close, volume, row_id AS source_row_id
+FROM v WHERE opens WINDOW w AS (PARTITION BY symbol, ts ORDER BY row_id)
+"""
+
+MA_CROSSOVER_BACKTEST_SQL = "WITH " + _TRADES_CTE + "," + _MINUTE_BARS + """,
+b AS (SELECT symbol, bar_ts, close, CAST(round(close * 10000) AS BIGINT) AS units FROM mb WHERE close > 0),
+m AS (
+  SELECT symbol, bar_ts, close, lag(close) OVER w AS before,
+         row_number() OVER w >= 20
+         AND 4 * sum(units) OVER (PARTITION BY symbol ORDER BY bar_ts ROWS 4 PRECEDING)
+             > sum(units) OVER (PARTITION BY symbol ORDER BY bar_ts ROWS 19 PRECEDING) AS is_long
+  FROM b WINDOW w AS (PARTITION BY symbol ORDER BY bar_ts)
+),
+s AS (SELECT *, coalesce(lag(is_long) OVER (PARTITION BY symbol ORDER BY bar_ts), false) AS held FROM m),
+e AS (
+  SELECT *, product(CASE WHEN held THEN close / before ELSE 1 END)
+            OVER (PARTITION BY symbol ORDER BY bar_ts ROWS UNBOUNDED PRECEDING) AS equity FROM s
+),
+p AS (SELECT *, max(equity) OVER (PARTITION BY symbol ORDER BY bar_ts ROWS UNBOUNDED PRECEDING) AS peak FROM e)
+SELECT symbol, count(*) AS bars, count(*) FILTER (is_long AND NOT held) AS entries,
+       arg_max(equity, bar_ts) AS strategy_growth, arg_max(close, bar_ts) / arg_min(close, bar_ts) AS hold_growth,
+       min(equity / peak) AS worst_ratio
+FROM p GROUP BY symbol
+"""
+
+WATCHLIST_INDEX_SQL = "WITH " + _TRADES_CTE + "," + _MINUTE_BARS + """,
+b AS (
+  SELECT symbol, CAST(bar_ts AS DATE) AS day, bar_ts, close FROM mb
+  WHERE close > 0 AND symbol IN (SELECT symbol FROM watchlist)
+),
+members AS (
+  SELECT d.symbol, d.day, arg_max(b.close, b.bar_ts) AS base
+  FROM (SELECT DISTINCT symbol, day FROM b) d JOIN b ON b.symbol = d.symbol AND b.day < d.day GROUP BY 1, 2
+),
+grid AS (
+  SELECT symbol, day, base, day + INTERVAL 570 MINUTE + k * INTERVAL 1 MINUTE AS minute_ts FROM members, range(0, 390) r(k)
+),
+priced AS (
+  SELECT g.minute_ts, g.base, coalesce(b.close, g.base) AS price
+  FROM grid g ASOF LEFT JOIN b ON g.symbol = b.symbol AND g.day = b.day AND g.minute_ts >= b.bar_ts
+)
+SELECT minute_ts, count(*) AS members, avg(price / base) AS index_growth,
+       count(*) FILTER (price > base) AS rising, count(*) FILTER (price < base) AS falling
+FROM priced GROUP BY 1
+"""
+
+# The message value is JSON text, whose layout may differ; the tests parse it back instead.
+FEED_BACKFILL_BARS_SQL = "WITH " + _MESSAGES_CTE + "," + _UPSERT + "," + _RECORDS_CTE + """
+SELECT symbol, ts, open, high, low, close, volume, encode(symbol) AS key
+FROM cur ANTI JOIN ups USING (symbol, ts) WHERE symbol IN (SELECT symbol FROM watchlist)
+"""
+
+TOPIC_CLEAN_BARS_SQL = "WITH " + _MESSAGES_CTE + """
+SELECT "partition", "offset", symbol, ts, open, high, low, close, volume, encode(symbol) AS key
+FROM bars WHERE symbol IS NOT NULL AND ts IS NOT NULL AND close IS NOT NULL
+"""

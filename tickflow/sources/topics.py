@@ -9,7 +9,7 @@ offline runs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow import DEFAULT_TOPIC
@@ -43,6 +43,12 @@ def kafka_batch_reader_options(servers: str, topic: str = DEFAULT_TOPIC) -> dict
     }
 
 
+def topic_kafka_batch(spark: SparkSession, servers: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """All retained messages of a Kafka topic, up to its end when the read starts."""
+    return (spark.read.format("kafka").options(**kafka_batch_reader_options(servers, topic)).load()
+            .select("topic", "partition", "offset", "timestamp", "key", "value"))
+
+
 def replay_topic(messages: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Every retained message of ``topic`` once, unchanged and unparsed.
 

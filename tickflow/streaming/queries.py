@@ -25,20 +25,24 @@ from tickflow.operators.sketches import HLL_LG_K
 from tickflow.streaming.sinks import BatchFolderSink, KeyedChangelog, run_query
 
 
-def stream_ticks(messages: DataFrame, topic: str = DEFAULT_TOPIC, dedup: bool = True) -> DataFrame:
-    """Parsed ticks of a message stream; with ``dedup`` each (partition, offset) passes once.
+def _once(parsed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Each (partition, offset) of ``parsed``, which comes from the stream ``messages``, once.
 
-    A Kafka topic never repeats an offset, but replays of dumped topics do;
-    deduplication keeps every message id in the state store (use the RocksDB
-    state store provider for large topics).
+    Dumped topics may repeat a message, so every message id stays in the state store.  A Kafka source,
+    which alone has a ``timestampType``, never repeats an offset and needs no such state.
     """
+    return parsed if "timestampType" in messages.columns else parsed.dropDuplicates(["partition", "offset"])
+
+
+def stream_ticks(messages: DataFrame, topic: str = DEFAULT_TOPIC, dedup: bool = True) -> DataFrame:
+    """Parsed ticks of a message stream; with ``dedup`` each (partition, offset) passes once."""
     ticks = tick_ops.decode_messages(messages, topic).select(*tick_ops.TICK_COLUMNS)
-    return ticks.dropDuplicates(["partition", "offset"]) if dedup else ticks
+    return _once(ticks, messages) if dedup else ticks
 
 
 def stream_bars(messages: DataFrame, topic: str = DEFAULT_TOPIC, dedup: bool = True) -> DataFrame:
     bars = tick_ops.decode_messages(messages, topic).select(*tick_ops.BAR_COLUMNS)
-    return bars.dropDuplicates(["partition", "offset"]) if dedup else bars
+    return _once(bars, messages) if dedup else bars
 
 
 # --- windowed aggregates in update mode ---------------------------------------
@@ -134,10 +138,9 @@ def start_message_quarantine(messages: DataFrame, ticks_table: str, quarantine_t
                              topic: str = DEFAULT_TOPIC, trigger=None, timeout_s=None):
     """Split the topic into usable ticks and quarantined messages, each message once."""
     decoded = tick_ops.decode_messages(messages, topic).withColumn("reason", tick_ops.quarantine_reason())
-    classified = decoded.select(
+    classified = _once(decoded.select(
         "partition", "offset", "arrived_at", "symbol", "ts", "close", "reason",
-        F.when(F.col("reason").isNotNull(), F.col("raw")).alias("raw"),
-    ).dropDuplicates(["partition", "offset"])
+        F.when(F.col("reason").isNotNull(), F.col("raw")).alias("raw")), messages)
     good, bad = BatchFolderSink(ticks_table), BatchFolderSink(quarantine_table)
 
     def split(batch: DataFrame, batch_id: int) -> None:
@@ -151,6 +154,37 @@ def start_message_quarantine(messages: DataFrame, ticks_table: str, quarantine_t
     return run_query(writer, checkpoint, trigger, timeout_s)
 
 
+def start_topic_clean(messages: DataFrame, clean_table: str, quarantine_table: str, checkpoint: str,
+                      topic: str = DEFAULT_TOPIC, kafka=None, trigger=None, timeout_s=None):
+    """Usable bars as uniform messages keyed by symbol; the others are set aside with their reason.
+
+    Clean messages are appended to ``clean_table`` and, if given, sent to the
+    :class:`~tickflow.sources.publish.KafkaTopic` ``kafka``.  A micro-batch that is repeated after a
+    failure replaces its rows in the tables, but may reach Kafka again.
+    """
+    from tickflow.sources.publish import publish
+
+    decoded = tick_ops.decode_messages(messages, topic).withColumn("reason", tick_ops.quarantine_reason())
+    classified = _once(decoded.select(
+        *tick_ops.BAR_COLUMNS, "reason", F.when(F.col("reason").isNotNull(), F.col("raw")).alias("raw")), messages)
+    clean, rejected = BatchFolderSink(clean_table), BatchFolderSink(quarantine_table)
+    bar = ["symbol", "ts", "open", "high", "low", "close", "volume"]
+
+    def split(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        rejected.write(batch.where(F.col("reason").isNotNull())
+                       .select("partition", "offset", "arrived_at", "reason", "raw"), batch_id)
+        usable = batch.where(F.col("reason").isNull()).select(
+            "partition", "offset", *bar, encode_key(F.col("symbol")).alias("key"),
+            encode_bar_json(*map(F.col, bar)).alias("value"))
+        clean.write(usable, batch_id)
+        if kafka is not None:
+            publish(usable, kafka)
+        batch.unpersist()
+
+    return run_query(classified.writeStream.outputMode("append").foreachBatch(split), checkpoint, trigger, timeout_s)
+
+
 # --- keyed upserts ------------------------------------------------------------------
 
 def topic_bar_table(path: str) -> KeyedChangelog:
@@ -373,7 +407,7 @@ def read_symbol_board(spark: SparkSession, table: str) -> DataFrame:
 # --- the feed ----------------------------------------------------------------------------
 
 def start_latest_bar_feed(vendor_bars: DataFrame, watchlist: DataFrame, topic, checkpoint: str,
-                          every: str = "60 seconds", trigger=None, timeout_s=None):
+                          every: str = "60 seconds", trigger=None, timeout_s=None, kafka=None):
     """On each trigger, publish every watched symbol's newest readable bar to the topic.
 
     The newest bar per symbol (greatest ts, then greatest row_id) is kept as
@@ -381,7 +415,7 @@ def start_latest_bar_feed(vendor_bars: DataFrame, watchlist: DataFrame, topic, c
     symbol whose newest close is readable, changed or not, keyed by symbol.
     ``topic`` is a :class:`~tickflow.sources.publish.KafkaTopic`, or a folder
     path for a file-backed topic written one folder per trigger (replays
-    overwrite their own folder).  An idle stream runs no batch and publishes
+    overwrite their own folder); ``kafka`` names a Kafka topic to send to besides.  An idle stream runs no batch and publishes
     nothing; a trigger with no readable bar publishes nothing either.
     """
     from tickflow.sources.publish import publish
@@ -405,8 +439,9 @@ def start_latest_bar_feed(vendor_bars: DataFrame, watchlist: DataFrame, topic, c
             return
         if folder is not None:
             folder.write(messages, batch_id)
-        else:
-            publish(messages, topic)
+        for broker_topic in [kafka] if folder is not None else [topic, kafka]:
+            if broker_topic is not None:
+                publish(messages, broker_topic)
 
     writer = newest.writeStream.outputMode("complete").foreachBatch(publish_cycle)
     return run_query(writer, checkpoint, trigger or {"processingTime": every}, timeout_s)
