@@ -13,6 +13,8 @@ from tickflow.sources.tables import spread_over_cores, table_path
 
 # A side of a join is broadcast only after counting it; beyond this many narrow rows it is shuffled.
 BROADCAST_ROWS = 500_000
+# Texts handed to a Python worker at once.  Both sides hold several copies of such a batch, outside the JVM's heap.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -39,6 +41,11 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
 
 def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
                 schema: str) -> DataFrame:
-    """``df.mapInArrow`` with this package's code travelling along with the tasks."""
+    """``df.mapInArrow`` with this package's code travelling along with the tasks.
+
+    A session that does not limit the size of Arrow batches itself gets ``BATCH_BYTES`` as its limit.
+    """
     ship_package_code()
+    if df.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
+        df.sparkSession.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     return df.mapInArrow(function, schema)
