@@ -112,6 +112,15 @@ def test_terms_that_give_an_address_away_are_removed(spark):
     assert clean[50] == texts[50] and clean[203] is None and sanitise(docs).columns == docs.columns
 
 
+def test_copies_of_documents_hide_no_disclosing_term(spark):
+    # Made-up names and addresses.
+    texts = [f"zorblat {k} writes from jo@ex.org about the weather" for k in ("one", "two", "three")]
+    texts += [f"the weather about number {k} is fine" for k in range(200)]
+    docs = spark.createDataFrame([(k, t) for k, t in enumerate(texts * 20)], "doc_id long, text string")
+    told = {r.doc_id for r in personal_data_report(docs).where("n_term > 0").collect()}
+    assert told == {k for k, t in enumerate(texts * 20) if "zorblat" in t}
+
+
 def test_url_rules_and_host_distrust(spark):
     link = '<a href="http://bad.example.net/es/1">'
     pages = [(1, "http://x.EXAMPLE.com/en/1", None), (2, "https://www.example.com/en/?q", ""), (3, "http://bad.example.net/es/1", ""),

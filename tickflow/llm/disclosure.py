@@ -85,18 +85,27 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
 
 def disclosing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """(term, disclosure) of the terms that tell too much about an entity of ``found``, by the words of all ``docs``."""
-    near = found.select(F.explode(F.concat(*(kind for kind, _, _ in KINDS))).alias("span")).select(
-        F.lower("span.value").alias("entity"), F.lower(F.concat_ws(" ", "span.before", "span.after")).alias("context"))
+    """(term, disclosure) of the terms that tell too much about an entity of ``found``, by the words of all ``docs``.
+
+    All counts are of different texts, so copies of a document change nothing.
+    """
+    near = found.select("text_hash", F.explode(F.concat(*(kind for kind, _, _ in KINDS))).alias("span")).select(
+        "text_hash", F.lower("span.value").alias("entity"), F.lower(F.concat_ws(" ", "span.before", "span.after")).alias("context"))
     near = near.distinct()
-    entities = near.groupBy("entity").agg(F.count("*").alias("times")).where(F.col("times") >= MIN_CONTEXTS)
-    met = near.join(entities, "entity").select("entity", "times", F.explode(F.array_distinct(
-        F.regexp_extract_all("context", F.lit(TERM), F.lit(0)))).alias("term"))
-    met = settled(met.groupBy("entity", "times", "term").agg(F.count("*").alias("together")).where(
-        F.col("together") >= MIN_CONTEXTS))
+    entities = near.groupBy("entity").agg(F.count_distinct("text_hash").alias("times"), F.count_distinct("context").alias("contexts"))
+    met = near.join(entities.where(F.col("contexts") >= MIN_CONTEXTS), "entity").select(
+        "entity", "times", "text_hash", "context",
+        F.explode(F.array_distinct(F.regexp_extract_all("context", F.lit(TERM), F.lit(0)))).alias("term"))
+    met = settled(met.groupBy("entity", "times", "term").agg(
+        F.count_distinct("text_hash").alias("together"), F.count_distinct("context").alias("contexts")).where(
+        F.col("contexts") >= MIN_CONTEXTS))
     terms = small_side(settled(met.select("term").distinct()))
-    known = _words(docs).join(terms, "term").groupBy("term").agg(F.count("*").alias("holders"))
-    total = F.lit(float(max(2, found.count())))
+    copies = settled(found.groupBy("text_hash").agg(F.count("*").alias("copies")))
+    copied = docs.join(small_side(copies.where("copies > 1")), "text_hash", "left")
+    # The copies of a text share one count, so that words need no shuffle by text.
+    known = _words(copied, "copies").join(terms, "term").groupBy("term").agg(
+        F.round(F.sum(1 / F.coalesce("copies", F.lit(1)))).alias("holders"))
+    total = F.lit(float(max(2, copies.count())))
     information = -F.log2(F.least(F.col("times") / total, F.lit(0.5)))
     told = information + F.log2(F.least(F.col("together") / F.col("holders"), F.lit(1.0)))
     return met.join(known, "term").groupBy("term").agg(F.max(told / information).alias("disclosure")).where(
