@@ -108,6 +108,21 @@ def test_leaks_are_found_whole_and_edited_and_clean_texts_left_alone(spark):
     assert benchmark_leaks(_frame(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_items_with_a_quarter_of_their_words_edited_are_all_found(spark):
+    rng = random.Random(7)
+    items = [_words(rng, size) for size in (8, 9, 12, 15, 30, 59, 100, 128, 131, 300) for _ in range(20)]
+    benchmark = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(items)], "item_id long, text string")
+    texts = []
+    for item in items:
+        own, noise = list(item), _words(rng, 60)
+        for _ in range(len(item) // 4):
+            place = rng.randrange(len(own))
+            own[place:place + rng.randint(0, 1)] = ["changed" + str(rng.random())[2:6]] * rng.randint(0, 1)
+        texts.append(" ".join(noise[:30] + own + noise[30:]))
+    got = benchmark_leaks(_frame(spark, texts), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in got) == [(k, k) for k in range(len(items))]
+
+
 def test_edit_distance_counts_edits_anywhere_in_the_text():
     item, text = np.array([1, 2, 3, 4, 5]), np.array([9, 9, 1, 2, 7, 4, 5, 9])
     assert edit_distance_within(item, text) == 1

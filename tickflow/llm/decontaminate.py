@@ -1,22 +1,15 @@
 """Benchmark decontamination: documents that hold a benchmark item, word for word or nearly.
 
-The search compares each item with every item-sized window of words that
-could start like it.  A random walk over a window's words (step j either
-stays or moves on, as a random bit of j and the word decides) maps edit
-distance to Hamming distance: windows that differ by few edits give walks
-that agree at most steps.  A repetition samples steps of that walk, and a window
-is a candidate where it agrees with the item at all of them; its first sample is
-the window's own first word, which lets a text pass with one table look-up
-per word.  Each repetition turns the item to start at another of its rarest
-words and draws another walk.  Candidates are confirmed by exact edit distance.
-
-With 12 repetitions of three samples, an item with a tenth of its words
-changed is found with a probability of about 0.99, an unchanged one always.
+An edit changes at most two of an item's pairs of neighbouring words.  So of any
+2k + 3 pairs, at least three are still there after k edits, and edits shift them
+against each other by at most k words.  The search looks up every pair of a text
+among the 2k + 3 rarest pairs of each item, k being the most edits allowed, and
+compares item and text by exact edit distance wherever three pairs lie so close.
+This misses no item, however its edits are spread.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,11 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.llm.tables import map_batches
-from tickflow.llm.words import mixed, text_slices, word_hashes
+from tickflow.llm.words import shingles, text_slices, word_hashes
 
-REPETITIONS = 12
-SAMPLED_STEPS = 2
 MAX_EDITS = 0.25
+# Pairs that must be left of an item.  With a quarter of its words edited, an item of SHORTEST words keeps just as many.
+PAIRS_LEFT = 3
 # Items of fewer words say too little; longer ones than LONGEST are looked for in parts.
 SHORTEST, LONGEST = 8, 128
 # Items searched for in one pass over the documents: what a task holds in memory.
@@ -39,30 +32,15 @@ ITEMS_AT_ONCE = 20_000
 
 @dataclass
 class ItemIndex:
-    """Items' words, and for each repetition its start word, turn and sampled words, sorted by start word."""
+    """Items' words, ids, sizes and most edits, and their rarest word pairs, sorted, with item and place of each."""
 
     words: list[np.ndarray]
     ids: np.ndarray
-    start_words: np.ndarray
+    sizes: np.ndarray
+    allowed: np.ndarray
+    pairs: np.ndarray
     item: np.ndarray
-    turn: np.ndarray
-    repetition: np.ndarray
-    steps: np.ndarray
-    sampled: np.ndarray
-
-
-def _walk(words: np.ndarray, first: np.ndarray, low: np.ndarray, high: np.ndarray, turn: np.ndarray, size: np.ndarray,
-          repetition: np.ndarray, steps: np.ndarray) -> np.ndarray:
-    """Words that the walks over turned windows meet at ``steps`` (a row per window); 0 beyond a window or its text."""
-    met = np.zeros(steps.shape, np.uint64)
-    place = np.zeros(len(first), np.int64)
-    for step in range(int(steps.max(initial=-1)) + 1):
-        at = first + place - np.where(place >= size - turn, size, 0)
-        inside = (at >= low) & (at < high) & (place < size)
-        word = np.where(inside, words[np.clip(at, 0, len(words) - 1)], np.uint64(0))
-        np.copyto(met, word[:, None], where=steps == step)
-        place += (mixed(word ^ mixed(repetition * np.uint64(1000) + np.uint64(step))) & np.uint64(1)).astype(np.int64)
-    return met
+    place: np.ndarray
 
 
 def build_index(items: list[tuple[int, str]]) -> ItemIndex:
@@ -77,23 +55,17 @@ def build_index(items: list[tuple[int, str]]) -> ItemIndex:
             count = -(-len(own) // LONGEST)
             parts += [(item, part) for part in np.array_split(own, count)]
     words, ids = [part for _, part in parts], np.array([item for item, _ in parts], np.int64)
-    seen = Counter(w for own in words for w in own.tolist())
-    rows = []
-    for k, own in enumerate(words):
-        rarest = sorted(range(len(own)), key=lambda place: (seen[int(own[place])], place))[:REPETITIONS]
-        rows += [(own[place], k, place, r) for r, place in enumerate(rarest)]
-    start, item, turn, repetition = (np.array(c, t) for c, t in zip(
-        zip(*rows) if rows else [[]] * 4, (np.uint64, np.int64, np.int64, np.uint64)))
-    order = np.argsort(start, kind="stable")
-    start, item, turn, repetition = start[order], item[order], turn[order], repetition[order]
-    size = np.array([len(words[k]) for k in item], np.int64)
-    # Walks move on at every other step, so 1.5 steps a word stay within the window.
-    reach = np.maximum(size * 3 // 2, 2)
-    steps = 1 + np.random.default_rng(1).integers(0, 2**31, (len(start), SAMPLED_STEPS)) % (reach - 1)[:, None]
-    joined = np.concatenate([*words, np.zeros(1, np.uint64)])
-    low = (np.cumsum([0, *map(len, words)])[:-1])[item] if len(item) else item
-    sampled = _walk(joined, low + turn, low, low + size, turn, size, repetition, steps)
-    return ItemIndex(words, ids, start, item, turn, repetition, steps, sampled)
+    sizes = np.array([len(own) for own in words], np.int64)
+    allowed = (MAX_EDITS * sizes).astype(np.int64)
+    pairs = [shingles(own, np.array([0, len(own)]), 2)[0] for own in words]
+    _, back, seen = np.unique(np.concatenate([*pairs, np.zeros(0, np.uint64)]), return_inverse=True, return_counts=True)
+    often = np.split(seen[back], np.cumsum(sizes - 1)[:-1])
+    places = [np.argsort(own, kind="stable")[:2 * most + PAIRS_LEFT] for own, most in zip(often, allowed)]
+    item = np.repeat(np.arange(len(words)), [len(own) for own in places[:len(words)]])
+    place = np.concatenate([*places, np.zeros(0, np.int64)])
+    pair = np.concatenate([*(own[at] for own, at in zip(pairs, places)), np.zeros(0, np.uint64)])
+    order = np.argsort(pair, kind="stable")
+    return ItemIndex(words, ids, sizes, allowed, pair[order], item[order], place[order])
 
 
 def edit_distance_within(item: np.ndarray, text: np.ndarray) -> int:
@@ -110,34 +82,39 @@ def edit_distance_within(item: np.ndarray, text: np.ndarray) -> int:
 
 def find_items(index: ItemIndex, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
     """(text number, item id, words of the item, edits) for the items that texts hold."""
-    if not len(index.start_words) or not len(words):
+    if not len(index.pairs) or not len(words):
         return
-    low = np.searchsorted(index.start_words, words, "left")
-    hit = np.flatnonzero(index.start_words[np.minimum(low, len(index.start_words) - 1)] == words)
-    counts = np.searchsorted(index.start_words, words[hit], "right") - low[hit]
+    pairs, pair_bounds = shingles(words, bounds, 2)
+    low = np.searchsorted(index.pairs, pairs, "left")
+    hit = np.flatnonzero(index.pairs[np.minimum(low, len(index.pairs) - 1)] == pairs)
+    counts = np.searchsorted(index.pairs, pairs[hit], "right") - low[hit]
     place = np.repeat(hit, counts)
     entry = np.arange(len(place)) - np.repeat(np.cumsum(counts) - counts, counts) + np.repeat(low[hit], counts)
-    text = np.searchsorted(bounds, place, "right") - 1
-    size = np.array([len(own) for own in index.words])[index.item[entry]]
-    met = _walk(words, place, bounds[text], bounds[text + 1], index.turn[entry], size, index.repetition[entry],
-                index.steps[entry])
-    same = np.flatnonzero((met == index.sampled[entry]).all(axis=1))
-    windows = np.unique(np.stack((text[same], index.item[entry[same]], place[same] - index.turn[entry[same]])), axis=1)
+    text, item = np.searchsorted(pair_bounds, place, "right") - 1, index.item[entry]
+    start = place - pair_bounds[text] + bounds[text] - index.place[entry]
+    order = np.lexsort((start, item, text))
+    text, item, start = text[order], item[order], start[order]
+    near = lambda a, b: (text[a] == text[b]) & (item[a] == item[b]) & (start[b] - start[a] <= index.allowed[item[a]])
+    first = np.arange(max(0, len(start) - PAIRS_LEFT + 1))
+    first = first[near(first, first + PAIRS_LEFT - 1)]
+    # Places that lie close together are compared at once.
+    apart = np.flatnonzero(~near(first[:-1], first[1:])) + 1
+    runs = zip(first[np.concatenate(([0], apart))], first[np.concatenate((apart - 1, [-1]))]) if len(first) else ()
     found: dict[tuple[int, int], tuple[int, int]] = {}
-    for row, item, start in windows.T.tolist():
-        own = index.words[item]
-        allowed = int(MAX_EDITS * len(own))
-        key = (row, int(index.ids[item]))
+    for one, last in runs:
+        row, item_number = int(text[one]), int(item[one])
+        own, allowed = index.words[item_number], int(index.allowed[item_number])
+        key = (row, int(index.ids[item_number]))
         if found.get(key, (0, allowed + 1))[1] == 0:
             continue
-        window = words[max(bounds[row], start - allowed):min(bounds[row + 1], start + len(own) + allowed)]
+        window = words[max(bounds[row], start[one] - allowed):min(bounds[row + 1], start[last] + len(own) + allowed)]
         if np.isin(own, window).sum() < len(own) - allowed:  # each word that is missing is an edit
             continue
         edits = edit_distance_within(own, window)
         if edits <= allowed and edits < found.get(key, (0, allowed + 1))[1]:
             found[key] = len(own), edits
-    for (row, item), (size, edits) in found.items():
-        yield row, item, size, edits
+    for (row, item_id), (size, edits) in found.items():
+        yield row, item_id, size, edits
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
