@@ -146,6 +146,16 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert [r.lang_pred for r in none] == ["und"]
 
 
+def test_texts_in_a_language_that_was_not_learned_are_rejected(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet").where("text IS NOT NULL AND lang IS NOT NULL")
+    texts = {r.lang: r.texts for r in docs.groupBy("lang").agg(F.slice(F.collect_list("text"), 1, 200).alias("texts")).collect()}
+    for left_out in texts:
+        models = train_language_models(docs.where(F.col("lang") != left_out))
+        rejected = {lang: np.mean([r for _, _, r in models.identify(own)]) for lang, own in texts.items()}
+        assert rejected.pop(left_out) > 0.85, left_out
+        assert max(rejected.values()) < 0.02, (left_out, rejected)
+
+
 def test_quality_on_held_out_documents(spark, sf_small):
     docs, labels = (spark.read.parquet(f"{sf_small}/{t}.parquet") for t in ("documents", "labels"))
     held_out = F.col("doc_id") % 3 == 0

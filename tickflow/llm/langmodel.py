@@ -2,9 +2,9 @@
 
 Each language has a model of ``ORDER`` characters over lower-cased letters and
 word gaps.  All models share sorted arrays of packed character runs; a text's
-language is the one with the lowest cross-entropy per character.  The highest
-cross-entropy of documents kept back from counting calibrates which texts
-are like none of the languages.
+language is the one with the lowest cross-entropy per character.  Documents
+kept back from counting, alone and mixed with another language's, calibrate
+which texts are like none of the languages.
 """
 
 from __future__ import annotations
@@ -26,8 +26,9 @@ SLICE_CHARS = 1 << 19
 START = 1
 GAP = 32
 UNKNOWN = "und"
-# Bits per character over a language's usual ones that are never too many: texts may mix languages.
-TOLERANCE = 2.0
+# What the limit of rejection lets pass: so many times the excess that this share of held-back texts stays under,
+# and this share of texts that are a quarter in another language.  A few held-back texts may be in no learned language themselves.
+OWN_SHARE, MARGIN, MIXED_SHARE = 0.95, 5.0, 0.9
 # Characters beyond which a longer text proves nothing more about how usual it is.
 FULL_LENGTH = 400
 
@@ -135,13 +136,28 @@ class LanguageModels:
         return np.add.reduceat(bits, bounds[:-1], axis=0, dtype=np.float64) / counts[:, None], counts, letters > 0
 
     def calibrate(self, texts: dict[str, list[str]]) -> None:
-        """Learn each language's usual cross-entropy and the greatest excess over it, in texts that were not counted."""
+        """Learn each language's usual cross-entropy and the greatest excess over it, in texts that were not counted.
+
+        Texts may mix languages, so the limit also lets pass texts that are a quarter in another language.
+        """
+        for column, language in enumerate(self.languages):
+            if own := texts.get(language):
+                bits, _, _ = self.cross_entropy(own)
+                self.usual[language] = float(np.median(bits[:, column])), np.inf
+        middles = np.array([self.usual[x][0] for x in self.languages])
         for column, language in enumerate(self.languages):
             if own := texts.get(language):
                 bits, counts, _ = self.cross_entropy(own)
-                middle = float(np.median(bits[:, column]))
-                excess = (bits[:, column] - middle) * np.sqrt(np.minimum(counts, FULL_LENGTH))
-                self.usual[language] = middle, max(1.5 * float(excess.max()), TOLERANCE * FULL_LENGTH**0.5)
+                excess = (bits[:, column] - middles[column]) * np.sqrt(np.minimum(counts, FULL_LENGTH))
+                most = MARGIN * float(np.quantile(excess, OWN_SHARE))
+                pairs = [(a, b, min(len(a) // 3, len(b))) for other in self.languages if other != language
+                         for a, b in zip(own, texts.get(other, []))]
+                if pairs:
+                    bits, counts, _ = self.cross_entropy([f"{a[:3 * size]} {b[:size]}" for a, b, size in pairs])
+                    best = bits.argmin(axis=1)
+                    excess = (bits.min(axis=1) - middles[best]) * np.sqrt(np.minimum(counts, FULL_LENGTH))
+                    most = max(most, float(np.quantile(excess, MIXED_SHARE)))
+                self.usual[language] = float(middles[column]), most
 
     def identify(self, texts: list[str]) -> Iterator[tuple[str, float, bool]]:
         """(language, score, rejected) of each text."""
