@@ -13,6 +13,8 @@ from tickflow.llm.hostrank import judge_urls
 from tickflow.llm.langmodel import identify_languages, train_language_models
 from tickflow.llm.linecrf import score_quality, train_line_field
 from tickflow.llm.neardup import near_duplicates
+from tickflow.llm.packing import packed_piece_digests
+from tickflow.llm.phrases import mine_collocations
 from tickflow.llm.tables import read_documents, read_table
 from tickflow.llm.tokenrecords import token_records_round_trip
 from tickflow.llm.warc import archive_round_trip
@@ -77,3 +79,13 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_token_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token records and report each one as read back from the files."""
     return token_records_round_trip(spark, read_documents(spark, data_dir))
+
+
+def language_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest collocations of each language in all documents."""
+    return mine_collocations(read_documents(spark, data_dir))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into training sequences, a row per piece with the digest of its ids."""
+    return packed_piece_digests(read_documents(spark, data_dir))

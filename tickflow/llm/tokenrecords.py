@@ -64,7 +64,7 @@ def unframe(record: bytes) -> bytes:
 
 
 @lru_cache(maxsize=2)
-def _library_encoder(tokenizer_file: str) -> tuple[WordwiseEncoder, int]:
+def library_encoder(tokenizer_file: str) -> tuple[WordwiseEncoder, int]:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
@@ -98,7 +98,7 @@ def write_token_records(docs: DataFrame, path: str, end_id: int = 2, id_col: str
     tokenizer_file = tokenizer_file or default_tokenizer_file()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, vocabulary = _library_encoder(tokenizer_file)
+        encoder, vocabulary = library_encoder(tokenizer_file)
         kind = np.dtype("<u2" if max(vocabulary, end_id + 1) <= 1 << 16 else "<u4")
         name, out, offset, place, before = None, None, 0, 0, 0
         for batch in batches:
