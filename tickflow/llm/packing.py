@@ -39,7 +39,7 @@ class Limits:
     loss_tokens: int = 1024
 
 
-@dataclass(frozen=True)
+@dataclass(slots=True)
 class Piece:
     """``length`` ids of an example from ``start`` on; the example bears loss from its id number ``silent`` on."""
 
@@ -66,50 +66,56 @@ class Pool:
     """Pieces that wait for a sequence, by their demand: (tokens, segments, loss-bearing tokens)."""
 
     def __init__(self, limits: Limits):
-        self.limits = np.array([limits.tokens, limits.segments, limits.loss_tokens], np.int64)
-        self.tokens = 0
-        self.waiting: list[list[Piece]] = []
+        self.limits = limits
+        self.tokens = self.pieces = 0
         self.kinds: dict[tuple[int, int], int] = {}
-        self.demand = np.zeros((0, 3), np.int64)
-        self.stock = np.zeros(0, np.int64)
+        self.waiting: list[list[Piece]] = []
+        # Tokens and loss-bearing tokens of each kind of piece, and how many wait; all are one segment.
+        self.size, self.loss, self.stock = np.zeros(64), np.zeros(64), np.zeros(64)
 
     def add(self, piece: Piece) -> None:
         """Let ``piece`` wait, in parts if it is longer than a sequence."""
-        while piece.length > self.limits[0]:
-            part, piece = piece.cut(int(self.limits[0]))
+        while piece.length > self.limits.tokens:
+            part, piece = piece.cut(self.limits.tokens)
             self.add(part)
-        kind = self.kinds.setdefault((piece.length, piece.loss_tokens), len(self.kinds))
-        if kind == len(self.waiting):
+        demand = piece.length, piece.loss_tokens
+        kind = self.kinds.get(demand)
+        if kind is None:
+            kind = self.kinds[demand] = len(self.waiting)
             self.waiting.append([])
             if kind == len(self.stock):
-                self.demand = np.concatenate((self.demand, np.zeros((kind + 64, 3), np.int64)))
-                self.stock = np.concatenate((self.stock, np.zeros(kind + 64, np.int64)))
-            self.demand[kind] = piece.length, 1, piece.loss_tokens
+                self.size, self.loss, self.stock = (np.concatenate((x, np.zeros(kind))) for x in (self.size, self.loss, self.stock))
+            self.size[kind], self.loss[kind] = demand
         self.waiting[kind].append(piece)
         self.stock[kind] += 1
         self.tokens += piece.length
+        self.pieces += 1
 
     def _take(self, kind: int) -> Piece:
         piece = self.waiting[kind].pop()
         self.stock[kind] -= 1
         self.tokens -= piece.length
+        self.pieces -= 1
         return piece
 
     def sequence(self) -> list[Piece]:
         """The pieces of the next sequence, which fill it or a power of two of tokens."""
-        # A limit is scarce if the waiting pieces ask for much of it.
-        scarce = (self.stock @ self.demand) / self.limits
-        weights = scarce / scarce.max() / self.limits.astype(float) ** 2
-        room, pieces = self.limits.copy(), []
-        while room[0] and room[1] and self.tokens:
-            fits = (self.stock > 0) & (self.demand <= room).all(axis=1)
-            score = self.demand @ (weights * room)
-            if fits.any():
-                piece = self._take(int(np.where(fits, score, -1).argmax()))
+        limits = self.limits
+        # A limit is scarce if the waiting pieces ask for much of it.  Each piece asks for one segment, so that
+        # limit, however scarce, adds the same to all products.
+        size_weight = self.tokens / limits.tokens**3
+        loss_weight = float(self.stock @ self.loss) / limits.loss_tokens**3
+        tokens, segments, loss, pieces = limits.tokens, limits.segments, limits.loss_tokens, []
+        while tokens and segments and self.pieces:
+            product = self.size * (size_weight * tokens) + self.loss * (loss_weight * loss)
+            waits = self.stock > 0
+            fits = waits & (self.size <= tokens) & (self.loss <= loss)
+            best = int((product * fits).argmax())
+            if fits[best]:
+                piece = self._take(best)
             else:
-                piece = self._take(int(np.where(self.stock > 0, score, -1).argmax()))
-                silent = max(0, piece.silent - piece.start)
-                length = min(piece.length, int(room[0]), silent + int(room[2]))
+                piece = self._take(int(np.where(waits, product, -1).argmax()))
+                length = min(piece.length, tokens, max(0, piece.silent - piece.start) + loss)
                 if not length:
                     self.add(piece)
                     break
@@ -117,9 +123,9 @@ class Pool:
                 if rest.length:
                     self.add(rest)
             pieces.append(piece)
-            room -= (piece.length, 1, piece.loss_tokens)
-        used = int(self.limits[0] - room[0])
-        if room[0]:
+            tokens, segments, loss = tokens - piece.length, segments - 1, loss - piece.loss_tokens
+        if tokens:
+            used = limits.tokens - tokens
             self._shorten(pieces, used - (1 << used.bit_length() - 1))
         return pieces
 
