@@ -62,6 +62,7 @@ def test_collocations_equal_plain_counts(spark, monkeypatch, small):
         monkeypatch.setattr(phrases, "MAX_ENTRIES", 50)
         monkeypatch.setattr(phrases, "SLICE_BYTES", 60)
         monkeypatch.setattr(phrases, "SLICE_WORDS", 7)
+        monkeypatch.setattr(phrases, "RUN_HASHES", 100)
     rows = _phrase_rows()
     docs = spark.createDataFrame([(k, text, lang, "x", 1) for k, (text, lang) in enumerate(rows)], DOCS).repartition(5)
     actual = {tuple(row) for row in mine_collocations(docs, min_count=12, top=40).collect()}

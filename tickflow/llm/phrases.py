@@ -1,19 +1,22 @@
 """Collocations: phrases whose words stand together far more often than apart.
 
-Phrases are counted one length after the other.  A phrase can only be frequent if
-the two phrases that it has without its last and without its first word are, so
-each pass over the texts skips all others.  What a pass knows about the frequent
-shorter phrases is a Bloom filter of fixed size: it lets some others pass, whose
-full counts rule them out later, and never holds a frequent one back.
-
-A task counts in a HAT-trie: hash tables of phrases, burst by the next
-word once they grow.  A trie that is full gives its largest subtrees away as sorted
-runs; Spark merges the runs of all tasks in partitions by the phrases' first two words.
+Hardly any phrase is frequent, and a frequent one consists of frequent shorter ones.  So
+the corpus is read three times, for phrases of up to four words:
+
+* The first passes only find out which short phrases may be frequent.  Tasks count
+  hashes of 32 bits below a hash prefix and give them away as sorted runs, which
+  are merged per prefix.  What is frequent goes into a Bloom filter of fixed size,
+  which lets some rare phrases pass but never holds a frequent one back.
+* The last pass counts the phrases that the filter lets pass, of all lengths at once, in
+  HAT-tries: hash tables of phrases that burst by the next word once they grow.  A task whose
+  tries are full gives the largest subtrees away as sorted runs; Spark merges the
+  runs of all tasks in partitions by the phrases' first two words.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from tickflow.llm.tables import map_batches, settled, small_side
-from tickflow.llm.words import mixed
+from tickflow.llm.words import mixed, word_hashes
 from tickflow.llm.wordwise import Numbers
 
 MIN_COUNT, MAX_WORDS, TOP = 30, 4, 2000
@@ -38,6 +41,8 @@ BURST, MAX_ENTRIES = 4096, 600_000
 WORD_BITS = 21
 SLICE_BYTES, SLICE_WORDS = 2 << 20, 1 << 18
 FILTER_BITS = 26
+# Hashes that a task collects before it gives them away, and text for which one more hash prefix is worth it.
+RUN_HASHES, PREFIX_BYTES = 3_000_000, 4 << 20
 
 # Lower-cases A-Z and turns everything that ends a piece into a full stop.
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz" + b"." * 9)
@@ -102,157 +107,233 @@ class PhraseTrie:
         return sorted(firsts)
 
 
-def _words(text: bytes) -> list[bytes]:
-    """The words of ``text``, and a full stop wherever a piece ends."""
-    return text.translate(_PLAIN).replace(b".", b" . ").split()
-
-
 class BloomFilter:
-    """A set of 64-bit hashes in ``2**FILTER_BITS`` bits, two for each; may also say yes to others."""
+    """A set of hashes in ``2**FILTER_BITS`` bits, two for each; may also say yes to others."""
 
-    def __init__(self, blocks: np.ndarray, masks: np.ndarray):
+    def __init__(self, prefix_bits: int):
+        self.prefix_bits = prefix_bits
         self.bits = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-        self.bits[blocks] = masks
+
+    def add(self, blocks: np.ndarray, masks: np.ndarray) -> None:
+        self.bits[blocks] |= masks
 
     @staticmethod
-    def places(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The 64-bit block of each hash and its bits there."""
-        one = np.uint64(1)
+    def places(short: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The 64-bit block of each shortened hash and its bits there."""
+        hashes, one = mixed(short), np.uint64(1)
         low, high = hashes & np.uint64(63), (hashes >> np.uint64(6)) & np.uint64(63)
         return (hashes >> np.uint64(70 - FILTER_BITS)).astype(np.int64), one << low | one << high
 
     def holds(self, hashes: np.ndarray) -> np.ndarray:
-        blocks, masks = self.places(hashes)
+        blocks, masks = self.places(hashes >> np.uint64(32 - self.prefix_bits))
         return self.bits[blocks] & masks == masks
 
 
+def _runs(words: np.ndarray, breaks: np.ndarray, length: int, lang: str) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of the ``length`` words from each place on, and whether they are in one piece.
+
+    ``breaks`` counts the ends of pieces before each word.
+    """
+    at = max(0, len(words) - length + 1)
+    total = np.full(at, xxhash.xxh3_64_intdigest(f"{length} {lang}"), np.uint64)
+    for k in range(length if at else 0):
+        total += words[k:k + at] * _STEPS[k]
+    return mixed(total), breaks[:at] == breaks[length - 1:length - 1 + at]
+
+
+def _word_runs(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of each word of ``text``, and the number of pieces that end before it."""
+    plain = np.frombuffer(text.translate(_PLAIN), np.uint8)
+    ends_piece = plain == ord(".")
+    spaced = np.where(ends_piece, np.uint8(ord(" ")), plain)
+    words, _ = word_hashes(spaced, np.array([0, len(spaced)]))
+    space = (spaced == ord(" ")) | (spaced == ord("\t"))
+    starts = np.flatnonzero(~space & np.concatenate(([True], space[:-1])))
+    return words, np.cumsum(ends_piece)[starts]
+
+
 class _Vocabulary:
     """One language's words in a task: their numbers, from 1 on, and hashes; 0 ends a piece."""
 
-    def __init__(self, lang: str):
-        self.lang = lang.encode()
+    def __init__(self):
         self.numbers = Numbers({b".": 0})
         self.hashes = np.zeros(1, np.uint64)
 
-    def read(self, texts: Iterable[bytes]) -> np.ndarray:
-        """The word numbers of all texts, with a 0 after each piece and at both ends."""
-        words = _words(b".".join((b"", *texts, b"")))
+    def read(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of the words of ``text``, and the number of pieces that end before each."""
+        words = _words(text)
         ids = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
         if len(self.numbers) > len(self.hashes):
-            new = list(self.numbers)[len(self.hashes):]
-            self.hashes = np.concatenate((self.hashes, np.fromiter(
-                (xxhash.xxh3_64_intdigest(self.lang + b" " + word) for word in new), np.uint64, len(new))))
-        return ids
+            new = b" ".join(list(self.numbers)[len(self.hashes):])
+            self.hashes = np.concatenate((self.hashes, _word_runs(new)[0]))
+        real = ids > 0
+        return ids[real], np.cumsum(~real)[real]
 
-    def runs(self, ids: np.ndarray, length: int) -> np.ndarray:
-        """Hash of the ``length`` words from each place on."""
-        at = len(ids) - length + 1
-        total = np.zeros(max(0, at), np.uint64)
-        for k in range(length if at > 0 else 0):
-            total += self.hashes[ids[k:k + at]] * _STEPS[k]
-        return mixed(total)
 
-
-def _phrase_places(ids: np.ndarray, length: int) -> np.ndarray:
-    """Whether ``length`` words of one piece start at each place."""
-    inside = np.ones(max(0, len(ids) - length + 1), bool)
-    for k in range(length):
-        inside &= ids[k:k + len(inside)] > 0
-    return inside
+def _words(text: bytes) -> list[bytes]:
+    """The words of ``text``, and a full stop wherever a piece ends."""
+    return text.translate(_PLAIN).replace(b".", b" . ").split()
 
 
 class _LanguageCounts:
-    """The phrases of one language that a task has counted."""
+    """The phrases of one language that a task has counted, in a trie for each length."""
 
-    def __init__(self, lang: str, length: int, known: BloomFilter | None):
-        self.lang, self.length, self.known = lang, length, known
+    def __init__(self, lang: str, max_words: int, known: BloomFilter):
+        self.lang, self.max_words, self.known = lang, max_words, known
         self._restart()
 
     def _restart(self) -> None:
-        self.vocabulary, self.trie = _Vocabulary(self.lang), PhraseTrie(self.length)
+        self.vocabulary, self.tries = _Vocabulary(), [PhraseTrie(length) for length in range(1, self.max_words + 1)]
 
-    def read(self, texts: Iterable[bytes]) -> Iterator[pa.RecordBatch]:
-        """Count the phrases of ``texts``; yields what had to be given away."""
+    @property
+    def entries(self) -> int:
+        return sum(trie.entries for trie in self.tries)
+
+    def read(self, text: bytes, starts: int | None) -> Iterator[pa.RecordBatch]:
+        """Count the phrases among the first ``starts`` words of ``text``; yields what had to be given away."""
         if len(self.vocabulary.numbers) > 1 << WORD_BITS - 1:
-            yield from self.runs(sorted(self.trie.sizes))
+            yield from self.give_all()
             self._restart()
-        ids = self.vocabulary.read(texts)
-        wanted = _phrase_places(ids, self.length)
-        if self.known is not None:
-            shorter = self.known.holds(self.vocabulary.runs(ids, self.length - 1))
-            wanted &= shorter[:len(wanted)] & shorter[1:len(wanted) + 1]
-        at = np.flatnonzero(wanted)
+        ids, breaks = self.vocabulary.read(text)
+        words = self.vocabulary.hashes[ids]
+        yield self._rows(pa.array([b""]), np.array([min(len(ids), len(ids) if starts is None else starts)]))
+        shorter = np.zeros(0, bool)
+        for length, trie in enumerate(self.tries, 1):
+            hashes, wanted = _runs(words, breaks, length, self.lang)
+            # The longest phrases are not in the filter themselves.
+            wanted &= shorter[:len(wanted)] & shorter[1:len(wanted) + 1] if length == self.max_words > 1 else self.known.holds(hashes)
+            shorter = wanted
+            self._count(trie, ids, np.flatnonzero(wanted[:starts]), length)
+
+    def _count(self, trie: PhraseTrie, ids: np.ndarray, at: np.ndarray, length: int) -> None:
         # Single words all lie in one table.
-        first, keys = (ids[at], np.zeros(len(at), np.int64)) if self.length > 1 else (np.zeros(len(at), np.int64), ids[at])
-        for k in range(1, self.length):
+        first, keys = (ids[at], np.zeros(len(at), np.int64)) if length > 1 else (np.zeros(len(at), np.int64), ids[at])
+        for k in range(1, length):
             keys = keys << WORD_BITS | ids[at + k]
         order = np.lexsort((keys, first))
         first, keys = first[order], keys[order]
-        new = np.flatnonzero(np.diff(first, prepend=-1) | np.diff(keys, prepend=-1))
+        new = np.flatnonzero((np.diff(first, prepend=-1) != 0) | (np.diff(keys, prepend=-1) != 0))
         counts = np.diff(np.append(new, len(first))).tolist()
         first, keys = first[new], keys[new].tolist()
         roots = np.flatnonzero(np.diff(first, prepend=-1))
         for root, start, end in zip(first[roots].tolist(), roots.tolist(), [*roots[1:].tolist(), len(first)]):
-            self.trie.add(root, keys[start:end], counts[start:end])
+            trie.add(root, keys[start:end], counts[start:end])
+
+    def _rows(self, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([self.lang] * len(phrases), pa.string()), phrases.cast(pa.string()), pa.array(counts)],
+                                          ["lang", "phrase", "n"])
+
+    def give_largest(self) -> Iterator[pa.RecordBatch]:
+        """Give away the largest subtrees of the fullest trie, half of its phrases."""
+        trie = max(self.tries, key=lambda x: x.entries)
+        yield from self._give(trie, trie.largest(trie.entries // 2))
+
+    def give_all(self) -> Iterator[pa.RecordBatch]:
+        for trie in self.tries:
+            yield from self._give(trie, sorted(trie.sizes))
 
-    def runs(self, firsts: list[int]) -> Iterator[pa.RecordBatch]:
-        """The subtrees below ``firsts`` as sorted runs of (lang, phrase, n), removed from the trie."""
-        if not firsts:
-            return
-        words = pa.array(list(self.vocabulary.numbers), pa.binary())
+    def _give(self, trie: PhraseTrie, firsts: list[int]) -> Iterator[pa.RecordBatch]:
+        """The subtrees below ``firsts`` as sorted runs of (lang, phrase, n), removed from ``trie``."""
+        words, length = pa.array(list(self.vocabulary.numbers), pa.binary()), self.tries.index(trie) + 1
         waiting: list[tuple[np.ndarray, ...]] = []
         size = 0
         for k, first in enumerate(firsts):
-            keys, counts = self.trie.take(first)
+            keys, counts = trie.take(first)
             waiting.append((np.full(len(keys), first), keys, counts))
             size += len(keys)
             if size >= 1 << 16 or k == len(firsts) - 1:
                 root, keys, counts = (np.concatenate(column) for column in zip(*waiting))
-                numbers = [root] if self.length > 1 else []
-                numbers += [keys >> WORD_BITS * place & (1 << WORD_BITS) - 1 for place in range(max(0, self.length - 2), -1, -1)]
-                phrases = pc.binary_join_element_wise(*(words.take(pa.array(own)) for own in numbers), b" ")
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([self.lang] * len(keys), pa.string()), phrases.cast(pa.string()), pa.array(counts)],
-                    ["lang", "phrase", "n"])
+                numbers = [root] if length > 1 else []
+                numbers += [keys >> WORD_BITS * place & (1 << WORD_BITS) - 1 for place in range(max(0, length - 2), -1, -1)]
+                yield self._rows(pc.binary_join_element_wise(*(words.take(pa.array(own)) for own in numbers), b" "), counts)
                 waiting, size = [], 0
 
 
-def _slices(batch: pa.RecordBatch, length: int) -> Iterator[tuple[str, list[bytes]]]:
-    """The texts of each language in runs of about ``SLICE_BYTES``, to count phrases of ``length`` words."""
+def _slices(batch: pa.RecordBatch, length: int) -> Iterator[tuple[str, bytes, int | None]]:
+    """The texts of each language in runs of about ``SLICE_BYTES``, with the words at which phrases may start, if not all.
+
+    A very long text comes in parts that share the words of phrases of ``length`` words at their borders.
+    """
     waiting: dict[str, list[bytes]] = {}
     sizes: dict[str, int] = {}
     for lang, value in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.large_binary())):
         text = value.as_py()
         if len(text) > 2 * SLICE_BYTES:
-            # Parts share as many words as make each phrase start, and end, in one of them only.
             words = _words(text)
-            for at in range(0, len(words), SLICE_WORDS):
-                yield lang, [b" ".join(words[at:at + SLICE_WORDS + length - 1])]
+            place = [k for k, word in enumerate(words) if word != b"."]
+            for at in range(0, len(place), SLICE_WORDS):
+                end = at + SLICE_WORDS + length - 1
+                yield lang, b" ".join(words[place[at]:place[end] if end < len(place) else None]), SLICE_WORDS
             continue
         waiting.setdefault(lang, []).append(text)
-        sizes[lang] = sizes.get(lang, 0) + len(waiting[lang][-1])
+        sizes[lang] = sizes.get(lang, 0) + len(text)
         if sizes[lang] >= SLICE_BYTES:
-            yield lang, waiting.pop(lang)
+            yield lang, b".".join(waiting.pop(lang)), None
             del sizes[lang]
-    yield from waiting.items()
+    for lang, own in waiting.items():
+        yield lang, b".".join(own), None
+
+
+def _maybe_frequent(texts: DataFrame, lengths: list[int], min_count: int, known: BloomFilter) -> None:
+    """Add the phrases of ``lengths`` words that occur ``min_count`` times to ``known``, by the shorter ones in it."""
+    shared, bits = texts.sparkSession.sparkContext.broadcast(known if min(lengths) > 1 else None), known.prefix_bits
+    kind = np.min_scalar_type(min_count)
 
+    def sorted_runs(hashes: list[np.ndarray]) -> pa.RecordBatch:
+        short, counts = np.unique(np.concatenate(hashes), return_counts=True)
+        prefixes, first = np.unique(short >> np.uint64(32), return_index=True)
+        ends = [*first[1:], len(short)]
+        keys, counts = short.astype(np.uint32), np.minimum(counts, min_count).astype(kind)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(prefixes.astype(np.int64)), pa.array([keys[a:b].tobytes() for a, b in zip(first, ends)], pa.binary()),
+             pa.array([counts[a:b].tobytes() for a, b in zip(first, ends)], pa.binary())], ["prefix", "keys", "counts"])
 
-def _phrase_counts(texts: DataFrame, length: int, known: BloomFilter | None) -> DataFrame:
-    """(lang, phrase, n) of all phrases of ``length`` words whose shorter phrases ``known`` may hold."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[np.ndarray] = []
+        for batch in batches:
+            for lang, text, starts in _slices(batch, max(lengths)):
+                words, breaks = _word_runs(text)
+                for length in lengths:
+                    hashes, wanted = _runs(words, breaks, length, lang)
+                    if shared.value is not None:
+                        shorter = shared.value.holds(_runs(words, breaks, length - 1, lang)[0])
+                        wanted &= shorter[:len(wanted)] & shorter[1:len(wanted) + 1]
+                    waiting.append(hashes[:starts][wanted[:starts]] >> np.uint64(32 - bits))
+                if sum(map(len, waiting)) > RUN_HASHES:
+                    yield sorted_runs(waiting)
+                    waiting = []
+        if waiting:
+            yield sorted_runs(waiting)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        for prefix, own in groupby(rows, key=lambda row: row[0]):
+            _, keys, counts = zip(*own)
+            keys, place = np.unique(np.frombuffer(b"".join(keys), np.uint32), return_inverse=True)
+            total = np.bincount(place, np.frombuffer(b"".join(counts), kind))
+            blocks, masks = BloomFilter.places(keys[total >= min_count].astype(np.uint64) | np.uint64(prefix << 32))
+            yield pa.RecordBatch.from_arrays([pa.array(blocks), pa.array(masks.view(np.int64))], ["block", "mask"])
+
+    runs = map_batches(texts, count, "prefix long, keys binary, counts binary").repartition("prefix").sortWithinPartitions("prefix")
+    places = map_batches(runs, merge, "block long, mask long").groupBy("block").agg(F.bit_or("mask").alias("mask")).toPandas()
+    known.add(places["block"].to_numpy(np.int64), places["mask"].to_numpy(np.int64).view(np.uint64))
+
+
+def _phrase_counts(texts: DataFrame, max_words: int, known: BloomFilter) -> DataFrame:
+    """(lang, phrase, n) of all phrases that ``known`` lets pass; the empty phrase counts the words of a language."""
     shared = texts.sparkSession.sparkContext.broadcast(known)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tries: dict[str, _LanguageCounts] = {}
+        languages: dict[str, _LanguageCounts] = {}
         for batch in batches:
-            for lang, own in _slices(batch, length):
-                if lang not in tries:
-                    tries[lang] = _LanguageCounts(lang, length, shared.value)
-                yield from tries[lang].read(own)
-                if sum(x.trie.entries for x in tries.values()) > MAX_ENTRIES:
-                    fullest = max(tries.values(), key=lambda x: x.trie.entries)
-                    yield from fullest.runs(fullest.trie.largest(fullest.trie.entries // 2))
-        for own_counts in tries.values():
-            yield from own_counts.runs(sorted(own_counts.trie.sizes))
+            for lang, text, starts in _slices(batch, max_words):
+                if lang not in languages:
+                    languages[lang] = _LanguageCounts(lang, max_words, shared.value)
+                yield from languages[lang].read(text, starts)
+                if sum(own.entries for own in languages.values()) > MAX_ENTRIES:
+                    yield from max(languages.values(), key=lambda own: own.entries).give_largest()
+        for own in languages.values():
+            yield from own.give_all()
 
     runs = map_batches(texts, count, "lang string, phrase string, n long")
     prefix = F.substring_index("phrase", " ", 2)
@@ -260,22 +341,6 @@ def _phrase_counts(texts: DataFrame, length: int, known: BloomFilter | None) ->
         F.sum("n").alias("n")).drop("prefix")
 
 
-def _bloom_filter(phrases: DataFrame, length: int) -> BloomFilter:
-    """The filter of ``phrases`` (lang, phrase); the driver gets its bits only, whatever their number."""
-
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lang, own in _slices(batch, length):
-                vocabulary = _Vocabulary(lang)
-                ids = vocabulary.read(own)
-                blocks, masks = BloomFilter.places(vocabulary.runs(ids, length)[_phrase_places(ids, length)])
-                yield pa.RecordBatch.from_arrays([pa.array(blocks), pa.array(masks.view(np.int64))], ["block", "mask"])
-
-    found = map_batches(phrases.select("lang", "phrase"), places, "block long, mask long")
-    table = found.groupBy("block").agg(F.bit_or("mask").alias("mask")).toPandas()
-    return BloomFilter(table["block"].to_numpy(np.int64), table["mask"].to_numpy(np.int64).view(np.uint64))
-
-
 def _lowest_cuts(candidates: DataFrame, counts: DataFrame) -> DataFrame:
     """``candidates`` with l, r and score of their lowest-scoring cut, by the counts of both parts."""
     words = F.split("phrase", " ")
@@ -318,16 +383,13 @@ def mine_collocations(docs: DataFrame, min_count: int = MIN_COUNT, max_words: in
     """
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit(UNKNOWN)).alias("lang"),
                         F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    words = settled(_phrase_counts(texts, 1, None))
-    totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
-    frequent = [words.where(F.col("n") >= min_count)]
-    for length in range(2, max_words + 1):
-        known = _bloom_filter(frequent[-1], length - 1)
-        frequent.append(settled(_phrase_counts(texts, length, known).where(F.col("n") >= min_count)))
-    counts = frequent[0]
-    for own in frequent[1:]:
-        counts = counts.union(own)
-    counts = settled(counts.withColumnRenamed("n", "a"))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    known = BloomFilter(min(32, max(6, (size // PREFIX_BYTES).bit_length())))
+    for lengths in [[1, 2], *([length] for length in range(3, max_words))]:
+        _maybe_frequent(texts, lengths, min_count, known)
+    counts = settled(_phrase_counts(texts, max_words, known).where((F.col("n") >= min_count) | (F.col("phrase") == "")))
+    totals = counts.where("phrase = ''").select("lang", "n")
+    counts = counts.where("phrase != ''").withColumnRenamed("n", "a")
     candidates = counts.where(F.instr("phrase", " ") > 0)
     kept = candidates.join(_absorbed(candidates), ["lang", "phrase"], "left_anti")
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
