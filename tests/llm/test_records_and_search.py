@@ -112,6 +112,29 @@ def test_terms_that_give_an_address_away_are_removed(spark):
     assert clean[50] == texts[50] and clean[203] is None and sanitise(docs).columns == docs.columns
 
 
+def test_nothing_of_an_address_is_left_where_a_term_is_part_of_it(spark):
+    """Made-up names and addresses; the name stands beside its address, within it, or both."""
+    texts = ["Ask Zorblat one at j-zorblat@ex.org today", "Now Zorblat two at j-zorblat@ex.org, 10.0.0.1", "only J-ZORBLAT@ex.org here",
+             "é+mail@ex.org", "4111 1111 1111 1111 and +49 30 1234567", "no data"] + [f"other text {k}" for k in range(40)]
+    docs = spark.createDataFrame([(k, t, "x", 1) for k, t in enumerate(texts)], "doc_id long, text string, row string, text_hash int")
+    clean = sanitise(docs)
+    assert clean.columns == docs.columns
+    assert [r.text for r in clean.orderBy("doc_id").limit(6).collect()] == [
+        "Ask [TERM] one at [EMAIL] today", "Now [TERM] two at [EMAIL], [IP]", "only [EMAIL] here",
+        "é[EMAIL]", "[CARD] and [PHONE]", "no data"]
+
+
+def test_pipeline_stages_define_null_and_repeated_ids(spark, sf_tiny):
+    """Made-up rows: of exact copies one row stays, whatever their ids; others keep theirs."""
+    words = " ".join(f"word{k}" for k in range(40))
+    rows = [(1, words), (1, words), (None, words), (None, "another text of its own"), (None, "another text of its own"), (2, "a third text")]
+    docs = spark.createDataFrame([(k, text, None, 7) for k, text in rows], "doc_id long, text string, lang string, rejected int")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, sf_tiny)
+    assert kept.columns == docs.columns
+    assert sorted(r.text for r in kept.collect()) == ["a third text", "another text of its own", words]
+    assert corpus_pipeline.keep_known_languages(spark, docs, sf_tiny).count() == len(rows)
+
+
 def test_copies_of_documents_hide_no_disclosing_term(spark):
     # Made-up names and addresses.
     texts = [f"zorblat {k} writes from jo@ex.org about the weather" for k in ("one", "two", "three")]

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tickflow.llm.decontaminate import benchmark_leaks, edit_distance_within
+from tickflow.llm.decontaminate import benchmark_leaks, build_index, edit_distances, find_items
 from tickflow.llm.langmodel import identify_languages, train_language_models
 from tickflow.llm.linecrf import LineField, fit_line_field, line_features, score_quality, train_line_field
 from tickflow.llm.neardup import connected_classes, near_duplicates
@@ -125,8 +125,45 @@ def test_items_with_a_quarter_of_their_words_edited_are_all_found(spark):
 
 def test_edit_distance_counts_edits_anywhere_in_the_text():
     item, text = np.array([1, 2, 3, 4, 5]), np.array([9, 9, 1, 2, 7, 4, 5, 9])
-    assert edit_distance_within(item, text) == 1
-    assert edit_distance_within(item, text[:0]) == 5
+    assert edit_distances(item[None], text[None]).tolist() == [1]
+    assert edit_distances(item[None], text[None, :0]).tolist() == [5]
+
+
+def _least_edits(item, text):
+    """Word edits between ``item`` and the run of ``text`` that is nearest to it, cell by cell."""
+    best = [0] * (len(text) + 1)
+    for k, word in enumerate(item, 1):
+        row = [k]
+        for j, other in enumerate(text, 1):
+            row.append(min(best[j] + 1, row[-1] + 1, best[j - 1] + (word != other)))
+        best = row
+    return min(best)
+
+
+def _found(items, texts):
+    (_, data, bounds), = text_slices(pa.array(texts))
+    return {(text, item): edits for text, item, _, edits in find_items(
+        build_index(list(enumerate(items))), *word_hashes(data, bounds, letters_only=True))}
+
+
+def test_leaks_equal_all_items_against_all_texts():
+    """Few different words, so that items and texts are alike in many places."""
+    rng = random.Random(8)
+    items = [rng.choices("abcdefgh", k=rng.randint(8, 30)) for _ in range(40)]
+    texts = [rng.choices("abcdefgh", k=30) + _edited(rng, rng.choice(items), 2) + rng.choices("abcdefgh", k=rng.randint(0, 60)) for _ in range(60)]
+    expected = {(t, i): least for t, text in enumerate(texts) for i, item in enumerate(items)
+                if (least := _least_edits(item, text)) <= len(item) // 4}
+    assert len(expected) > 60
+    assert _found([" ".join(x) for x in items], [" ".join(x) for x in texts]) == expected
+
+
+def test_items_with_a_common_opening_are_told_apart():
+    rng = random.Random(9)
+    opening = _words(rng, 4)
+    items = [" ".join(opening + _words(rng, 4)) for _ in range(3000)]
+    noise = _words(rng, 300)
+    texts = [" ".join(noise + [items[7]] + noise[:50] + opening), " ".join((noise[:10] + opening) * 100)]
+    assert _found(items, texts) == {(0, 7): 0}
 
 
 def test_languages_are_told_apart_on_held_out_texts(spark):

@@ -28,13 +28,16 @@ PAIRS_LEFT = 3
 SHORTEST, LONGEST = 8, 128
 # Items searched for in one pass over the documents: what a task holds in memory.
 ITEMS_AT_ONCE = 20_000
+# Words of text compared with items of one size in one step.
+CELLS_AT_ONCE = 1 << 18
 
 
 @dataclass
 class ItemIndex:
-    """Items' words, ids, sizes and most edits, and their rarest word pairs, sorted, with item and place of each."""
+    """All items' words, with start, size, id and most edits of each; their rarest word pairs, sorted, with item and place."""
 
-    words: list[np.ndarray]
+    words: np.ndarray
+    starts: np.ndarray
     ids: np.ndarray
     sizes: np.ndarray
     allowed: np.ndarray
@@ -65,19 +68,40 @@ def build_index(items: list[tuple[int, str]]) -> ItemIndex:
     place = np.concatenate([*places, np.zeros(0, np.int64)])
     pair = np.concatenate([*(own[at] for own, at in zip(pairs, places)), np.zeros(0, np.uint64)])
     order = np.argsort(pair, kind="stable")
-    return ItemIndex(words, ids, sizes, allowed, pair[order], item[order], place[order])
+    return ItemIndex(np.concatenate([*words, np.zeros(0, np.uint64)]), np.cumsum(sizes) - sizes, ids, sizes, allowed,
+                     pair[order], item[order], place[order])
 
 
-def edit_distance_within(item: np.ndarray, text: np.ndarray) -> int:
-    """Least number of word edits between ``item`` and any run of words in ``text``."""
-    places = np.arange(len(text) + 1)
-    best = np.zeros(len(text) + 1, np.int64)
-    for count, word in enumerate(item, 1):
+def edit_distances(items: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """For each row, the least number of word edits between the item and any run of words in the text."""
+    places = np.arange(texts.shape[1] + 1, dtype=np.int32)
+    best = np.zeros((len(texts), len(places)), np.int32)
+    for k in range(items.shape[1]):
         row = best + 1
-        np.minimum(row[1:], best[:-1] + (text != word), out=row[1:])
-        row[0] = count
-        best = np.minimum.accumulate(row - places) + places
-    return int(best.min())
+        np.minimum(row[:, 1:], best[:, :-1] + (texts != items[:, k:k + 1]), out=row[:, 1:])
+        row[:, 0] = k + 1
+        best = np.minimum.accumulate(row - places, axis=1) + places
+    return best.min(axis=1)
+
+
+def _edits(index: ItemIndex, item: np.ndarray, words: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Edits of each ``item`` against ``words[start:end]``; items of one size are compared together."""
+    edits = np.zeros(len(item), np.int64)
+    order = np.lexsort((end - start, index.sizes[item]))
+    at = 0
+    while at < len(order):
+        size = index.sizes[item[order[at]]]
+        same = order[at:at + np.searchsorted(index.sizes[item[order[at:]]], size, "right")]
+        # Windows are in order of length, so the last one of a group is the widest.
+        widths = (end - start)[same]
+        count = max(1, int((widths * np.arange(1, len(same) + 1) <= CELLS_AT_ONCE).sum()))
+        own, width = same[:count], int(widths[count - 1])
+        place = start[own, None] + np.arange(width)
+        # Zero stands for no word.
+        windows = np.where(place < end[own, None], words[np.minimum(place, len(words) - 1)], np.uint64(0))
+        edits[own] = edit_distances(index.words[index.starts[item[own], None] + np.arange(size)], windows)
+        at += count
+    return edits
 
 
 def find_items(index: ItemIndex, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
@@ -98,23 +122,22 @@ def find_items(index: ItemIndex, words: np.ndarray, bounds: np.ndarray) -> Itera
     first = np.arange(max(0, len(start) - PAIRS_LEFT + 1))
     first = first[near(first, first + PAIRS_LEFT - 1)]
     # Places that lie close together are compared at once.
+    if not len(first):
+        return
     apart = np.flatnonzero(~near(first[:-1], first[1:])) + 1
-    runs = zip(first[np.concatenate(([0], apart))], first[np.concatenate((apart - 1, [-1]))]) if len(first) else ()
+    one, last = first[np.concatenate(([0], apart))], first[np.concatenate((apart - 1, [-1]))]
+    row, item, allowed = text[one], item[one], index.allowed[item[one]]
+    edits = _edits(index, item, words, np.maximum(bounds[row], start[one] - allowed),
+                   np.minimum(bounds[row + 1], start[last] + index.sizes[item] + allowed))
     found: dict[tuple[int, int], tuple[int, int]] = {}
-    for one, last in runs:
-        row, item_number = int(text[one]), int(item[one])
-        own, allowed = index.words[item_number], int(index.allowed[item_number])
-        key = (row, int(index.ids[item_number]))
-        if found.get(key, (0, allowed + 1))[1] == 0:
-            continue
-        window = words[max(bounds[row], start[one] - allowed):min(bounds[row + 1], start[last] + len(own) + allowed)]
-        if np.isin(own, window).sum() < len(own) - allowed:  # each word that is missing is an edit
-            continue
-        edits = edit_distance_within(own, window)
-        if edits <= allowed and edits < found.get(key, (0, allowed + 1))[1]:
-            found[key] = len(own), edits
-    for (row, item_id), (size, edits) in found.items():
-        yield row, item_id, size, edits
+    held = np.flatnonzero(edits <= allowed)
+    for own_row, own_item, size, own_edits in zip(row[held].tolist(), index.ids[item[held]].tolist(),
+                                                  index.sizes[item[held]].tolist(), edits[held].tolist()):
+        key = own_row, own_item
+        if own_edits < found.get(key, (0, own_edits + 1))[1]:
+            found[key] = size, own_edits
+    for (own_row, item_id), (size, own_edits) in found.items():
+        yield own_row, item_id, size, own_edits
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",

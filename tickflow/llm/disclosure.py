@@ -157,27 +157,46 @@ def personal_data_report(docs: DataFrame, id_col: str = "doc_id", text_col: str
         F.coalesce(F.size("term"), F.lit(0)).cast("long").alias("n_term"))
 
 
-def _replaced(text: Column, pattern: Column, valid: Callable[[Column], Column], label: str) -> Column:
-    """``text`` with its valid matches replaced by ``label``."""
-    matches = F.regexp_extract_all(text, pattern, F.lit(0))
-    kept = F.concat(F.transform(matches, lambda m: F.when(valid(m), label).otherwise(m)), F.array(F.lit("")))
-    whole = F.array_join(F.zip_with(F.split(text, pattern, -1), kept, lambda gap, match: F.concat(gap, match)), "")
-    return F.when(F.regexp_like(text, pattern), whole).otherwise(text)
+def _merged(spans: Column) -> Column:
+    """Spans (start, end, kind) in order, each run of overlapping ones as one span of the first kind listed."""
+    kind = "array<struct<start:int,end:int,kind:int>>"
+    last = lambda merged: F.get(merged, F.size(merged) - 1)
+    joined = lambda merged, s: F.concat(F.slice(merged, 1, F.size(merged) - 1), F.array(F.struct(
+        last(merged)["start"].alias("start"), F.greatest(last(merged)["end"], s["end"]).alias("end"),
+        F.least(last(merged)["kind"], s["kind"]).alias("kind"))))
+    return F.aggregate(F.array_sort(spans), F.array().cast(kind), lambda merged, s: F.when(
+        s["start"] < last(merged)["end"], joined(merged, s)).otherwise(F.concat(merged, F.array(s))))
+
+
+def _without_spans(text: Column, spans: Column) -> Column:
+    """``text`` with its ``spans``, which do not overlap, replaced by the names of their kinds."""
+    names = F.array(*(F.lit(f"[{kind.upper()}]") for kind, _, _ in KINDS), F.lit("[TERM]"))
+    end_before = lambda k: F.coalesce(F.get(spans, k - 1)["end"], F.lit(0))
+    parts = F.transform(spans, lambda s, k: F.concat(
+        text.substr(end_before(k) + 1, s["start"] - end_before(k)), F.get(names, s["kind"])))
+    return F.when(F.size(spans) > 0, F.concat(F.array_join(parts, ""), text.substr(
+        end_before(F.size(spans)) + 1, F.length(text)))).otherwise(text)
 
 
 def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with personal data generalised to its kind (``[EMAIL]``) and disclosing terms removed (``[TERM]``).
 
-    All other columns and all rows stay as they are; null texts stay null.
+    Everything is looked for in the original text.  Where matches overlap, as a name within an address does, all
+    of them go together.  All other columns and all rows stay as they are; null texts stay null.
     """
     texts = _texts(docs, id_col, text_col)
     found = settled(find_personal_data(texts).drop("text"))
     terms = settled(disclosing_terms(texts, found).select("term"))
-    holders = small_side(settled(_terms_by_text(texts, terms).groupBy("text_hash").agg(F.first("terms").alias("told_terms")))
-                         .withColumnRenamed("text_hash", "told_hash"))
-    text = F.col(text_col).cast("string")
-    out = docs.join(holders, F.xxhash64(text) == F.col("told_hash"), "left").withColumn(text_col, F.when(
-        F.col("told_terms").isNotNull(), F.regexp_replace(text, _term_pattern(F.col("told_terms")), F.lit("[TERM]"))).otherwise(text))
-    for kind, pattern, valid in KINDS:
-        out = out.withColumn(text_col, _replaced(F.col(text_col), F.lit(pattern), valid, f"[{kind.upper()}]"))
-    return out.select(*docs.columns)
+    holders = small_side(settled(_terms_by_text(texts, terms).groupBy("text_hash").agg(F.first("terms").alias("terms"))))
+    rows = docs.select(F.struct("*").alias("row"), F.col(text_col).cast("string").alias("text"))
+    rows = find_personal_data(rows.withColumn("text_hash", F.xxhash64("text")).join(holders, "text_hash", "left"))
+    pattern = _term_pattern(F.col("terms"))
+    rows = rows.withColumn("all_terms", F.when(F.col("terms").isNotNull(), F.regexp_extract_all("text", pattern, F.lit(0))))
+    told = F.when(F.col("terms").isNotNull(), _spans(F.col("text"), pattern, F.col("all_terms"))).otherwise(F.array().cast(f"array<{SPAN}>"))
+
+    def of_kind(spans: Column, number: int) -> Column:
+        return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(number).alias("kind")))
+
+    spans = F.concat(*(of_kind(F.col(kind), k) for k, (kind, _, _) in enumerate(KINDS)), of_kind(told, len(KINDS)))
+    clean = rows.withColumn("spans", _merged(spans)).select("row", _without_spans(F.col("text"), F.col("spans")).alias("text"))
+    return clean.select(*(F.col("text").alias(name) if name == text_col else F.col("row")[name].alias(name) for name in docs.columns))

@@ -164,7 +164,7 @@ class LanguageModels:
         bits, counts, letters = self.cross_entropy(texts)
         for own, count, any_letter in zip(bits, counts.tolist(), letters.tolist()):
             if not any_letter or not self.languages:
-                yield UNKNOWN, 0.0, True
+                yield UNKNOWN, 0.0, not any_letter
                 continue
             best = int(own.argmin())
             weight = np.exp2((own[best] - own) * min(count, FULL_LENGTH))
@@ -179,7 +179,7 @@ def train_language_models(docs: DataFrame, sample_documents: int = SAMPLE_DOCUME
 
     About ``sample_documents`` rows of each language are taken by a hash of their id, whatever the
     table's size.  Rows with a null text or language teach nothing; an empty table gives models
-    that reject every text.
+    that know no language and reject only texts without a letter.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
         "text IS NOT NULL AND lang IS NOT NULL")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -43,9 +45,26 @@ def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], It
                 schema: str) -> DataFrame:
     """``df.mapInArrow`` with this package's code travelling along with the tasks.
 
+    Spark keeps Python workers for later tasks, so a task gives its free memory back to the system when it ends.
+
     A session that does not limit the size of Arrow batches itself gets ``BATCH_BYTES`` as its limit.
     """
     ship_package_code()
     if df.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
         df.sparkSession.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
-    return df.mapInArrow(function, schema)
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from function(batches)
+        finally:
+            release_memory()
+
+    return df.mapInArrow(task, schema)
+
+
+def release_memory() -> None:
+    """Give memory that this process has freed, but still holds, back to the system."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)

@@ -21,7 +21,6 @@ _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 _STEP = 0x9E3779B97F4A7C15
-_POWERS = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -31,14 +30,11 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers 0 to n of the step and of its inverse modulo 2**64."""
-    if len(_POWERS[0]) <= n:
-        for k, base in enumerate((_STEP, pow(_STEP, -1, 2**64))):
-            steps = np.full(max(n + 1, SLICE_BYTES + 1), base, np.uint64)
-            steps[0] = 1
-            _POWERS[k] = np.multiply.accumulate(steps)
-    return _POWERS[0], _POWERS[1]
+def _powers(base: int, n: int) -> np.ndarray:
+    """Powers 0 to n of ``base`` modulo 2**64."""
+    steps = np.full(n + 1, base, np.uint64)
+    steps[0] = 1
+    return np.multiply.accumulate(steps)
 
 
 def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -69,7 +65,7 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray, *, letters_only: bool = Fa
         bounds = np.concatenate(([0], np.cumsum(keep)))[bounds]
         data, space = data[keep], space[keep]
     n = len(data)
-    power, inverse = _powers(n)
+    power, inverse = _powers(_STEP, n), _powers(pow(_STEP, -1, 2**64), n)
     edge = np.zeros(n + 1, bool)
     edge[bounds] = True
     beside = np.concatenate(([True], space, [True]))
