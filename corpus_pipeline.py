@@ -8,7 +8,7 @@ stores every stage's result, so that a lost executor costs one stage at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.llm.bpe import encode_documents
@@ -20,26 +20,41 @@ from tickflow.llm.tables import read_documents, read_table, settled, small_side
 from tickflow.session import scratch_path
 
 
+def _id(docs: str = "docs") -> Column:
+    """What a row of the alias ``docs`` is known by: its id, or where that is null, a number made from its text."""
+    return F.coalesce(F.col(f"{docs}.doc_id"), F.xxhash64(F.col(f"{docs}.text")))
+
+
+def _identified(docs: DataFrame) -> DataFrame:
+    return docs.alias("docs").withColumn("doc_id", _id())
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without the ids in ``rejected``; rows with a null id stay, rows that share an id go together."""
-    ids = settled(rejected.select(F.col("doc_id").alias("rejected_id")).distinct())
-    return docs.join(small_side(ids), F.col("doc_id") == F.col("rejected_id"), "left_anti")
+    """``docs`` without those that ``rejected`` names; rows that share an id go together."""
+    ids = settled(rejected.select("doc_id").distinct())
+    return docs.alias("docs").join(small_side(ids).alias("rejected"), _id() == F.col("rejected.doc_id"), "left_anti")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops texts that are null, have no letter, or are unlike every language that ``lang`` names."""
-    languages = identify_languages(docs, train_language_models(docs))
+    languages = identify_languages(_identified(docs), train_language_models(docs))
     return _without(docs, languages.where("rejected"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each near-duplicate class."""
-    return _without(docs, near_duplicates(docs).where("NOT kept"))
+    """Keeps the document with the smallest id of each near-duplicate class, and one row of it."""
+    kept = _without(docs, near_duplicates(_identified(docs)).where("NOT kept"))
+    repeated = settled(docs.alias("docs").groupBy(_id().alias("doc_id")).count().where("count > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return kept
+    kept, repeated = kept.alias("docs"), small_side(repeated).alias("repeated")
+    same = _id() == F.col("repeated.doc_id")
+    return kept.join(repeated, same, "left_anti").union(kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that hold a benchmark item."""
-    return _without(docs, benchmark_leaks(docs, read_table(spark, data_dir, "benchmark")))
+    return _without(docs, benchmark_leaks(_identified(docs), read_table(spark, data_dir, "benchmark")))
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
