@@ -1,0 +1,78 @@
+"""Each symbol's series across micro-batches, carried on in Spark's keyed state.
+
+The state store holds one small row per symbol: its last close, the number of its
+ticks and its greatest bar time.  A micro-batch reads and writes the rows of its own
+symbols only, so it takes as long after a year as on the first day.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+
+from tickflow.session import ship_package_code
+
+PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+SERIES_STATE = "last_tick"
+TICKS = "partition int, offset bigint, arrived_at timestamp, symbol string, ts timestamp_ntz, close double"
+
+
+@contextmanager
+def keyed_state(spark: SparkSession) -> Iterator[None]:
+    """Queries started here keep their state in RocksDB, which keyed state needs; the session's setting stays."""
+    before = spark.conf.get(PROVIDER_SETTING, None)
+    spark.conf.set(PROVIDER_SETTING, ROCKSDB_PROVIDER)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(PROVIDER_SETTING)
+        else:
+            spark.conf.set(PROVIDER_SETTING, before)
+
+
+class TickSeries(StatefulProcessor):
+    """Adds to each tick its position in the symbol's series, the close before it and the greatest bar time before it."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.last = handle.getValueState(SERIES_STATE, "close double, ticks bigint, newest_ts timestamp_ntz")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        ticks = pd.concat(list(rows)).sort_values(["arrived_at", "partition", "offset"], ignore_index=True)
+        close, count, newest = self.last.get() if self.last.exists() else (None, 0, None)
+        ticks["position"] = range(count, count + len(ticks))
+        ticks["prev_close"] = ticks["close"].shift()
+        ticks.loc[0, "prev_close"] = close
+        times = pd.concat([pd.Series([newest], dtype=ticks["ts"].dtype), ticks["ts"]], ignore_index=True).cummax().ffill()
+        ticks["max_prior_ts"] = times[:-1]
+        close, newest = ticks["close"].iloc[-1], times.iloc[-1]
+        self.last.update((None if pd.isna(close) else float(close), count + len(ticks),
+                          None if pd.isna(newest) else newest.to_pydatetime()))
+        yield ticks
+
+    def close(self) -> None:
+        pass
+
+
+def tick_series(ticks: DataFrame) -> DataFrame:
+    """A stream of ticks with ``position``, ``prev_close`` and ``max_prior_ts``, in order of arrival.
+
+    Ticks without a symbol are left out.  A task puts one symbol's ticks of one micro-batch in order, so the
+    trigger's limit on files or offsets bounds what it holds.
+    """
+    ship_package_code()
+    return ticks.where(F.col("symbol").isNotNull()).groupBy("symbol").transformWithStateInPandas(
+        TickSeries(), f"{TICKS}, position bigint, prev_close double, max_prior_ts timestamp_ntz", "Append", "None")
+
+
+def read_last_ticks(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """(symbol, close, ticks, newest_ts) of every symbol, from the state of a query over ``tick_series``."""
+    return (spark.read.format("statestore").option("stateVarName", SERIES_STATE).load(checkpoint)
+            .select("key.symbol", "value.close", "value.ticks", "value.newest_ts"))

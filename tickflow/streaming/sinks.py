@@ -1,170 +1,75 @@
-"""Idempotent streaming sinks.
-
-``KeyedChangelog`` is a keyed table kept as an append-only log of
-versions plus a rule for which version of a key wins.  Each
-micro-batch is written to a version folder of its own, overwritten if the batch is
-replayed, so a retried or resumed batch never duplicates rows; readers
-reduce the log to one row per key.  Versions are numbered in the table, not
-by the stream: batch jobs, snapshots and streams with new checkpoints can
-write to one table without touching each other's versions.  ``compact`` folds the log into a
-snapshot so reads stay cheap as batches accumulate.
-
-``BatchFolderSink`` appends each micro-batch's rows to their own folder
-(again overwritten on replay), for append-only tables fed by
-``foreachBatch``.
+"""Sinks for ``foreachBatch``: one folder per micro-batch, and the newest row of each key on reading.
+
+A micro-batch that is repeated after a failure replaces its own folder, so nothing is
+lost or doubled.  Folders are named after the stream's checkpoint and the batch; batch
+jobs and streams with other checkpoints add to the same table beside them.
 """
 
 from __future__ import annotations
 
-import os
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BATCH_COLUMN = "_batch"
+BATCH_COLUMN, WRITTEN_AT = "_batch", "_written_at"
 
 
-class BatchFolderSink:
-    """Each write lives in a version folder ``<path>/_batch=<version>``; replays overwrite theirs.
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
-    A small marker below ``<path>/_versions`` records which version a stream's
-    micro-batch has, before its rows are written.  The sink only ever replaces the
-    version of that same micro-batch; nothing else under ``path`` is touched.
-    """
+
+class BatchFolderSink:
+    """A table to which every micro-batch, and every batch job, adds a folder ``_batch=<name>``."""
 
     def __init__(self, path: str):
         self.path = path
 
+    def _write(self, df: DataFrame, name: str) -> str:
+        df.withColumn(WRITTEN_AT, F.current_timestamp()).write.mode("overwrite").parquet(f"{self.path}/{BATCH_COLUMN}={name}")
+        return name
+
     def write(self, df: DataFrame, batch_id: int) -> None:
-        """Write micro-batch ``batch_id`` of the running stream, or replace it if it was written before."""
-        self._write_version(df, self._version_of(df.sparkSession, batch_id, claim=True))
-
-    def _write_version(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(os.path.join(self.path, f"{BATCH_COLUMN}={version}"))
-
-    def _version_of(self, spark: SparkSession, batch_id: int, claim: bool = False) -> int:
-        """Version of the running stream's micro-batch: the one it has, or else the next free one.
-
-        Outside a stream the number is the version itself.
-        """
-        path, fs = self._fs(spark)
-        stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        if stream is None:
-            return batch_id
-        prefix = f"{stream}.{batch_id}."
-        new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-        known = fs.globStatus(new_path(path, f"_versions/{prefix}*"))
-        if known:
-            return int(known[0].getPath().getName()[len(prefix):])
-        version = self.next_batch_id(spark)
-        if claim:
-            fs.create(new_path(path, f"_versions/{prefix}{version}"), False).close()
-        return version
-
-    def _fs(self, spark: SparkSession):
-        jvm = spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path)
-        return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def exists(self, spark: SparkSession) -> bool:
-        hadoop_path, fs = self._fs(spark)
-        return fs.exists(hadoop_path)
-
-    def next_batch_id(self, spark: SparkSession) -> int:
-        """One more than the greatest version written so far (0 for a new table)."""
-        if not self.exists(spark):
-            return 0
-        hadoop_path, fs = self._fs(spark)
-        prefix = f"{BATCH_COLUMN}="
-        ids = [int(st.getPath().getName()[len(prefix):]) for st in fs.listStatus(hadoop_path)
-               if st.getPath().getName().startswith(prefix)]
-        return max(ids) + 1 if ids else 0
-
-    def append(self, df: DataFrame) -> int:
-        """Write ``df`` as the next version, for batch jobs; returns its number."""
-        batch_id = self.next_batch_id(df.sparkSession)
-        self._write_version(df, batch_id)
-        return batch_id
+        """Write micro-batch ``batch_id`` of the running stream, or write it again."""
+        stream = df.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        self._write(df, f"{stream}.{batch_id}")
 
-    def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
-        if self.next_batch_id(spark) == 0:
-            if schema is None:
-                raise FileNotFoundError(self.path)
-            return spark.createDataFrame([], schema)
+    def append(self, df: DataFrame) -> str:
+        """Add the rows of a batch job; returns the name of their folder."""
+        return self._write(df, f"job.{uuid.uuid4().hex}")
+
+    def _log(self, spark: SparkSession, schema: str | None) -> DataFrame:
+        if schema and not path_exists(spark, self.path):
+            return spark.createDataFrame([], f"{schema}, {WRITTEN_AT} timestamp, {BATCH_COLUMN} string")
         return spark.read.parquet(self.path)
 
+    def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
+        """All rows; ``schema`` is that of a table to which nothing has been written yet."""
+        return self._log(spark, schema).drop(WRITTEN_AT)
+
 
 class KeyedChangelog(BatchFolderSink):
-    # ``append`` (inherited) is the batch upsert: the rows become a new
-    # version and readers keep the winning version per key, so upserting the
-    # same rows again leaves the table's content unchanged.
-    """A keyed table written as a log of micro-batches.
-
-    ``winner`` orders the versions of one key; the greatest wins.  The
-    default is the version number, which suits the changed rows of an
-    update-mode aggregation; a data column (a row id, an arrival order)
-    makes the result independent of how the input was cut into batches.
+    """A table with one row per key: of all rows written for it, the one with the greatest ``winner``.
+
+    By default that is the row written last, which suits the changed rows of an update-mode
+    aggregation.  A data column (a row id, an arrival order) makes the
+    result independent of how the input was cut into batches.
     """
 
     def __init__(self, path: str, keys: list[str], winner: Callable[[], Column] | None = None):
         super().__init__(path)
         self.keys = keys
-        self.winner = winner or (lambda: F.col(BATCH_COLUMN))
-
-    SNAPSHOT_MARKER = "_snapshot"
-
-    def _snapshot_id(self, spark: SparkSession) -> int | None:
-        hadoop_path, fs = self._fs(spark)
-        marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(hadoop_path, self.SNAPSHOT_MARKER)
-        if not fs.exists(marker):
-            return None
-        stream = fs.open(marker)
-        try:
-            reader = spark.sparkContext._jvm.java.io.BufferedReader(
-                spark.sparkContext._jvm.java.io.InputStreamReader(stream))
-            return int(reader.readLine().strip())
-        finally:
-            stream.close()
-
-    def read(self, spark: SparkSession, schema: str | None = None,
-             before_batch: int | None = None) -> DataFrame:
-        """Current rows; with ``before_batch``, as they stood before that micro-batch of the running stream.
-
-        Reading starts at the latest snapshot written by :meth:`compact`.
-        """
-        if before_batch is not None:
-            before_batch = self._version_of(spark, before_batch)
-        log = super().read(spark, schema)
-        if BATCH_COLUMN not in log.columns:
-            log = log.withColumn(BATCH_COLUMN, F.lit(0))
-        snapshot = self._snapshot_id(spark) if self.exists(spark) else None
-        if snapshot is not None and (before_batch is None or snapshot < before_batch):
-            log = log.where(F.col(BATCH_COLUMN) >= snapshot)
-        if before_batch is not None:
-            log = log.where(F.col(BATCH_COLUMN) < before_batch)
-        newest_first = Window.partitionBy(*self.keys).orderBy(self.winner().desc(), F.col(BATCH_COLUMN).desc())
-        return (log.withColumn("_rank", F.row_number().over(newest_first))
-                .where(F.col("_rank") == 1).drop("_rank", BATCH_COLUMN))
-
-    def compact(self, spark: SparkSession) -> int:
-        """Fold the log into one snapshot batch so later reads skip the older batches.
-
-        The snapshot holds the current winner of every key as a new batch;
-        a marker file records its number.  Run it between micro-batches (or
-        from the same ``foreachBatch``), not concurrently with a writer.
-        Older batch folders stay in place until an operator removes them.
-        """
-        current = self.read(spark)
-        snapshot = self.append(current)
-        hadoop_path, fs = self._fs(spark)
-        marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(hadoop_path, self.SNAPSHOT_MARKER)
-        out = fs.create(marker, True)
-        try:
-            out.write(bytearray(f"{snapshot}\n".encode()))
-        finally:
-            out.close()
-        return snapshot
+        self.winner = winner or (lambda: F.col(WRITTEN_AT))
+
+    def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
+        log = self._log(spark, schema)
+        values = [c for c in log.columns if c not in (*self.keys, WRITTEN_AT, BATCH_COLUMN)]
+        newest = F.max(F.struct(self.winner().alias("_winner"), F.col(WRITTEN_AT), *values)).alias("_newest")
+        columns = [c for c in log.columns if c in self.keys or c in values]
+        return log.groupBy(*self.keys).agg(newest).select(
+            *(c if c in self.keys else F.col(f"_newest.{c}").alias(c) for c in columns))
 
 
 def run_query(writer, checkpoint: str, trigger: dict | None = None, timeout_s: float | None = None):
