@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
 from pyspark.sql import functions as F
 
 from tickflow.session import checkpoint_root, scratch_path
 from tickflow.sources.topics import kafka_batch_reader_options, kafka_stream_reader_options, replay_topic
-from tickflow.streaming.sinks import BatchFolderSink, KeyedChangelog
+from tickflow.streaming.sinks import BatchFolderSink, CarriedState, KeyedChangelog
 from tests import fixtures
 
 
@@ -37,15 +38,23 @@ def test_replay_keeps_one_copy_per_message(spark):
     assert replayed.where(F.col("value").isNull()).count() == 1
 
 
-def test_changelog_replay_of_a_batch_changes_nothing(spark):
-    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "t")
-    table = KeyedChangelog(path, ["k"], winner=lambda: F.col("v"))
+def test_keyed_table_keeps_the_winner_of_each_key(spark, tmp_path):
+    table = KeyedChangelog(str(tmp_path / "t"), ["k"], winner=lambda: F.col("v"))
     table.write(spark.createDataFrame([(1, 5), (2, 1)], "k int, v int"), 0)
     table.write(spark.createDataFrame([(1, 3), (2, 4)], "k int, v int"), 1)
-    table.write(spark.createDataFrame([(1, 3), (2, 4)], "k int, v int"), 1)   # replayed batch
-    assert sorted(map(tuple, table.read(spark).collect())) == [(1, 5), (2, 4)]
-    assert sorted(map(tuple, table.read(spark, before_batch=1).collect())) == [(1, 5), (2, 1)]
-    assert BatchFolderSink(path).read(spark).count() == 4
+    table.write(spark.createDataFrame([(1, 3), (2, 4)], "k int, v int"), 1)   # the micro-batch is repeated
+    table.append(spark.createDataFrame([(3, None)], "k int, v int"))
+    assert sorted(map(tuple, table.read(spark).collect())) == [(1, 5), (2, 4), (3, None)]
+    assert BatchFolderSink(table.path).read(spark).count() == 5
+
+
+def test_a_micro_batch_starts_from_what_the_one_before_left(spark, tmp_path):
+    state = CarriedState(str(tmp_path / "state"), "k int, v int")
+    assert state.before(spark, 0).count() == 0
+    for batch_id, rows in [(0, [(1, 1)]), (1, [(1, 2), (2, 1)]), (1, [(1, 3), (2, 1)])]:     # the second is repeated
+        assert state.before(spark, batch_id).count() == batch_id
+        state.write(spark.createDataFrame(rows, "k int, v int"), batch_id)
+    assert sorted(map(tuple, state.before(spark, 2).collect())) == [(1, 3), (2, 1)]
 
 
 def test_console_sink_prints_changed_windows(spark, capfd):
@@ -60,18 +69,9 @@ def test_console_sink_prints_changed_windows(spark, capfd):
     query = q.start_console_window_avg(topic_file_stream(spark, landing), os.path.join(root, "cp"))
     query.processAllAvailable()
     query.stop()
-    assert query.lastProgress["numInputRows"] == len(fixtures.TICKS_SMALL)
-
-
-def test_changelog_compaction_keeps_content(spark):
-    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "t")
-    table = KeyedChangelog(path, ["k"], winner=lambda: F.col("v"))
-    table.append(spark.createDataFrame([(1, 5), (2, 1)], "k int, v int"))
-    table.append(spark.createDataFrame([(1, 3), (2, 4), (3, 0)], "k int, v int"))
-    before = sorted(map(tuple, table.read(spark).collect()))
-    snapshot = table.compact(spark)
-    assert snapshot == 2
-    assert sorted(map(tuple, table.read(spark).collect())) == before
-    table.append(spark.createDataFrame([(3, 9)], "k int, v int"))
-    assert sorted(map(tuple, table.read(spark).collect())) == [(1, 5), (2, 4), (3, 9)]
-    assert sorted(map(tuple, table.read(spark, before_batch=1).collect())) == [(1, 5), (2, 1)]
+    expected = ["|AAPL  |2024-01-02 09:35:00|2024-01-02 09:40:00|102.0", "|TSLA  |2024-01-02 09:35:00|2024-01-02 09:40:00|247.75"]
+    printed, deadline = "", time.monotonic() + 10
+    while not all(row in printed for row in expected) and time.monotonic() < deadline:     # the JVM prints on its own time
+        time.sleep(0.1)
+        printed += capfd.readouterr().out
+    assert all(row in printed for row in expected)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -22,6 +23,7 @@ from tickflow.sources.tables import read_messages, read_trades, read_vendor_bars
 from tickflow.streaming import queries as q
 from tickflow.streaming.sinks import BatchFolderSink, KeyedChangelog
 from tickflow.streaming.sources import topic_file_stream, trade_file_stream, vendor_bar_file_stream
+from tests import fixtures
 from tests.support import assert_same_rows
 
 PARTS = 4
@@ -154,6 +156,21 @@ def test_latest_bar_feed_publishes_cycle_of_whole_table(spark, sf_small):
     assert_same_rows(q.read_last_published(spark, topic).toPandas(), expected.toPandas(), ["symbol"], columns=cols)
 
 
+def test_feed_reports_every_watched_symbol_in_every_cycle(spark, tmp_path):
+    landing, outcomes = str(tmp_path / "bars"), str(tmp_path / "outcomes")
+    fixtures.vendor_bars(spark).coalesce(1).write.parquet(landing)
+    for _ in range(2):        # the second run finds no new bars, only the clock
+        q.start_latest_bar_feed(vendor_bar_file_stream(spark, landing), fixtures.watchlist(spark), str(tmp_path / "topic"),
+                                str(tmp_path / "cp"), trigger={"availableNow": True}, outcomes=outcomes)
+        time.sleep(1.1)
+    cycles = {}
+    for row in BatchFolderSink(outcomes).read(spark).collect():
+        cycles.setdefault(row["_batch"], []).append((row.symbol, row.status))
+    assert len(cycles) >= 2
+    expected = [("AAPL", "sent"), ("AMZN", "no_data"), ("GOOGL", "error"), ("TSLA", "sent")]
+    assert all(sorted(outcome) == expected for outcome in cycles.values())
+
+
 def test_live_series_resumes_after_stop_without_loss_or_repeat(spark, sf_small, messages_table):
     run = _run_dir()
     landing = os.path.join(run, "topic")
@@ -196,11 +213,10 @@ def test_board_and_alert_streams_equal_batch_across_a_restart(spark, sf_small, m
     landing, order = os.path.join(run, "topic"), ["timestamp", "partition", "offset"]
     for start, stop in ((0, 2), (2, PARTS)):
         _land(messages_table, order, landing, start=start, stop=stop)
-        q.start_symbol_board(topic_file_stream(spark, landing, max_files_per_trigger=1),
-                             os.path.join(run, "board"), os.path.join(run, "board_cp"))
+        q.start_symbol_board(topic_file_stream(spark, landing, max_files_per_trigger=1), os.path.join(run, "board_cp"))
         q.start_price_move_alerts(topic_file_stream(spark, landing, max_files_per_trigger=1), os.path.join(run, "alerts"),
                                   os.path.join(run, "state"), os.path.join(run, "alerts_cp"))
-    assert_same_rows(q.read_symbol_board(spark, os.path.join(run, "board")).toPandas(),
+    assert_same_rows(q.read_symbol_board(spark, os.path.join(run, "board_cp")).toPandas(),
                      jobs.live_board_multi_job(spark, sf_small).toPandas(), ["symbol"])
     assert_same_rows(BatchFolderSink(os.path.join(run, "alerts")).read(spark).drop("_batch").toPandas(),
                      jobs.price_move_alerts_job(spark, sf_small).toPandas(), ["partition", "offset"])

@@ -177,7 +177,11 @@ def feed_status(watchlist: DataFrame, vendor_bars: DataFrame) -> DataFrame:
     'error' means the newest bar's close does not read as a finite number;
     one symbol's error does not affect the others.
     """
-    newest = newest_watched_bars(watchlist, vendor_bars)
+    return cycle_outcomes(watchlist, newest_watched_bars(watchlist, vendor_bars))
+
+
+def cycle_outcomes(watchlist: DataFrame, newest: DataFrame) -> DataFrame:
+    """The outcome of each watched symbol, given the ``newest`` raw bar of those that have one."""
     status = (
         F.when(F.col("row_id").isNull(), F.lit("no_data"))
         .when(decimal_text_to_double(F.col("close")).isNotNull(), F.lit("sent"))
@@ -197,8 +201,12 @@ def feed_status(watchlist: DataFrame, vendor_bars: DataFrame) -> DataFrame:
 
 def feed_cycle_messages(watchlist: DataFrame, vendor_bars: DataFrame) -> DataFrame:
     """The messages one feed cycle publishes: each watched symbol's newest bar with a readable close."""
-    newest = type_bars(newest_watched_bars(watchlist, vendor_bars).withColumn("fetched_at", F.lit(None)))
-    readable = newest.where(F.col("close").isNotNull())
+    return bar_messages(newest_watched_bars(watchlist, vendor_bars))
+
+
+def bar_messages(newest: DataFrame) -> DataFrame:
+    """A topic message for each of the raw bars ``newest`` whose close is readable."""
+    readable = type_bars(newest.withColumn("fetched_at", F.lit(None).cast("timestamp"))).where(F.col("close").isNotNull())
     return readable.select(
         "symbol", "ts", "open", "high", "low", "close", "volume",
         encode_key(F.col("symbol")).alias("key"),

@@ -156,9 +156,9 @@ def live_series_single_job(spark: SparkSession, data_dir: str, topic: str = DEFA
 def live_board_multi_job(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC,
                          servers: str | None = None, out_dir: str | None = None) -> DataFrame:
     """The board of symbols, brought up to date by every micro-batch."""
-    table, checkpoint = _folders(spark, "live_board_multi", out_dir)
-    q.start_symbol_board(_messages(spark, data_dir, topic, servers), table, checkpoint, topic)
-    return q.read_symbol_board(spark, table)
+    _, checkpoint = _folders(spark, "live_board_multi", out_dir)
+    q.start_symbol_board(_messages(spark, data_dir, topic, servers), checkpoint, topic)
+    return q.read_symbol_board(spark, checkpoint)
 
 
 def price_move_alerts_job(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC, threshold: float = 0.02,
@@ -184,9 +184,13 @@ def stream_late_ticks_job(spark: SparkSession, data_dir: str, topic: str = DEFAU
 
 def stream_latest_bar_feed_job(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC,
                                servers: str | None = None, out_dir: str | None = None) -> DataFrame:
-    """Publish each watched symbol's newest bar as files land, to ``topic`` too if there are ``servers``."""
+    """Publish each watched symbol's newest bar as files land, to ``topic`` too if there are ``servers``.
+
+    Each cycle's outcome per watched symbol is added to the table beside the messages, ``table_outcomes``.
+    """
     path, checkpoint = _folders(spark, "stream_latest_bar_feed", out_dir)
     q.start_latest_bar_feed(vendor_bar_file_stream(spark, table_path(data_dir, "vendor_bars")),
                             inputs.watchlist(spark, data_dir), path, checkpoint,
-                            trigger={"availableNow": True}, kafka=KafkaTopic(servers, topic) if servers else None)
+                            trigger={"availableNow": True}, kafka=KafkaTopic(servers, topic) if servers else None,
+                            outcomes=f"{path}_outcomes")
     return q.read_last_published(spark, path)

@@ -22,7 +22,7 @@ from tickflow.operators.feed import latency_seconds
 from tickflow.operators.joins import bounded_broadcast, distinct_watchlist
 from tickflow.operators.keys import time_id_key
 from tickflow.operators.sketches import HLL_LG_K
-from tickflow.streaming.sinks import BatchFolderSink, KeyedChangelog, run_query
+from tickflow.streaming.sinks import BatchFolderSink, CarriedState, KeyedChangelog, path_exists, run_query
 
 
 def _once(parsed: DataFrame, messages: DataFrame) -> DataFrame:
@@ -237,15 +237,13 @@ def start_vendor_bars_curate(vendor_bars: DataFrame, table: str, quarantine_tabl
 # Each micro-batch is scanned with the chunked batch operators, so a hot
 # symbol inside one large batch is still spread over many tasks.  What must
 # carry into the next batch (a symbol's last close and tick count, or its
-# greatest bar time) lives in a small state table with one row per symbol,
-# itself a keyed changelog: a replayed batch reads the state as it stood
-# before that batch and overwrites its own output, so replays change nothing.
+# greatest bar time) is one row per symbol.
 
 _SERIES_STATE_SCHEMA = "symbol string, last_close double, ticks bigint"
 
 
 def _series_batch(batch: DataFrame, state: DataFrame, by_symbol: bool) -> tuple[DataFrame, DataFrame]:
-    """Series rows of one micro-batch and the new per-symbol state."""
+    """Series rows of one micro-batch, and the state of all symbols after it."""
     from tickflow.operators.order import with_position_and_previous
 
     keys = ["symbol"] if by_symbol else []
@@ -262,9 +260,10 @@ def _series_batch(batch: DataFrame, state: DataFrame, by_symbol: bool) -> tuple[
               .withColumn("position", F.col("position") + F.coalesce(F.col("ticks"), F.lit(0))))
     last = (keyed.withColumn("_all", F.lit("")).groupBy(key_col)
             .agg(F.max(F.struct("_k", "close")).alias("_last"), F.count(F.lit(1)).alias("_n")))
-    new_state = (last.join(prior, key_col, "left")
-                 .select(F.col(key_col).alias("symbol"), F.col("_last.close").alias("last_close"),
-                         (F.coalesce(F.col("ticks"), F.lit(0)) + F.col("_n")).alias("ticks")))
+    new_state = last.join(prior, key_col, "full").select(
+        F.col(key_col).alias("symbol"),
+        F.when(F.col("_n").isNull(), F.col("last_close")).otherwise(F.col("_last.close")).alias("last_close"),
+        (F.coalesce("ticks", F.lit(0)) + F.coalesce("_n", F.lit(0))).alias("ticks"))
     return series, new_state
 
 
@@ -276,18 +275,14 @@ def _labelled(series: DataFrame) -> DataFrame:
             .withColumn("change_label", change_label(F.col("price_change"))))
 
 
-def _series_writer(series_path: str, state_path: str, by_symbol: bool, emit):
-    state_table = KeyedChangelog(state_path, ["symbol"])
+def _series_writer(state_path: str, by_symbol: bool, emit):
+    carried = CarriedState(state_path, _SERIES_STATE_SCHEMA)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        spark = batch.sparkSession
         batch = batch.persist()
-        state = state_table.read(spark, _SERIES_STATE_SCHEMA, before_batch=batch_id)
-        series, new_state = _series_batch(batch, state, by_symbol)
+        series, new_state = _series_batch(batch, carried.before(batch.sparkSession, batch_id), by_symbol)
         emit(_labelled(series), batch_id)
-        state_table.write(new_state, batch_id)
+        carried.write(new_state, batch_id)
         batch.unpersist()
 
     return step
@@ -298,9 +293,9 @@ def start_live_series(messages: DataFrame, path: str, state_path: str, checkpoin
     """Append each micro-batch's series rows to the series table.
 
     A batch's first tick of a symbol is compared with the symbol's last tick
-    of earlier batches, read from the state table; positions continue from
-    the symbol's tick count.  Empty micro-batches are skipped.  With
-    ``by_symbol=False`` one series runs over all ticks (the single chart).
+    of earlier batches, read from the state that the batch before left; positions
+    continue from the symbol's tick count.  With ``by_symbol=False`` one series runs
+    over all ticks (the single chart).
     """
     cols = ["partition", "offset", "arrived_at", "symbol", "ts", "close", "position", "time_label",
             "price_change", "color", "change_label"]
@@ -310,7 +305,7 @@ def start_live_series(messages: DataFrame, path: str, state_path: str, checkpoin
         out.write(df.select(*cols), batch_id)
 
     writer = stream_ticks(messages, topic).writeStream.foreachBatch(
-        _series_writer(path, state_path, by_symbol, emit))
+        _series_writer(state_path, by_symbol, emit))
     return run_query(writer, checkpoint, trigger, timeout_s)
 
 
@@ -336,7 +331,7 @@ def start_price_move_alerts(messages: DataFrame, path: str, state_path: str, che
         out.write(price_move_alerts(df, threshold), batch_id)
 
     writer = stream_ticks(messages, topic).writeStream.foreachBatch(
-        _series_writer(path, state_path, True, emit))
+        _series_writer(state_path, True, emit))
     return run_query(writer, checkpoint, trigger, timeout_s)
 
 
@@ -348,21 +343,18 @@ def start_late_ticks(messages: DataFrame, path: str, state_path: str, checkpoint
     """Append ticks whose bar time is earlier than one the symbol already sent.
 
     The greatest bar time per symbol carries across micro-batches and
-    restarts in a state table; inside a batch the chunked running maximum of
-    the batch operator applies.
+    restarts; inside a batch the chunked running maximum of the batch operator
+    applies.
     """
     from tickflow.operators.order import with_running_max_before
 
     out = BatchFolderSink(path)
-    state_table = KeyedChangelog(state_path, ["symbol"])
+    carried = CarriedState(state_path, _LATE_STATE_SCHEMA)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        spark = batch.sparkSession
         ticks = (batch.where(F.col("symbol").isNotNull() & F.col("ts").isNotNull())
                  .withColumn("_k", F.struct("arrived_at", "partition", "offset")).persist())
-        state = state_table.read(spark, _LATE_STATE_SCHEMA, before_batch=batch_id)
+        state = carried.before(batch.sparkSession, batch_id)
         scanned = (with_running_max_before(ticks, ["symbol"], "_k", "ts")
                    .join(state, "symbol", "left")
                    .withColumn("max_prior_ts", F.greatest("max_prior_ts", "max_ts")))
@@ -370,44 +362,54 @@ def start_late_ticks(messages: DataFrame, path: str, state_path: str, checkpoint
             "partition", "offset", "symbol", "ts", "max_prior_ts",
             F.timestamp_diff("SECOND", F.col("ts"), F.col("max_prior_ts")).cast("bigint").alias("lateness_seconds")),
             batch_id)
-        newest = (ticks.groupBy("symbol").agg(F.max("ts").alias("_m")).join(state, "symbol", "left")
+        newest = (ticks.groupBy("symbol").agg(F.max("ts").alias("_m")).join(state, "symbol", "full")
                   .select("symbol", F.greatest("_m", "max_ts").alias("max_ts")))
-        state_table.write(newest, batch_id)
+        carried.write(newest, batch_id)
         ticks.unpersist()
 
     writer = stream_ticks(messages, topic).writeStream.foreachBatch(step)
     return run_query(writer, checkpoint, trigger, timeout_s)
 
 
-def start_symbol_board(messages: DataFrame, table: str, checkpoint: str, topic: str = DEFAULT_TOPIC,
+def start_symbol_board(messages: DataFrame, checkpoint: str, topic: str = DEFAULT_TOPIC,
                        trigger=None, timeout_s=None):
-    """Per symbol, first and last tick in arrival order, updated each micro-batch."""
+    """Keep each symbol's first and last tick in arrival order.
+
+    The board is the query's own state: one row per symbol in Spark's state store, below ``checkpoint``.
+    """
     ticks = stream_ticks(messages, topic).where(F.col("symbol").isNotNull())
-    agg = ticks.groupBy("symbol").agg(
-        F.min(F.struct("arrived_at", "partition", "offset")).alias("first_key"),
-        F.max(F.struct("arrived_at", "partition", "offset", "close")).alias("last_key"))
-    return _update_to_changelog(agg, KeyedChangelog(table, ["symbol"]), checkpoint, trigger, timeout_s)
+    arrival = ["arrived_at", "partition", "offset"]
+    board = ticks.groupBy("symbol").agg(F.min(F.struct(*arrival)).alias("first"), F.max(F.struct(*arrival, "close")).alias("last"))
+    return run_query(board.writeStream.outputMode("update").format("noop"), checkpoint, trigger, timeout_s)
 
 
-def read_symbol_board(spark: SparkSession, table: str) -> DataFrame:
-    """The board from the per-symbol table: rank by first arrival, current price and title."""
+def read_symbol_board(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The board after the newest micro-batch: rank by first arrival, current price and title.
+
+    ``checkpoint`` is that of a ``start_symbol_board`` query; before its first micro-batch the board is empty.
+    """
     from tickflow.functions.labels import price_title
     from pyspark.sql import Window
 
-    per_symbol = KeyedChangelog(table, ["symbol"]).read(
-        spark, "symbol string, first_key struct<arrived_at:timestamp,partition:int,offset:bigint>, "
-               "last_key struct<arrived_at:timestamp,partition:int,offset:bigint,close:double>")
-    return per_symbol.select(
-        "symbol", F.col("first_key.arrived_at").alias("first_arrived_at"),
-        F.row_number().over(Window.orderBy("first_key")).cast("bigint").alias("symbol_rank"),
-        F.col("last_key.close").alias("current_price"),
-        price_title(F.col("symbol"), F.col("last_key.close")).alias("title"))
+    # The aggregation is the query's last stateful operator, and thus its first in the store; its
+    # values are the aggregates in the order they were named.
+    if path_exists(spark, f"{checkpoint}/state/0"):
+        state = spark.read.format("statestore").option("operatorId", 0).load(checkpoint).select("key.symbol", "value.*")
+    else:
+        tick = "arrived_at timestamp, partition int, offset bigint"
+        state = spark.createDataFrame([], f"symbol string, min struct<{tick}>, max struct<{tick}, close double>")
+    board = state.toDF("symbol", "first", "last")
+    return board.select(
+        "symbol", F.col("first.arrived_at").alias("first_arrived_at"),
+        F.row_number().over(Window.orderBy("first")).cast("bigint").alias("symbol_rank"),
+        F.col("last.close").alias("current_price"),
+        price_title(F.col("symbol"), F.col("last.close")).alias("title"))
 
 
 # --- the feed ----------------------------------------------------------------------------
 
 def start_latest_bar_feed(vendor_bars: DataFrame, watchlist: DataFrame, topic, checkpoint: str,
-                          every: str = "60 seconds", trigger=None, timeout_s=None, kafka=None):
+                          every: str = "60 seconds", trigger=None, timeout_s=None, kafka=None, outcomes: str | None = None):
     """On each trigger, publish every watched symbol's newest readable bar to the topic.
 
     The newest bar per symbol (greatest ts, then greatest row_id) is kept as
@@ -415,33 +417,37 @@ def start_latest_bar_feed(vendor_bars: DataFrame, watchlist: DataFrame, topic, c
     symbol whose newest close is readable, changed or not, keyed by symbol.
     ``topic`` is a :class:`~tickflow.sources.publish.KafkaTopic`, or a folder
     path for a file-backed topic written one folder per trigger (replays
-    overwrite their own folder); ``kafka`` names a Kafka topic to send to besides.  An idle stream runs no batch and publishes
-    nothing; a trigger with no readable bar publishes nothing either.
+    overwrite their own folder); ``kafka`` names a Kafka topic to send to besides.
+    A trigger with no readable bar publishes nothing.
+
+    Every trigger also adds one row per watched symbol to the table at ``outcomes``, if given: ``sent``,
+    ``no_data`` or ``error`` with a detail, as :func:`~tickflow.operators.vendor.feed_status` words them.
+    A clock runs beside the bars, so a cycle in which no file lands publishes and reports like any other.
     """
     from tickflow.sources.publish import publish
 
     watched = bounded_broadcast(distinct_watchlist(watchlist))
     rows = vendor_bars.join(watched, "symbol", "left_semi")
+    clock = (vendor_bars.sparkSession.readStream.format("rate").option("numPartitions", 1).load()
+             .select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in rows.schema)))
     order = time_id_key(F.col("ts"), F.col("row_id"))
-    newest = rows.groupBy("symbol").agg(
+    newest = rows.unionByName(clock).groupBy("symbol").agg(
         F.max("ts").alias("ts"), F.max_by("row_id", order).alias("row_id"),
         *[F.max_by(c, order).alias(c) for c in ["open", "high", "low", "close", "volume"]])
     folder = BatchFolderSink(topic) if isinstance(topic, str) else None
 
     def publish_cycle(batch: DataFrame, batch_id: int) -> None:
-        typed = vendor.type_bars(batch.withColumn("fetched_at", F.lit(None).cast("timestamp")))
-        messages = (typed.where(F.col("close").isNotNull())
-                    .select("symbol", "ts", "open", "high", "low", "close", "volume",
-                            encode_key(F.col("symbol")).alias("key"),
-                            encode_bar_json(F.col("symbol"), F.col("ts"), F.col("open"), F.col("high"),
-                                            F.col("low"), F.col("close"), F.col("volume")).alias("value")))
-        if messages.isEmpty():
-            return
-        if folder is not None:
-            folder.write(messages, batch_id)
-        for broker_topic in [kafka] if folder is not None else [topic, kafka]:
-            if broker_topic is not None:
-                publish(messages, broker_topic)
+        batch = batch.where(F.col("symbol").isNotNull()).persist()
+        messages = vendor.bar_messages(batch)
+        if outcomes:
+            BatchFolderSink(outcomes).write(vendor.cycle_outcomes(watchlist, batch), batch_id)
+        if not messages.isEmpty():
+            if folder is not None:
+                folder.write(messages, batch_id)
+            for broker_topic in [kafka] if folder is not None else [topic, kafka]:
+                if broker_topic is not None:
+                    publish(messages, broker_topic)
+        batch.unpersist()
 
     writer = newest.writeStream.outputMode("complete").foreachBatch(publish_cycle)
     return run_query(writer, checkpoint, trigger or {"processingTime": every}, timeout_s)
@@ -449,6 +455,4 @@ def start_latest_bar_feed(vendor_bars: DataFrame, watchlist: DataFrame, topic, c
 
 def read_last_published(spark: SparkSession, topic_path: str) -> DataFrame:
     """The messages appended by the most recent publishing trigger."""
-    log = spark.read.parquet(topic_path)
-    last = log.select(F.max("_batch")).scalar()
-    return log.where(F.col("_batch") == last).drop("_batch")
+    return BatchFolderSink(topic_path).read_last(spark)

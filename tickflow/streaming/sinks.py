@@ -49,6 +49,12 @@ class BatchFolderSink:
         """All rows; ``schema`` is that of a table to which nothing has been written yet."""
         return self._log(spark, schema).drop(WRITTEN_AT)
 
+    def read_last(self, spark: SparkSession) -> DataFrame:
+        """The rows of the folder written last."""
+        log = self._log(spark, None)
+        last = log.select(F.max_by(BATCH_COLUMN, WRITTEN_AT)).scalar()
+        return log.where(F.col(BATCH_COLUMN) == last).drop(WRITTEN_AT, BATCH_COLUMN)
+
 
 class KeyedChangelog(BatchFolderSink):
     """A table with one row per key: of all rows written for it, the one with the greatest ``winner``.
@@ -72,6 +78,31 @@ class KeyedChangelog(BatchFolderSink):
             *(c if c in self.keys else F.col(f"_newest.{c}").alias(c) for c in columns))
 
 
+class CarriedState:
+    """What a stream carries from one micro-batch to the next, such as a row per symbol.
+
+    Every micro-batch leaves the whole state in a folder of its own and reads only that of the
+    batch before, so the thousandth takes as long as the tenth.  A repeated
+    micro-batch starts from the same state again.  A stream with a new checkpoint starts with none.
+    """
+
+    def __init__(self, path: str, schema: str):
+        self.path, self.schema = path, schema
+
+    def _folder(self, spark: SparkSession, batch_id: int) -> str:
+        return f"{self.path}/{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}/{batch_id}"
+
+    def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The state that micro-batch ``batch_id`` starts from."""
+        if batch_id == 0:
+            return spark.createDataFrame([], self.schema)
+        return spark.read.schema(self.schema).parquet(self._folder(spark, batch_id - 1))
+
+    def write(self, state: DataFrame, batch_id: int) -> None:
+        """Keep the whole ``state`` as micro-batch ``batch_id`` leaves it."""
+        state.write.mode("overwrite").parquet(self._folder(state.sparkSession, batch_id))
+
+
 def run_query(writer, checkpoint: str, trigger: dict | None = None, timeout_s: float | None = None):
     """Start a configured ``DataStreamWriter`` and wait for it to finish.
 
