@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
-import time
+import subprocess
+import sys
 
 from pyspark.sql import functions as F
 
@@ -57,21 +56,22 @@ def test_a_micro_batch_starts_from_what_the_one_before_left(spark, tmp_path):
     assert sorted(map(tuple, state.before(spark, 2).collect())) == [(1, 3), (2, 1)]
 
 
-def test_console_sink_prints_changed_windows(spark, capfd):
-    from tickflow.streaming import queries as q
-    from tickflow.streaming.sources import topic_file_stream
-    import pyarrow.parquet as pq
-
-    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    landing = os.path.join(root, "topic")
-    os.makedirs(landing)
-    pq.write_table(fixtures.tick_messages(spark).toArrow(), os.path.join(landing, "part-0.parquet"))
-    query = q.start_console_window_avg(topic_file_stream(spark, landing), os.path.join(root, "cp"))
-    query.processAllAvailable()
-    query.stop()
-    expected = ["|AAPL  |2024-01-02 09:35:00|2024-01-02 09:40:00|102.0", "|TSLA  |2024-01-02 09:35:00|2024-01-02 09:40:00|247.75"]
-    printed, deadline = "", time.monotonic() + 10
-    while not all(row in printed for row in expected) and time.monotonic() < deadline:     # the JVM prints on its own time
-        time.sleep(0.1)
-        printed += capfd.readouterr().out
-    assert all(row in printed for row in expected)
+CONSOLE_QUERY = """
+import sys
+from tickflow.session import build_session
+from tickflow.streaming.queries import start_console_window_avg
+from tickflow.streaming.sources import topic_file_stream
+
+spark = build_session("local[2]", conf={"spark.sql.shuffle.partitions": "2"})
+query = start_console_window_avg(topic_file_stream(spark, sys.argv[1]), sys.argv[2])
+query.processAllAvailable()
+query.stop()
+"""
+
+
+def test_console_sink_prints_changed_windows(spark, tmp_path):
+    fixtures.tick_messages(spark).coalesce(1).write.parquet(str(tmp_path / "topic"))
+    command = [sys.executable, "-c", CONSOLE_QUERY, str(tmp_path / "topic"), str(tmp_path / "checkpoint")]
+    printed = subprocess.run(command, capture_output=True, text=True, check=True, timeout=300).stdout
+    assert "|AAPL  |2024-01-02 09:35:00|2024-01-02 09:40:00|102.0 " in printed
+    assert "|TSLA  |2024-01-02 09:35:00|2024-01-02 09:40:00|247.75 " in printed
