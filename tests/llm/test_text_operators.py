@@ -96,7 +96,7 @@ def test_leaks_are_found_whole_and_edited_and_clean_texts_left_alone(spark):
     benchmark = spark.createDataFrame(
         [(k, " ".join(w)) for k, w in enumerate(items)] + [(0, " ".join(items[0])), (98, None), (99, "too short")],
         "item_id long, text string")
-    texts, want = [None, "", "too short"], set()
+    texts, want = [None, "", "It is too short.", "too few, short"], {(2, 99)}
     for k, item in enumerate(items):
         noise = _words(rng, 80)
         for own in (item, _edited(rng, item, max(1, len(item) // 12)), [w.upper() + "!!" for w in item]):
@@ -149,10 +149,10 @@ def _found(items, texts):
 def test_leaks_equal_all_items_against_all_texts():
     """Few different words, so that items and texts are alike in many places."""
     rng = random.Random(8)
-    items = [rng.choices("abcdefgh", k=rng.randint(8, 30)) for _ in range(40)]
+    items = [rng.choices("abcdefgh", k=rng.randint(2, 30)) for _ in range(60)]
     texts = [rng.choices("abcdefgh", k=30) + _edited(rng, rng.choice(items), 2) + rng.choices("abcdefgh", k=rng.randint(0, 60)) for _ in range(60)]
     expected = {(t, i): least for t, text in enumerate(texts) for i, item in enumerate(items)
-                if (least := _least_edits(item, text)) <= len(item) // 4}
+                if (least := _least_edits(item, text)) <= (len(item) // 4 if len(item) >= 8 else 0)}
     assert len(expected) > 60
     assert _found([" ".join(x) for x in items], [" ".join(x) for x in texts]) == expected
 
@@ -204,6 +204,12 @@ def test_quality_on_held_out_documents(spark, sf_small):
     assert {r.score for r in score_quality(odd, train_line_field(docs, labels.limit(0))).collect()} == {0.5}
 
 
+def test_long_texts_teach_quality_too(spark):
+    docs = spark.createDataFrame([(k, ("good words here\n", "%%% 123 ###\n")[k % 2] * 1000) for k in range(20)], "doc_id long, text string")
+    field = train_line_field(docs, docs.select("doc_id", (1 - F.col("doc_id") % 2).alias("quality")))
+    assert all(r.predicted == 1 - r.doc_id % 2 for r in score_quality(docs, field).collect())
+
+
 def test_line_marginals_match_all_labellings():
     field = LineField(np.array([0.7, -0.4]), np.array([[0.5, -0.2], [0.1, 0.9]]))
     features, texts = np.random.default_rng(0).normal(size=(5, 2)), np.array([0, 1, 5])

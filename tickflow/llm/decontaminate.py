@@ -24,7 +24,7 @@ from tickflow.llm.words import shingles, text_slices, word_hashes
 MAX_EDITS = 0.25
 # Pairs that must be left of an item.  With a quarter of its words edited, an item of SHORTEST words keeps just as many.
 PAIRS_LEFT = 3
-# Items of fewer words say too little; longer ones than LONGEST are looked for in parts.
+# Items of fewer words are looked for word for word; longer ones than LONGEST in parts.
 SHORTEST, LONGEST = 8, 128
 # Items searched for in one pass over the documents: what a task holds in memory.
 ITEMS_AT_ONCE = 20_000
@@ -34,13 +34,14 @@ CELLS_AT_ONCE = 1 << 18
 
 @dataclass
 class ItemIndex:
-    """All items' words, with start, size, id and most edits of each; their rarest word pairs, sorted, with item and place."""
+    """All items' words, with start, size, id, most edits and pairs needed of each; their rarest word pairs, sorted, with item and place."""
 
     words: np.ndarray
     starts: np.ndarray
     ids: np.ndarray
     sizes: np.ndarray
     allowed: np.ndarray
+    needed: np.ndarray
     pairs: np.ndarray
     item: np.ndarray
     place: np.ndarray
@@ -54,12 +55,12 @@ def build_index(items: list[tuple[int, str]]) -> ItemIndex:
         words += [hashes[at[k]:at[k + 1]] for k in range(len(at) - 1)]
     parts = []
     for (item, _), own in zip(items, words):
-        if len(own) >= SHORTEST:
+        if len(own) > 1:
             count = -(-len(own) // LONGEST)
             parts += [(item, part) for part in np.array_split(own, count)]
     words, ids = [part for _, part in parts], np.array([item for item, _ in parts], np.int64)
     sizes = np.array([len(own) for own in words], np.int64)
-    allowed = (MAX_EDITS * sizes).astype(np.int64)
+    allowed = np.where(sizes < SHORTEST, 0, MAX_EDITS * sizes).astype(np.int64)
     pairs = [shingles(own, np.array([0, len(own)]), 2)[0] for own in words]
     _, back, seen = np.unique(np.concatenate([*pairs, np.zeros(0, np.uint64)]), return_inverse=True, return_counts=True)
     often = np.split(seen[back], np.cumsum(sizes - 1)[:-1])
@@ -69,7 +70,7 @@ def build_index(items: list[tuple[int, str]]) -> ItemIndex:
     pair = np.concatenate([*(own[at] for own, at in zip(pairs, places)), np.zeros(0, np.uint64)])
     order = np.argsort(pair, kind="stable")
     return ItemIndex(np.concatenate([*words, np.zeros(0, np.uint64)]), np.cumsum(sizes) - sizes, ids, sizes, allowed,
-                     pair[order], item[order], place[order])
+                     np.minimum(PAIRS_LEFT, sizes - 1), pair[order], item[order], place[order])
 
 
 def edit_distances(items: np.ndarray, texts: np.ndarray) -> np.ndarray:
@@ -119,8 +120,9 @@ def find_items(index: ItemIndex, words: np.ndarray, bounds: np.ndarray) -> Itera
     order = np.lexsort((start, item, text))
     text, item, start = text[order], item[order], start[order]
     near = lambda a, b: (text[a] == text[b]) & (item[a] == item[b]) & (start[b] - start[a] <= index.allowed[item[a]])
-    first = np.arange(max(0, len(start) - PAIRS_LEFT + 1))
-    first = first[near(first, first + PAIRS_LEFT - 1)]
+    first, enough = np.arange(len(start)), np.arange(len(start)) + index.needed[item] - 1
+    first, enough = first[enough < len(start)], enough[enough < len(start)]
+    first = first[near(first, enough)]
     # Places that lie close together are compared at once.
     if not len(first):
         return
@@ -145,8 +147,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     """A row per document and benchmark item in it: doc_id, item_id, item_words and edits.
 
     Words are compared without case and ASCII punctuation; up to a quarter of
-    an item's words may be edited.  Items with null text or id, or fewer than eight
-    words, are not looked for; of an item over 128 words, one part suffices.  Null and
+    an item's words may be edited, none if it has fewer than eight.  Items with null text
+    or id, or a single word, are not looked for; of an item over 128 words, one part suffices.  Null and
     empty texts hold nothing.  Repeated documents or items do not repeat rows.  The
     benchmark is searched for in blocks of bounded size, each a pass over the documents.
     """

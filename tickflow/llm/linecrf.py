@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tickflow.llm.tables import map_batches
 from tickflow.llm.words import mixed, text_slices, word_hashes
 
-# Labelled documents to fit on, about; and the most lines of one that is used for it.
+# Labelled documents to fit on, about; and the most lines of one, from its middle, that are used for it.
 SAMPLE_DOCUMENTS = 3000
 SAMPLE_LINES = 300
 FIT_STEPS = 80
@@ -117,7 +117,7 @@ def train_line_field(docs: DataFrame, labels: DataFrame, label_col: str = "quali
                      sample_documents: int = SAMPLE_DOCUMENTS, id_col: str = "doc_id", text_col: str = "text") -> LineField:
     """Fit on about ``sample_documents`` rows of ``labels`` (0 or 1), taken by a hash of their id.
 
-    Rows with a null id, text or label teach nothing.  Without any label the field scores every text 0.5.
+    Of a text with more than ``SAMPLE_LINES`` lines, as many from its middle are used.  Rows with a null id, text or label teach nothing.  Without any label the field scores every text 0.5.
     """
     known = labels.select(F.col(id_col).cast("long").alias("doc_id"), F.col(label_col).cast("int").alias("label")).where(
         "doc_id IS NOT NULL AND label IN (0, 1)").dropDuplicates(["doc_id"])
@@ -130,10 +130,11 @@ def train_line_field(docs: DataFrame, labels: DataFrame, label_col: str = "quali
         for batch in batches:
             for first, data, bounds in text_slices(batch.column(1)):
                 features, _, at = line_features(data, bounds)
-                rows = [k for k in range(len(at) - 1) if at[k + 1] - at[k] <= SAMPLE_LINES]
+                begin = at[:-1] + np.maximum(0, np.diff(at) - SAMPLE_LINES) // 2
+                end = np.minimum(at[1:], begin + SAMPLE_LINES)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([batch.column(0)[first + k].as_py() for k in rows], pa.int32()),
-                     pa.array([features[at[k]:at[k + 1]].astype(np.float32).tobytes() for k in rows], pa.binary())],
+                    [batch.column(0).slice(first, len(begin)),
+                     pa.array([features[a:b].astype(np.float32).tobytes() for a, b in zip(begin, end)], pa.binary())],
                     ["label", "features"])
 
     found = map_batches(texts, describe, "label int, features binary").toPandas()
