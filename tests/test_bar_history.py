@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
+
+import pytest
 
 from tickflow.operators.history import vendor_bar_versions
 from tickflow.operators.ticks import payload_fields
 from tickflow.plans import jobs
-from tickflow.sources.tables import read_vendor_bars, table_path
+from tickflow.operators.vendor import bar_records, write_bar_history
+from tickflow.sources.tables import read_vendor_bar_lines, read_vendor_bars, split_broken_lines, table_path
 from tests.support import assert_same_rows
 
 T0 = dt.datetime(2025, 3, 3, 15, 0)
@@ -50,3 +54,31 @@ def test_payload_fields_of_odd_objects(spark):
     found = {(r.field, r.json_type): r.messages for r in payload_fields(messages).collect()}
     assert found == {("a", "number"): 1, ("a", "string"): 1, ("b", "object"): 1, ("a", "null"): 1,
                      ("A ", "array"): 1, ("c", "string"): 1}
+
+
+# Made-up vendor rows: (row_id, ts, exchange time).  New York moved its clocks on 9 March and 2 November 2025.
+TIMES = [(1, "2025-03-07 14:30:00Z", (3, 7, 9, 30)), (2, "2025-03-10T13:30:00+00:00", (3, 10, 9, 30)),
+         (3, "2025-03-10 09:30:00-04:00", (3, 10, 9, 30)), (4, "2025-11-02 05:30:00Z", (11, 2, 1, 30)),
+         (5, "2025-11-02 06:30:00Z", (11, 2, 1, 30)), (6, "2025-11-03 20:00:00 +0530", (11, 3, 9, 30)),
+         (7, "2025-03-10 09:31:00", (3, 10, 9, 31))]
+
+
+@pytest.mark.parametrize("fmt", ["csv", "json"])
+def test_broken_lines_are_set_aside_and_the_others_load(spark, tmp_path, fmt):
+    fields = ["row_id", "fetched_at", "symbol", "ts", "open", "high", "low", "close", "volume"]
+    rows = [[n, "2025-03-10T14:00:00Z", "AAA", ts, "1.5", "2", "1", "n/a", "100"] for n, ts, _ in TIMES]
+    late = [8, "2025-03-10T14:00:00Z", "AAA", "yesterday", "1.5", "2", "1", "2", "100"]
+    if fmt == "csv":
+        broken = ["x9,not a row", "10,2025-03-10T14:00:00Z,AAA,2025-03-10 09:30:00,1,2,1,2,100,one too many"]
+        lines = [",".join(fields), *(",".join(map(str, row)) for row in [*rows, late]), *broken]
+    else:
+        broken = ['{"row_id": 9, "symbol": ', "[1, 2"]
+        lines = [*(json.dumps(dict(zip(fields, row))) for row in [*rows, late]), *broken]
+    (tmp_path / "bars").write_text("\n".join(lines) + "\n")
+    bars, aside = split_broken_lines(read_vendor_bar_lines(spark, str(tmp_path / "bars"), fmt))
+    assert bars.schema == read_vendor_bars(spark, str(tmp_path / "bars")).schema
+    texts = {r.broken_line for r in aside.collect()}
+    assert aside.count() == 3 and set(broken) < texts and "yesterday" in (texts - set(broken)).pop()
+    write_bar_history(bars, str(tmp_path / "history"))
+    found = {r.row_id: (r.ts, r.open, r.close) for r in bar_records(spark.read.parquet(str(tmp_path / "history"))).collect()}
+    assert found == {n: (dt.datetime(2025, *at), 1.5, None) for n, _, at in TIMES}

@@ -7,6 +7,7 @@ from tickflow.functions.parsing import (
     ntz_floor,
     utc_date,
     wall_time_text_to_ntz,
+    exchange_time,
     minute_of_day,
     in_regular_session,
 )
@@ -21,7 +22,7 @@ from tickflow.functions.payload import (
 
 __all__ = [
     "decimal_text_to_double", "decimal_text_to_long", "ntz_micros", "ntz_floor", "utc_date",
-    "wall_time_text_to_ntz", "minute_of_day", "in_regular_session",
+    "wall_time_text_to_ntz", "exchange_time", "minute_of_day", "in_regular_session",
     "change_color", "change_label", "price_title", "time_label",
     "parse_payload", "payload_columns", "encode_bar_json", "encode_key", "PAYLOAD_FIELDS",
 ]

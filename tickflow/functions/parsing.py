@@ -17,6 +17,10 @@ DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Wall-clock bar time on the wire: 'yyyy-MM-dd HH:mm:ss', or with a 'T'.
 WIRE_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
+# Bar time followed by its offset from UTC: 'Z', '-04:00' or '-0400'.
+ZONED_TIME_TEXT = r"^([0-9-]{10}[ T][0-9:]{8}) ?(?:Z|([+-])([0-9]{2}):?([0-9]{2}))$"
+EXCHANGE_ZONE = "America/New_York"
+
 _MICROS_PER_DAY = 86_400_000_000
 _FINITE_LIMIT = 1.7976931348623157e308
 _LONG_LIMIT = 9.2e18
@@ -43,6 +47,21 @@ def wall_time_text_to_ntz(text: Column) -> Column:
     )
 
 
+def exchange_time(text: Column, zone: str = EXCHANGE_ZONE) -> Column:
+    """Bar time on the exchange's wall clock, as TIMESTAMP_NTZ; NULL for text that is no time.
+
+    Text with an offset from UTC is converted, text without one is exchange time already.  The session
+    time zone plays no part.
+    """
+    part = lambda group: F.regexp_extract(text, ZONED_TIME_TEXT, group)
+    away = F.make_dt_interval(hours=F.coalesce(part(3).try_cast("int"), F.lit(0)),
+                              mins=F.coalesce(part(4).try_cast("int"), F.lit(0)))
+    local = wall_time_text_to_ntz(part(1))
+    utc = F.when(part(2) == "-", local + away).otherwise(local - away)
+    return F.when(text.rlike(ZONED_TIME_TEXT), F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)).otherwise(
+        wall_time_text_to_ntz(text))
+
+
 def ntz_micros(ts: Column) -> Column:
     """Microseconds since 1970-01-01 00:00 of a wall-clock TIMESTAMP_NTZ.
 

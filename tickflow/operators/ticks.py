@@ -122,12 +122,6 @@ def message_quarantine(messages: DataFrame, topic: str = DEFAULT_TOPIC) -> DataF
     )
 
 
-def good_ticks(messages: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """Ticks of messages that pass every quarantine check."""
-    return parse_ticks(messages, topic).where(
-        F.col("symbol").isNotNull() & F.col("ts").isNotNull() & F.col("close").isNotNull())
-
-
 def payload_fields(messages: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Top-level fields of the topic's valid messages by JSON type: in how many messages, and from when to when."""
     ship_package_code()

@@ -128,16 +128,6 @@ def vendor_bars_curate(records: DataFrame) -> DataFrame:
     return newest_per_minute(valid_bars(records))
 
 
-def merge_curated(current: DataFrame, incoming_records: DataFrame) -> DataFrame:
-    """Upsert new landed rows into a curated table: per key the greatest source_row_id wins.
-
-    Merging the same or overlapping files again leaves the result unchanged,
-    and an older row never replaces a newer one.
-    """
-    candidates = valid_bars(incoming_records).withColumnRenamed("row_id", "source_row_id").select(*CURATED_COLUMNS)
-    return newest_per_minute(current.select(*CURATED_COLUMNS).unionByName(candidates))
-
-
 def latest_session_bars(records: DataFrame) -> DataFrame:
     """Each symbol's bars of its own latest date with data.
 

@@ -11,8 +11,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickflow.functions.parsing import exchange_time
+
 # The price topic: Spark's Kafka source columns that the jobs use.
 MESSAGES_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()),
@@ -75,6 +78,33 @@ def read_vendor_bars(spark: SparkSession, path: str, fmt: str = "parquet") -> Da
     return _read(spark, path, VENDOR_BARS_SCHEMA, fmt)
 
 
+BROKEN_LINE = "broken_line"
+
+
+def read_vendor_bar_lines(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
+    """Vendor bars from CSV files with a header, or from files of one JSON object a line (``fmt="json"``).
+
+    The columns are those of the landed table and ``broken_line``, which is NULL for a good row.  A line
+    that does not parse has its text there, and one without a readable row_id, symbol or ts its fields as JSON, so
+    that neither stops a load nor gets lost.  Bar times with an offset become exchange time.  A CSV
+    header with other columns is an error.
+    """
+    names = VENDOR_BARS_SCHEMA.fieldNames()
+    schema = T.StructType([T.StructField(f.name, T.StringType()) if f.name == "ts" else f for f in VENDOR_BARS_SCHEMA])
+    options = {"columnNameOfCorruptRecord": BROKEN_LINE, "header": True, "enforceSchema": False}
+    lines = spark.read.schema(schema.add(BROKEN_LINE, T.StringType())).options(**options).format(fmt).load(path)
+    ts = exchange_time(F.col("ts"))
+    unusable = F.col("row_id").isNull() | F.col("symbol").isNull() | ts.isNull()
+    broken = F.coalesce(F.col(BROKEN_LINE), F.when(unusable, F.to_json(F.struct(*names))))
+    return lines.select(*(ts.alias(name) if name == "ts" else name for name in names), broken.alias(BROKEN_LINE))
+
+
+def split_broken_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The good rows of ``lines`` as vendor bars, and the text of the broken ones."""
+    broken = F.col(BROKEN_LINE).isNotNull()
+    return lines.where(~broken).drop(BROKEN_LINE), lines.where(broken).select(BROKEN_LINE)
+
+
 def read_watchlist(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The symbols the feed polls."""
     return _read(spark, path, WATCHLIST_SCHEMA, fmt)
