@@ -21,6 +21,7 @@ from tickflow.operators import ticks as tick_ops
 from tickflow.plans import jobs, streaming_jobs
 from tickflow.sources.tables import read_messages, read_trades, read_vendor_bars, read_watchlist, table_path
 from tickflow.streaming import queries as q
+from tickflow.streaming.lateness import DroppedRows
 from tickflow.streaming.sinks import BatchFolderSink, KeyedChangelog
 from tickflow.streaming.sources import topic_file_stream, trade_file_stream, vendor_bar_file_stream
 from tests import fixtures
@@ -229,3 +230,46 @@ def test_watermarked_average_forgets_old_message_ids(spark, messages_table):
                                os.path.join(run, "cp"), watermark="10 minutes")
     kept = [sum(op["numRowsTotal"] for op in progress["stateOperators"]) for progress in query.recentProgress]
     assert kept[-1] < max(kept)
+
+
+def test_rows_older_than_the_watermark_are_counted(spark, tmp_path):
+    # Spark drops late rows by the watermark that the micro-batch before began with.
+    batches = [[("AAPL", "12:00:00"), ("TSLA", "12:00:00")], [("AAPL", "12:00:00")],
+               [("AAPL", "10:00:00"), ("AAPL", "10:01:00"), ("TSLA", "11:49:59"), ("TSLA", "11:55:00"), ("AAPL", "12:01:00")]]
+    for number, ticks in enumerate(batches):
+        rows = [(0, 10 * number + k, symbol, clock, 1.0) for k, (symbol, clock) in enumerate(ticks)]
+        path = tmp_path / "topic" / f"{number}.parquet"
+        path.parent.mkdir(exist_ok=True)
+        fixtures.tick_messages(spark, rows).toPandas().to_parquet(path, coerce_timestamps="us")
+        os.utime(path, (1_700_000_000 + number * 10,) * 2)
+    listener = DroppedRows()
+    spark.streams.addListener(listener)
+    try:
+        query = q.start_window_avg(topic_file_stream(spark, str(tmp_path / "topic"), max_files_per_trigger=1),
+                                   str(tmp_path / "table"), str(tmp_path / "cp"), watermark="10 minutes")
+        wait_until = time.time() + 20
+        while not listener.by_query[str(query.id)] and time.time() < wait_until:
+            time.sleep(0.1)
+    finally:
+        spark.streams.removeListener(listener)
+    assert listener.by_query[str(query.id)] == 3
+
+
+def test_a_file_topic_can_begin_at_its_latest_message(spark, tmp_path):
+    topic, first = str(tmp_path / "topic"), str(tmp_path / "first")
+
+    def add(*offsets):
+        fixtures.tick_messages(spark, [(0, n, "AAPL", "09:30:00", 1.0) for n in offsets]).write.mode("append").parquet(topic)
+
+    def run():
+        stream = topic_file_stream(spark, topic, latest_from=first)
+        stream.writeStream.format("parquet").option("checkpointLocation", str(tmp_path / "cp")).trigger(
+            availableNow=True).start(str(tmp_path / "out")).awaitTermination()
+        return sorted(r.offset for r in spark.read.schema(stream.schema).parquet(str(tmp_path / "out")).collect())
+
+    add(0, 1, 2)
+    assert run() == []
+    add(3, 4)           # while the query is stopped
+    assert run() == [3, 4]
+    add(5)
+    assert run() == [3, 4, 5]

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickflow import DEFAULT_TOPIC
 from tickflow.sources.tables import MESSAGES_SCHEMA, TRADES_SCHEMA, VENDOR_BARS_SCHEMA
 from tickflow.sources.topics import kafka_stream_reader_options
+from tickflow.streaming.sinks import path_exists
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
@@ -39,9 +41,24 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
 
 
 def topic_file_stream(spark: SparkSession, path: str, fmt: str = "parquet",
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file-backed price topic: files with the Kafka source columns."""
-    return file_stream(spark, path, MESSAGES_SCHEMA, fmt, max_files_per_trigger)
+                      max_files_per_trigger: int | None = None, latest_from: str | None = None) -> DataFrame:
+    """A file-backed price topic: files with the Kafka source columns.
+
+    With ``latest_from`` the stream begins like a Kafka stream at "latest": it skips the messages that are there
+    at its first start.  Their last offsets are kept in the folder of that name, one for each query, so
+    that a restart goes on where the query stopped and loses nothing.
+    """
+    messages = file_stream(spark, path, MESSAGES_SCHEMA, fmt, max_files_per_trigger)
+    if latest_from is None:
+        return messages
+    last = F.max("last_offset").alias("last_offset")
+    if not path_exists(spark, f"{latest_from}/_SUCCESS"):
+        there = spark.read.schema(MESSAGES_SCHEMA).format(fmt).load(path).withColumnRenamed("offset", "last_offset")
+        there.groupBy("topic", "partition").agg(last).coalesce(1).write.mode("append").parquet(latest_from)
+    # One row per partition of the topic.  A first start that was cut short may have left earlier rows.
+    skipped = spark.read.parquet(latest_from).groupBy("topic", "partition").agg(last)
+    return messages.join(F.broadcast(skipped), ["topic", "partition"], "left").where(
+        "last_offset IS NULL OR offset > last_offset").select(*MESSAGES_SCHEMA.fieldNames())
 
 
 def topic_kafka_stream(spark: SparkSession, servers: str, topic: str = DEFAULT_TOPIC,
