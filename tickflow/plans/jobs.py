@@ -16,7 +16,7 @@ from tickflow.session import scratch_path
 from tickflow.sources.publish import FileTopic, KafkaTopic, publish
 from tickflow.sources.tables import read_messages, read_watchlist
 from tickflow.sources.topics import replay_topic
-from tickflow.streaming.sinks import BatchFolderSink, KeyedChangelog
+from tickflow.streaming.sinks import WRITTEN_AT, BatchFolderSink, KeyedChangelog
 
 
 # --- price topic ---------------------------------------------------------
@@ -381,7 +381,7 @@ def consolidated_minute_bars_job(spark: SparkSession, data_dir: str, topic: str
         inputs.curated(spark, data_dir), reconcile.bars_from_messages_upsert(inputs.bars(spark, data_dir, topic)),
         inputs.minute_bars(spark, data_dir))
     target = KeyedChangelog(table or os.path.join(scratch_path(spark, "consolidated"), "bars"), ["symbol", "ts"],
-                            winner=lambda: -history.source_rank(F.col("source")))
+                            winner=lambda: F.struct(-history.source_rank(F.col("source")), WRITTEN_AT))
     target.append(bars)
     return target.read(spark)
 

@@ -209,7 +209,7 @@ def start_bars_upsert(messages: DataFrame, table: str, checkpoint: str, topic: s
 
 def curated_bar_table(path: str) -> KeyedChangelog:
     """The curated vendor bar table: per (symbol, ts) the greatest source_row_id wins."""
-    return KeyedChangelog(path, ["symbol", "ts"], winner=lambda: F.col("source_row_id"))
+    return KeyedChangelog(path, ["symbol", "ts"], winner=lambda: F.coalesce("source_row_id", F.lit(-2**63)))
 
 
 def rejected_bar_table(path: str) -> KeyedChangelog:

@@ -61,7 +61,8 @@ class KeyedChangelog(BatchFolderSink):
 
     By default that is the row written last, which suits the changed rows of an update-mode
     aggregation.  A data column (a row id, an arrival order) makes the
-    result independent of how the input was cut into batches.
+    result independent of how the input was cut into batches.  It is never NULL, and rows of a key that
+    share it are copies.
     """
 
     def __init__(self, path: str, keys: list[str], winner: Callable[[], Column] | None = None):
@@ -72,10 +73,10 @@ class KeyedChangelog(BatchFolderSink):
     def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
         log = self._log(spark, schema)
         values = [c for c in log.columns if c not in (*self.keys, WRITTEN_AT, BATCH_COLUMN)]
-        newest = F.max(F.struct(self.winner().alias("_winner"), F.col(WRITTEN_AT), *values)).alias("_newest")
+        # One max_by per column keeps this a hash aggregate where the columns are numbers and times.
+        newest = [F.max_by(c, self.winner()).alias(c) for c in values]
         columns = [c for c in log.columns if c in self.keys or c in values]
-        return log.groupBy(*self.keys).agg(newest).select(
-            *(c if c in self.keys else F.col(f"_newest.{c}").alias(c) for c in columns))
+        return (log.groupBy(*self.keys).agg(*newest) if newest else log.select(*self.keys).distinct()).select(*columns)
 
 
 class CarriedState:
