@@ -76,3 +76,9 @@ def test_feed_gap_alerts_prunes_scans_and_broadcasts_only_the_watchlist(spark, s
     for line in plan.splitlines():
         if line.strip().startswith("+- Window") or line.strip().startswith("Window ["):
             assert "symbol" in line and "day" in line, line
+
+
+def test_filters_on_parsed_fields_do_not_parse_again(spark, sf_small):
+    for job in (jobs.feed_gap_alerts_job, jobs.consolidated_minute_bars_job, jobs.late_ticks_job):
+        for line in _plan(job(spark, sf_small)).splitlines():
+            assert "Filter" not in line or "_payload" not in line, f"{job.__name__}: {line}"
