@@ -28,12 +28,21 @@ def sliding_window_avg(ticks: DataFrame, length: str = "5 minutes",
                        slide: str = "1 minute") -> DataFrame:
     """Mean close per symbol over windows of ``length`` starting every ``slide``.
 
-    A tick counts in every window containing its bar time.  The expansion into
-    windows and the partial mean run in one codegen stage before the shuffle.
+    A tick counts in every window containing its bar time.  Ticks are first brought together by symbol
+    and hour, with a copy for each hour in which a window containing them starts.  The windows of neighbouring
+    ticks then meet in one task, which keeps one entry a window instead of one for each tick and window.
     """
+    windows = ticks.where(F.col("ts").isNotNull())
+    own_window = F.window("ts", length, slide).alias("w")
+    if ticks.isStreaming:
+        windows = windows.select("symbol", "close", own_window)
+    else:
+        hour = F.window("ts", f"1 hour {length}", "1 hour").start.alias("_hour")
+        windows = (windows.select("symbol", "ts", "close", hour).repartition("symbol", "_hour")
+                   .select("symbol", "close", "_hour", own_window)
+                   .where((F.col("w.start") >= F.col("_hour")) & (F.col("w.start") < F.col("_hour") + F.expr("INTERVAL 1 HOUR"))))
     return (
-        ticks.where(F.col("ts").isNotNull())
-        .groupBy("symbol", F.window("ts", length, slide).alias("w"))
+        windows.groupBy("symbol", "w")
         .agg(F.avg("close").alias("avg_close"))
         .select("symbol", F.col("w.start").alias("window_start"),
                 F.col("w.end").alias("window_end"), "avg_close")
