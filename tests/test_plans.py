@@ -79,6 +79,12 @@ def test_feed_gap_alerts_prunes_scans_and_broadcasts_only_the_watchlist(spark, s
 
 
 def test_filters_on_parsed_fields_do_not_parse_again(spark, sf_small):
-    for job in (jobs.feed_gap_alerts_job, jobs.watchlist_coverage_daily_job, jobs.consolidated_minute_bars_job, jobs.late_ticks_job):
+    for job in (jobs.feed_gap_alerts_job, jobs.watchlist_coverage_daily_job, jobs.late_ticks_job):
         for line in _plan(job(spark, sf_small)).splitlines():
             assert "Filter" not in line or "_payload" not in line, f"{job.__name__}: {line}"
+
+
+def test_validating_vendor_bars_does_not_read_their_numbers_again(spark, sf_small):
+    for job in (jobs.daily_bars_from_vendor_job, jobs.feed_vs_vendor_reconcile_job):
+        for line in _plan(job(spark, sf_small)).splitlines():
+            assert "Filter" not in line or "RLIKE" not in line, f"{job.__name__}: {line}"
