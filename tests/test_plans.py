@@ -88,3 +88,9 @@ def test_validating_vendor_bars_does_not_read_their_numbers_again(spark, sf_smal
     for job in (jobs.daily_bars_from_vendor_job, jobs.feed_vs_vendor_reconcile_job):
         for line in _plan(job(spark, sf_small)).splitlines():
             assert "Filter" not in line or "RLIKE" not in line, f"{job.__name__}: {line}"
+
+
+def test_series_are_put_in_order_once(spark, sf_small):
+    plan = _plan(jobs.live_series_multi_job(spark, sf_small))
+    ordered = [line for line in plan.splitlines() if "Window [" in line and "row_number" in line]
+    assert len(ordered) == 1 and "WindowGroupLimit" not in plan

@@ -124,21 +124,20 @@ def with_position_and_previous(df: DataFrame, keys: list[str], order: str,
     key: NULL for the key's first row, or when that row's value is NULL.  The
     result keeps the chunk column for callers that scan further.
     """
-    staged = with_tail_of_previous_chunks(df, keys, order, 1, chunk)
+    staged = with_chunk(df, keys, chunk)
     w = _window(keys, CHUNK).orderBy(order)
-    for value in values:
-        staged = staged.withColumn(f"prev_{value}", F.lag(value).over(w))
-    own = (
-        staged.where(~F.col(CARRIED)).drop(CARRIED)
-        .withColumn("_local", F.row_number().over(w) - 1)
-        .withColumn("_count", F.count(F.lit(1)).over(_window(keys, CHUNK)))
-    )
-    per_chunk = own.where(F.col("_local") == 0).select(*keys, CHUNK, "_count")
-    before = prefix_over_chunks(per_chunk, keys, {"_count": "sum"})
+    local = staged.select("*", (F.row_number().over(w) - 1).alias("_local"),
+                          *[F.lag(value).over(w).alias(f"prev_{value}") for value in values])
+    per_chunk = staged.groupBy(*keys, CHUNK).agg(
+        F.count(F.lit(1)).alias("_count"), F.max(F.struct(order, *values)).alias("_last"))
+    before = prefix_over_chunks(per_chunk, keys, {"_count": "sum", "_last": "last"})
+    first = F.col("_local") == 0
     return (
-        own.join(before, [*keys, CHUNK], "left")
+        local.join(before, [*keys, CHUNK], "left")
+        .withColumns({f"prev_{value}": F.when(first, F.col(f"_last_before.{value}")).otherwise(F.col(f"prev_{value}"))
+                      for value in values})
         .withColumn("position", F.coalesce(F.col("_count_before"), F.lit(0)) + F.col("_local"))
-        .drop("_local", "_count", "_count_before")
+        .drop("_local", "_count_before", "_last_before")
     )
 
 
