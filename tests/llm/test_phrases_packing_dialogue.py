@@ -74,6 +74,16 @@ def test_collocations_of_an_empty_table(spark):
     assert mine_collocations(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_a_phrase_is_given_away_once_a_core_however_many_files(spark, monkeypatch):
+    given, map_batches = [], phrases.map_batches
+    monkeypatch.setattr(phrases, "map_batches", lambda *args: given.append(map_batches(*args)) or given[-1])
+    docs = spark.range(0, 640, 1, 64).selectExpr("'red green blue' AS text", "'en' AS lang")
+    assert {row.a for row in mine_collocations(docs).collect()} == {640}
+    runs = given[-1].where("phrase != ''").groupBy("phrase").count().collect()
+    assert len(runs) == 6
+    assert max(row["count"] for row in runs) <= spark.sparkContext.defaultParallelism
+
+
 def test_trie_gives_sorted_subtrees_with_full_counts(monkeypatch):
     monkeypatch.setattr(phrases, "BURST", 3)
     trie, expected, rng = PhraseTrie(3), collections.Counter(), random.Random(2)
