@@ -90,6 +90,13 @@ def test_validating_vendor_bars_does_not_read_their_numbers_again(spark, sf_smal
             assert "Filter" not in line or "RLIKE" not in line, f"{job.__name__}: {line}"
 
 
+def test_only_bars_of_watched_symbols_are_curated_for_coverage(spark, sf_small):
+    plan = _plan(jobs.watchlist_coverage_daily_job(spark, sf_small)).splitlines()
+    distinct = max(k for k, line in enumerate(plan) if "HashAggregate" in line and "row_id" in line)
+    scan = next(k for k, line in enumerate(plan) if "FileScan" in line and "row_id" in line)
+    assert any("LeftSemi" in line for line in plan[distinct:scan])
+
+
 def test_series_are_put_in_order_once(spark, sf_small):
     plan = _plan(jobs.live_series_multi_job(spark, sf_small))
     ordered = [line for line in plan.splitlines() if "Window [" in line and "row_number" in line]
